@@ -72,22 +72,18 @@ def scd2_history_metrics(service_rows: DataFrame) -> DataFrame:
                                  TRACKED_METRIC_FIELDS, "snapshot_id", cols, opened_by="snapshot_id")
 
 
-def scd2_replay(history: DataFrame, standardized_feed: DataFrame) -> DataFrame:
-    """History after one daily type-2 merge per UTC extraction day, from a prior history.
-
-    Day d merges, per key, the day's last record (by extracted_at, load_id,
-    pos) with now = the next midnight.  The key's sequence is its current
-    version followed by its daily records; a daily record opens a version when
-    it differs from the previous element, and the current version is closed by
-    the first one that does.  Other rows of the prior history are untouched.
+def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str] | None = None) -> DataFrame:
+    """History after a sequence of type-2 merges, computed in one pass.
+
+    `seq` holds one row per key and merge: the standardized batch row with
+    `_seq` (orderable merge position) and `_now` (that merge's time).  The
+    key's current version (open, greatest valid_from) heads its sequence; a
+    merge row opens a version when it differs from the previous element, and
+    the current version is closed by the first one that does.  Other rows of
+    the prior history are untouched, so closed rows are never shuffled.
     """
-    day_end = F.to_timestamp(F.date_add(F.to_date("extracted_at"), 1))
-    recs = standardized_feed.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
-    w_day = Window.partitionBy("video_id").orderBy("extracted_at", "load_id", "pos")
-    recs = recs.withColumn("_now", day_end).withColumn("_next_now", F.lead("_now").over(w_day)).where(
-        F.col("_next_now").isNull() | (F.col("_next_now") != F.col("_now")))
+    tracked = tracked or TRACKED_FIELDS
     data_cols = [c for c in HISTORY_COLUMNS if c not in ("valid_from", "valid_to", "created_at", "updated_at")]
-
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull())
     rank_w = Window.partitionBy("video_id").orderBy(
@@ -96,18 +92,16 @@ def scd2_replay(history: DataFrame, standardized_feed: DataFrame) -> DataFrame:
     open_rows = open_rows.withColumn("_rank", F.row_number().over(rank_w))
     others = open_rows.where("_rank > 1").drop("_rank")
     current = open_rows.where("_rank = 1").drop("_rank")
-
-    seq = current.select(*HISTORY_COLUMNS, F.lit(0).alias("_kind"),
-                         F.lit(None).cast("timestamp").alias("_now")).unionByName(
-        recs.select(*[F.col(c) if c in recs.columns else F.lit(None).cast(history.schema[c].dataType).alias(c)
-                      for c in data_cols],
-                    *[F.lit(None).cast("timestamp").alias(c) for c in ("valid_from", "valid_to", "created_at", "updated_at")],
-                    F.lit(1).alias("_kind"), F.col("_now")))
-    w = Window.partitionBy("video_id").orderBy("_kind", "_now")
-    seq = seq.withColumn("_opens", (F.col("_kind") == 0) | _changed_from_previous(TRACKED_FIELDS, w))
-    versions = seq.where("_opens")
-    w2 = Window.partitionBy("video_id").orderBy("_kind", "_now")
-    versions = versions.withColumn("_close_at", F.lead("_now").over(w2))
+    seq_type = seq.schema["_seq"].dataType.simpleString()
+    merged = current.select(*HISTORY_COLUMNS, F.lit(0).alias("_kind"), F.lit(None).cast(seq_type).alias("_seq"),
+                            F.lit(None).cast("timestamp").alias("_now")).unionByName(
+        seq.select(*[F.col(c) if c in seq.columns else F.lit(None).cast(history.schema[c].dataType).alias(c)
+                     for c in data_cols],
+                   *[F.lit(None).cast("timestamp").alias(c) for c in ("valid_from", "valid_to", "created_at", "updated_at")],
+                   F.lit(1).alias("_kind"), F.col("_seq"), F.col("_now")))
+    w = Window.partitionBy("video_id").orderBy("_kind", "_seq")
+    merged = merged.withColumn("_opens", (F.col("_kind") == 0) | _changed_from_previous(tracked, w))
+    versions = merged.where("_opens").withColumn("_close_at", F.lead("_now").over(w))
     is_new = F.col("_kind") == 1
     result = versions.select(
         *data_cols,
@@ -119,6 +113,21 @@ def scd2_replay(history: DataFrame, standardized_feed: DataFrame) -> DataFrame:
     return closed.select(*HISTORY_COLUMNS).unionByName(others.select(*HISTORY_COLUMNS)).unionByName(result)
 
 
+def scd2_replay(history: DataFrame, standardized_feed: DataFrame) -> DataFrame:
+    """History after one daily type-2 merge per UTC extraction day, from a prior history.
+
+    Day d merges, per key, the day's last record (by extracted_at, load_id,
+    pos) with now = the next midnight.  Equivalent to running the daily merge
+    day after day, in one shuffle by key.
+    """
+    day_end = F.to_timestamp(F.date_add(F.to_date("extracted_at"), 1))
+    recs = standardized_feed.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
+    w_day = Window.partitionBy("video_id").orderBy("extracted_at", "load_id", "pos")
+    recs = recs.withColumn("_now", day_end).withColumn("_next_now", F.lead("_now").over(w_day)).where(
+        F.col("_next_now").isNull() | (F.col("_next_now") != F.col("_now")))
+    return apply_merge_sequence(history, recs.withColumn("_seq", F.col("_now")))
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """Each key's open version: null valid_to, greatest valid_from (null lowest)."""
     w = Window.partitionBy("video_id").orderBy(F.col("valid_from").desc_nulls_last())

@@ -1 +1,293 @@
-"""Placeholder until the streaming jobs land."""
+"""Structured Streaming jobs over landed tables read as streams of files.
+
+Every job keeps its progress in a checkpoint below the shared folder, so a
+stopped job resumes where it left off, and each landed row is merged once.
+
+- Staging is a streaming aggregation: the per-field patch fold is an
+  aggregate (`max_by` on each field's landing order), kept per video_id in the
+  state store; each micro-batch upserts the keys it changed.
+- The refresh applies each batch of files to staging, core and history with
+  the one-pass merge-sequence operators, writing versioned state.
+- The daily snapshot and the quota state are streaming aggregations whose
+  changed rows overwrite only the day partitions they touch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from reelflow.operators.history import apply_merge_sequence
+from reelflow.operators.merges import PATCHED_FIELDS
+from reelflow.operators.standardize import standardize
+from reelflow.operators.usage import quota_status, request_units
+from reelflow.schemas import (
+    CORE_COLUMNS, CORE_VIDEOS, STAGING_COLUMNS, TABLE_SCHEMAS, VIDEO_HISTORY,
+)
+from reelflow.session import run_dir, use_utc
+from reelflow.sources.feed import parse_feed
+from reelflow.sources.sinks import overwrite_partitions, table_exists
+from reelflow.sources.snapshots import with_archive_columns
+from reelflow.sources.tables import read_table
+from reelflow.streaming.state import latest_version, read_latest, write_version
+
+ORDER_TYPE = "struct<landed_at:timestamp,load_id:bigint,pos:int>"
+
+
+def _order() -> F.Column:
+    return F.struct("landed_at", "load_id", "pos")
+
+
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landed table read as a stream of its files, with the declared schema.
+
+    `path` is a folder of landed files, or a single file, which is then read
+    from its folder through a file-name filter.
+    """
+    r = spark.readStream.schema(TABLE_SCHEMAS[table])
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return r.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return r.parquet(path)
+
+
+def patch_rows(feed: DataFrame) -> DataFrame:
+    """Each landed record as a patch: per field its value and, when present, its landing order."""
+    recs = parse_feed(feed, with_presence=True)
+    cols = [F.col("video_id"), _order().alias("_order"), "channel_handle", F.col("landed_at").alias("_ingested_at")]
+    for f in PATCHED_FIELDS:
+        cols += [F.col(f), F.when(F.array_contains("_keys", f), _order()).alias(f"_o_{f}")]
+    return recs.select(*cols)
+
+
+def patch_fold() -> list[tuple[str, F.Column]]:
+    """The patch fold as (name, aggregate) pairs: each field takes its latest present value."""
+    aggs = []
+    for f in PATCHED_FIELDS:
+        aggs += [(f, F.max_by(f, f"_o_{f}")), (f"_o_{f}", F.max(f"_o_{f}"))]
+    aggs += [("channel_handle", F.max_by("channel_handle", "_order")),
+             ("_ingested_at", F.max_by("_ingested_at", "_order")), ("_order", F.max("_order"))]
+    return aggs
+
+
+def patch_aggregates() -> list:
+    """The patch fold as aliased aggregates for a groupBy."""
+    return [agg.alias(name) for name, agg in patch_fold()]
+
+
+STAGING_STATE_COLUMNS = STAGING_COLUMNS + ["_order"] + [f"_o_{f}" for f in PATCHED_FIELDS]
+
+
+def _upsert_by_key(prior: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    kept = prior.join(updates.select(key), prior[key].eqNullSafe(updates[key]), "left_anti")
+    return kept.unionByName(updates.select(*prior.columns))
+
+
+def staging_stream(feed_stream: DataFrame, staging_path: str, checkpoint: str):
+    """Start the incremental staging ingest; returns the running query.
+
+    Keys changed by a micro-batch replace their rows in a new version of the
+    staging table.  Exact copies and replays leave the fold unchanged, and
+    records may arrive in any order: each field keeps its landing order.
+    """
+    spark = feed_stream.sparkSession
+    agg = patch_rows(feed_stream).groupBy("video_id").agg(*patch_aggregates())
+    state_schema = _staging_state_schema(spark)
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        prior = read_latest(spark, staging_path, state_schema, before=batch_id)
+        write_version(_upsert_by_key(prior, updates.select(*STAGING_STATE_COLUMNS), "video_id"),
+                      staging_path, batch_id)
+
+    return (agg.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _staging_state_schema(spark: SparkSession) -> str:
+    text = ", ".join(f"{c} STRING" for c in STAGING_COLUMNS if c not in ("tags", "_ingested_at"))
+    stamps = ", ".join(f"_o_{f} {ORDER_TYPE}" for f in PATCHED_FIELDS)
+    return f"{text}, tags ARRAY<STRING>, _ingested_at TIMESTAMP, _order {ORDER_TYPE}, {stamps}"
+
+
+def staging_table(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The current staging table kept by the streaming ingest."""
+    return read_latest(spark, staging_path, _staging_state_schema(spark)).select(*STAGING_COLUMNS)
+
+
+def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed record feed into staging, each file merged once."""
+    use_utc(spark)
+    out = run_dir(spark, "incremental_ingest")
+    q = staging_stream(read_stream(spark, f"{base_dir}/staging_feed.parquet", "staging_feed"),
+                       f"{out}/staging", f"{out}/checkpoint")
+    q.awaitTermination()
+    return staging_table(spark, f"{out}/staging")
+
+
+# ---- incremental refresh of core and history --------------------------------
+
+def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history: DataFrame):
+    """Apply a batch of landed files, in order of landed_at then load_id, to the three layers.
+
+    Per file: its records patch staging; the touched keys' staging rows,
+    standardized, are merged into core (type 1) and history (type 2) with
+    now = the file's landed_at.  Computed in one pass: a running patch fold per
+    key gives the staging row after each file, and the merge-sequence
+    operator applies all of a key's merges at once.  Returns the next
+    (staging state, core, history).
+    """
+    patches = patch_rows(records)
+    prior = staging.select(*[F.col(c) for c in STAGING_STATE_COLUMNS], F.lit(0).alias("_kind"))
+    rows = prior.unionByName(patches.select(*STAGING_STATE_COLUMNS, F.lit(1).alias("_kind")))
+    w = Window.partitionBy("video_id").orderBy("_kind", "_order")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folded = rows.select(
+        "video_id", "_kind", F.col("_order").alias("_row_order"), F.lead("_order").over(w).alias("_next"),
+        *[agg.over(running).alias(name) for name, agg in patch_fold()])
+    # the fold at a key's last record of a file is the staging row after that file
+    same_file = ((F.col("_next.load_id") == F.col("_row_order.load_id"))
+                 & (F.col("_next.landed_at") == F.col("_row_order.landed_at")))
+    file_end = (F.col("_kind") == 1) & (F.col("_next").isNull() | ~same_file)
+    untouched = (F.col("_kind") == 0) & F.col("_next").isNull()
+    per_file = folded.where(file_end | untouched)
+    last_w = Window.partitionBy("video_id").orderBy(F.col("_kind").desc(), F.col("_row_order").desc())
+    next_staging = (per_file.withColumn("_rn", F.row_number().over(last_w)).where("_rn = 1")
+                    .select(*STAGING_STATE_COLUMNS))
+    touched = per_file.where(F.col("_kind") == 1)
+    seq = standardize(touched, keep=["channel_handle", "_row_order"]).withColumns(
+        {"_seq": F.col("_row_order"), "_now": F.col("_row_order.landed_at")}).drop("_row_order")
+    next_history = apply_merge_sequence(history, seq)
+    data = [c for c in CORE_COLUMNS if c not in ("video_id", "created_at", "updated_at")]
+    last = seq.groupBy("video_id").agg(
+        F.max_by(F.struct(*data), "_seq").alias("l"), F.min("_now").alias("_first"), F.max("_now").alias("_last"))
+    upd = last.select(F.col("video_id").alias("u_video_id"), *[F.col(f"l.{c}").alias(f"u_{c}") for c in data],
+                      "_first", "_last")
+    c = core.select(*CORE_COLUMNS, F.lit(True).alias("_in_core"))
+    j = c.join(upd, c["video_id"].eqNullSafe(upd["u_video_id"]), "full_outer")
+    hit = F.col("_last").isNotNull()
+    out = []
+    for x in CORE_COLUMNS:
+        if x == "created_at":
+            out.append(F.when(F.col("_in_core").isNotNull(), F.col(x)).otherwise(F.col("_first")).alias(x))
+        elif x == "updated_at":
+            out.append(F.when(hit, F.col("_last")).otherwise(F.col(x)).alias(x))
+        else:
+            out.append(F.when(hit, F.col(f"u_{x}")).otherwise(F.col(x)).alias(x))
+    return next_staging, j.select(*out), next_history
+
+
+def refresh_stream(feed_stream: DataFrame, core0: DataFrame, history0: DataFrame, out_dir: str, checkpoint: str):
+    """Start the incremental refresh; returns the running query.
+
+    Files already applied are skipped, so an exact copy of a landed file
+    changes nothing.  Each micro-batch writes new versions of staging, core,
+    history and the applied-file list.
+    """
+    spark = feed_stream.sparkSession
+    state_schema = _staging_state_schema(spark)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        applied = read_latest(spark, f"{out_dir}/applied", "load_id BIGINT", before=batch_id)
+        staging = read_latest(spark, f"{out_dir}/staging", state_schema, before=batch_id)
+        core = _latest_or(spark, f"{out_dir}/core", core0, CORE_VIDEOS, batch_id)
+        history = _latest_or(spark, f"{out_dir}/history", history0, VIDEO_HISTORY, batch_id)
+        fresh = batch.join(applied, "load_id", "left_anti").dropDuplicates(["load_id", "pos"])
+        nxt_staging, nxt_core, nxt_history = apply_files(fresh, staging, core, history)
+        write_version(nxt_staging, f"{out_dir}/staging", batch_id)
+        write_version(nxt_core, f"{out_dir}/core", batch_id)
+        write_version(nxt_history, f"{out_dir}/history", batch_id)
+        write_version(applied.unionByName(fresh.select("load_id").distinct()), f"{out_dir}/applied", batch_id)
+
+    return (feed_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def _latest_or(spark: SparkSession, path: str, initial: DataFrame, schema: str, batch_id: int) -> DataFrame:
+    """The newest version written before this batch, or the starting table."""
+    found = latest_version(spark, path, before=batch_id)
+    return initial if found is None else spark.read.schema(schema).parquet(found)
+
+
+def incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream landed files through staging into core and history; return the final core."""
+    use_utc(spark)
+    out = run_dir(spark, "incremental_refresh")
+    q = refresh_stream(read_stream(spark, f"{base_dir}/staging_feed.parquet", "staging_feed"),
+                       read_table(spark, base_dir, "core_videos"), read_table(spark, base_dir, "video_history"),
+                       out, f"{out}/checkpoint")
+    q.awaitTermination()
+    return read_latest(spark, f"{out}/core", CORE_VIDEOS)
+
+
+# ---- daily snapshot and quota state ----------------------------------------
+
+DAILY_COLUMNS = ["channel", "save_day", "snapshot_id", "saved_at", "extraction_date", "videos_count"]
+
+
+def upsert_day_partitions(updates: DataFrame, path: str, keys: list[str], day_col: str) -> None:
+    """Replace the rows of `updates`' keys, rewriting only the day partitions they fall in."""
+    spark = updates.sparkSession
+    updates = updates.checkpoint(eager=True)
+    if table_exists(spark, path):
+        days = updates.select(day_col).distinct()
+        prior = spark.read.parquet(path).join(F.broadcast(days), day_col, "left_semi")
+        kept = prior.join(updates.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(updates.select(*prior.columns)).checkpoint(eager=True)
+    else:
+        merged = updates
+    overwrite_partitions(merged, path, [day_col])
+
+
+def daily_snapshot_stream(snapshot_stream: DataFrame, path: str, checkpoint: str):
+    """Keep the last snapshot per channel and save day current as snapshots arrive."""
+    archived = with_archive_columns(snapshot_stream.where(F.col("extraction_date").isNotNull()))
+    agg = archived.groupBy("channel", "save_day").agg(
+        F.max_by(F.struct("snapshot_id", "saved_at", "extraction_date", "videos_count"),
+                 F.struct("saved_at", "snapshot_id")).alias("l"))
+    rows = agg.select("channel", "save_day", "l.snapshot_id", "l.saved_at", "l.extraction_date", "l.videos_count")
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        upsert_day_partitions(updates, path, ["channel", "save_day"], "save_day")
+
+    return (rows.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def streaming_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-channel, per-save-day latest snapshot, maintained from the snapshot stream."""
+    use_utc(spark)
+    out = run_dir(spark, "streaming_daily_snapshot")
+    daily_snapshot_stream(read_stream(spark, f"{base_dir}/snapshots.parquet", "snapshots"),
+                          f"{out}/daily", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/daily").select(*DAILY_COLUMNS)
+
+
+QUOTA_COLUMNS = ["account", "day", "usage", "daily_limit", "remaining", "percentage_used", "status"]
+
+
+def quota_stream(log_stream: DataFrame, path: str, checkpoint: str):
+    """Keep each account's daily quota state current as logged calls arrive.
+
+    Repeated calls are dropped by call_id in the state store, so a row seen in
+    an earlier batch, or before a restart, is not counted again.
+    """
+    units = request_units(log_stream.dropDuplicates(["call_id"]))
+    daily = units.groupBy("account", "day").agg(F.sum("units").cast("bigint").alias("units"))
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        upsert_day_partitions(quota_status(updates), path, ["account", "day"], "day")
+
+    return (daily.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def streaming_quota_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-account daily quota state, maintained from the request-log stream."""
+    use_utc(spark)
+    out = run_dir(spark, "streaming_quota_usage")
+    quota_stream(read_stream(spark, f"{base_dir}/request_log.parquet", "request_log"),
+                 f"{out}/quota", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/quota").select(*QUOTA_COLUMNS)
