@@ -1,3 +1,43 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over tables named as views."""
+"""Reference SQL (DuckDB dialect) of the queries whose result SQL can state, keyed by query name.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement reads the landed tables as views under their own names.
+"""
+
+from reelflow.operators import history_sql as hs
+from reelflow.operators import merges_sql as mg
+from reelflow.operators import quality_sql as qs
+from reelflow.operators import standardize_sql as std
+
+ORACLE_SQL: dict[str, str] = {
+    "duration_seconds": std.DURATION_SECONDS_SQL,
+    "normalize_published_at": std.NORMALIZE_PUBLISHED_AT_SQL,
+    "classify_content": std.CLASSIFY_CONTENT_SQL,
+    "standardize_videos": std.STANDARDIZE_VIDEOS_SQL,
+    "upsert_staging": std.UPSERT_STAGING_SQL,
+    "incremental_ingest": std.UPSERT_STAGING_SQL,
+    "read_snapshots": std.READ_SNAPSHOTS_SQL,
+    "project_service_rows": std.PROJECT_SERVICE_ROWS_SQL,
+    "upsert_core": mg.UPSERT_CORE_SQL,
+    "scd2_history": mg.SCD2_HISTORY_SQL,
+    "merge_counts": mg.MERGE_COUNTS_SQL,
+    "refresh_layers": mg.MERGE_COUNTS_SQL,
+    "replace_core": mg.REPLACE_CORE_SQL,
+    "scd2_backfill": hs.SCD2_BACKFILL_SQL,
+    "scd2_history_metrics": hs.SCD2_HISTORY_METRICS_SQL,
+    "current_versions": hs.CURRENT_VERSIONS_SQL,
+    "history_as_of": hs.HISTORY_AS_OF_SQL,
+    "history_changes": hs.HISTORY_CHANGES_SQL,
+    "history_integrity": hs.HISTORY_INTEGRITY_SQL,
+    "version_summary": hs.VERSION_SUMMARY_SQL,
+    "cross_layer_consistency": hs.CROSS_LAYER_CONSISTENCY_SQL,
+    "view_growth_daily": hs.VIEW_GROWTH_DAILY_SQL,
+    "check_completeness": qs.CHECK_COMPLETENESS_SQL,
+    "check_duplicate_keys": qs.CHECK_DUPLICATE_KEYS_SQL,
+    "check_consistency": qs.CHECK_CONSISTENCY_SQL,
+    "check_rule_suite": qs.CHECK_RULE_SUITE_SQL,
+    "validate_staging": qs.VALIDATE_STAGING_SQL,
+    "invalid_rows": qs.INVALID_ROWS_SQL,
+    "layer_counts": qs.LAYER_COUNTS_SQL,
+    "quality_report": qs.QUALITY_REPORT_SQL,
+    "quality_audit": qs.QUALITY_REPORT_SQL,
+}
