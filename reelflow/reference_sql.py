@@ -3,10 +3,14 @@
 Each statement reads the landed tables as views under their own names.
 """
 
+from reelflow.operators import analytics_sql as an
+from reelflow.operators import archive_sql as ar
+from reelflow.operators import fetch_sql as fe
 from reelflow.operators import history_sql as hs
 from reelflow.operators import merges_sql as mg
 from reelflow.operators import quality_sql as qs
 from reelflow.operators import standardize_sql as std
+from reelflow.operators import usage_sql as us
 
 ORACLE_SQL: dict[str, str] = {
     "duration_seconds": std.DURATION_SECONDS_SQL,
@@ -40,4 +44,32 @@ ORACLE_SQL: dict[str, str] = {
     "layer_counts": qs.LAYER_COUNTS_SQL,
     "quality_report": qs.QUALITY_REPORT_SQL,
     "quality_audit": qs.QUALITY_REPORT_SQL,
+    "snapshot_statistics": ar.SNAPSHOT_STATISTICS_SQL,
+    "channel_summary": ar.CHANNEL_SUMMARY_SQL,
+    "extraction_log": ar.EXTRACTION_LOG_SQL,
+    "archive_stats": ar.ARCHIVE_STATS_SQL,
+    "daily_extraction_counts": ar.DAILY_EXTRACTION_COUNTS_SQL,
+    "latest_snapshot": ar.LATEST_SNAPSHOT_SQL,
+    "daily_snapshot": ar.DAILY_SNAPSHOT_SQL,
+    "streaming_daily_snapshot": ar.DAILY_SNAPSHOT_SQL,
+    "archive_keys": ar.ARCHIVE_KEYS_SQL,
+    "extraction_history": ar.EXTRACTION_HISTORY_SQL,
+    "list_extractions": ar.LIST_EXTRACTIONS_SQL,
+    "list_extractions_by_day": ar.LIST_EXTRACTIONS_BY_DAY_SQL,
+    "log_retention": ar.LOG_RETENTION_SQL,
+    "write_snapshot_archive": ar.WRITE_SNAPSHOT_ARCHIVE_SQL,
+    "quota_usage": us.QUOTA_USAGE_SQL,
+    "quota_status": us.QUOTA_STATUS_SQL,
+    "streaming_quota_usage": us.QUOTA_STATUS_SQL,
+    "quota_headroom": us.QUOTA_HEADROOM_SQL,
+    "fetch_cost_estimate": us.FETCH_COST_ESTIMATE_SQL,
+    "flatten_items_full": fe.FLATTEN_ITEMS_FULL_SQL,
+    "flatten_items_compact": fe.FLATTEN_ITEMS_COMPACT_SQL,
+    "flatten_items_minimal": fe.FLATTEN_ITEMS_MINIMAL_SQL,
+    "resolve_uploads_playlist": fe.RESOLVE_UPLOADS_PLAYLIST_SQL,
+    "playlist_first_n": fe.PLAYLIST_FIRST_N_SQL,
+    "assemble_channel_videos": fe.ASSEMBLE_CHANNEL_VIDEOS_SQL,
+    "videos_without_details": fe.VIDEOS_WITHOUT_DETAILS_SQL,
+    "channel_content_mix": an.CHANNEL_CONTENT_MIX_SQL,
+    "recent_videos": an.RECENT_VIDEOS_SQL,
 }
