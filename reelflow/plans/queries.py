@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.operators import analytics, archive, fetch, history, merges, quality, usage
-from reelflow.operators.standardize import project_service_rows, standardize_videos
+from reelflow.operators import standardize as std_ops
 from reelflow.plans import audit, layers, snapshots as snapjobs
 from reelflow.session import run_dir, use_utc
 from reelflow.sources.feed import feed_records, parse_feed
@@ -88,16 +88,16 @@ def normalize_published_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify_content(spark: SparkSession, base_dir: str) -> DataFrame:
-    return standardize_videos(feed_records(_t(spark, base_dir, "staging_feed"))).select(
+    return std_ops.standardize_videos(feed_records(_t(spark, base_dir, "staging_feed"))).select(
         "load_id", "pos", "duration_seconds", "content_type")
 
 
-def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
-    return standardize_videos(feed_records(_t(spark, base_dir, "staging_feed")))
+def standardize_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    return std_ops.standardize_videos(feed_records(_t(spark, base_dir, "staging_feed")))
 
 
-def project_service(spark: SparkSession, base_dir: str) -> DataFrame:
-    return project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")))
+def project_service_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return std_ops.project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")))
 
 
 def archive_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,12 +133,12 @@ def merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replace_core(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")), keep_saved_at=True)
+    rows = std_ops.project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")), keep_saved_at=True)
     return merges.replace_core(_t(spark, base_dir, "core_videos"), rows)
 
 
 def scd2_history_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")), keep_saved_at=True)
+    rows = std_ops.project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")), keep_saved_at=True)
     return history.scd2_history_metrics(rows).drop("opened_by")
 
 
