@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setCheckpointDir(str(shared / "checkpoints"))
     yield session
     session.stop()
 
