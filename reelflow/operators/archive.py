@@ -58,13 +58,17 @@ def snapshot_statistics_columns(videos: Column) -> dict:
     }
 
 
-def snapshot_statistics(distinct_snapshots: DataFrame) -> DataFrame:
-    """Per snapshot with videos: count, counter sums, floored mean views, most-viewed title,
-    oldest and newest publication text."""
-    rows = distinct_snapshots.where(F.size("videos") > 0)
+def snapshot_statistics(snapshots: DataFrame) -> DataFrame:
+    """Per distinct snapshot with videos: count, counter sums, floored mean views, most-viewed
+    title, oldest and newest publication text.
+
+    Statistics are folded from each row's own list before copies are dropped,
+    so only the statistics are shuffled.
+    """
+    rows = snapshots.where(F.size("videos") > 0)
     stats = snapshot_statistics_columns(F.col("videos"))
     stats["average_views"] = F.floor(stats["average_views"]).cast("bigint")
-    return rows.select("snapshot_id", *[v.alias(k) for k, v in stats.items()])
+    return rows.select("snapshot_id", *[v.alias(k) for k, v in stats.items()]).dropDuplicates(["snapshot_id"])
 
 
 def total_views_of(videos: Column) -> Column:
@@ -79,10 +83,12 @@ def _last_by(order: Column, **cols: Column) -> list:
 
 
 def channel_summary(archived: DataFrame) -> DataFrame:
-    """Per channel: extractions and the last saved extraction's id, date, size, views, quota state."""
+    """Per channel: extractions and the last saved extraction's id, date, size, views, quota state.
+
+    `archived` carries `total_views` (see `total_views_of`), derived before deduplication.
+    """
     rows = archived.select("channel", "snapshot_id", "saved_at", "extraction_date", "videos_count",
-                           total_views_of(F.col("videos")).alias("total_views"),
-                           F.col("quota_status.status").alias("quota_state"))
+                           "total_views", F.col("quota_status.status").alias("quota_state"))
     order = F.struct("saved_at", "snapshot_id")
     agg = rows.groupBy("channel").agg(
         F.count(F.lit(1)).alias("extractions"),
@@ -207,7 +213,7 @@ def land_raw_snapshots(distinct_snapshots: DataFrame) -> DataFrame:
 def snapshot_archive_rows(archived: DataFrame, now) -> DataFrame:
     """Archive rows: keys, counts and statistics, with the whole snapshot payload kept."""
     stats = snapshot_statistics_columns(F.col("videos"))
-    has = F.size("videos") > 0
+    has = F.coalesce(F.size("videos") > 0, F.lit(False))
     return archived.select(
         "snapshot_id", "channel", "save_day",
         archive_key(F.col("channel_handle"), F.col("extraction_date"), now).alias("archive_key"),

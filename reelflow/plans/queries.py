@@ -46,8 +46,11 @@ def _staging(spark: SparkSession, base_dir: str) -> DataFrame:
     return merges.upsert_staging(_t(spark, base_dir, "staging_feed"))
 
 
-def _standardized_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = feed_records(_t(spark, base_dir, "staging_feed"))
+def _standardized_feed(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
+    """Standardized feed records.  Per-key windows ordered by (time, load_id, pos) meet
+    exact copies side by side and keep one, so they may skip the deduplicating shuffle."""
+    feed = _t(spark, base_dir, "staging_feed")
+    recs = feed_records(feed) if distinct else parse_feed(feed)
     return merges.standardize(recs, keep=["load_id", "pos", "channel_handle", "extracted_at", "landed_at"])
 
 
@@ -143,11 +146,11 @@ def scd2_history_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scd2_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.scd2_backfill(_standardized_feed(spark, base_dir))
+    return history.scd2_backfill(_standardized_feed(spark, base_dir, distinct=False))
 
 
 def scd2_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.scd2_replay(_t(spark, base_dir, "video_history"), _standardized_feed(spark, base_dir))
+    return history.scd2_replay(_t(spark, base_dir, "video_history"), _standardized_feed(spark, base_dir, distinct=False))
 
 
 # ---- history inspection ------------------------------------------------------
@@ -223,11 +226,13 @@ def freshness_check(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- archive and snapshots ---------------------------------------------------
 
 def snapshot_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return archive.snapshot_statistics(distinct_rows(_t(spark, base_dir, "snapshots"), "snapshots"))
+    return archive.snapshot_statistics(_t(spark, base_dir, "snapshots"))
 
 
 def channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return archive.channel_summary(_archived(spark, base_dir))
+    archived = archived_snapshots(_t(spark, base_dir, "snapshots"),
+                                  {"total_views": archive.total_views_of(F.col("videos"))})
+    return archive.channel_summary(archived)
 
 
 def extraction_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,8 +251,9 @@ def daily_extraction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = with_archive_columns(distinct_rows(_t(spark, base_dir, "snapshots"), "snapshots"))
-    return archive.latest_snapshot(s)
+    s = with_archive_columns(_t(spark, base_dir, "snapshots")).select(
+        "snapshot_id", "channel", "saved_at", "extraction_date", "videos_count")
+    return archive.latest_snapshot(distinct_rows(s, "snapshots"))
 
 
 def daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,7 +367,7 @@ def recent_videos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def view_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.view_growth_daily(_standardized_feed(spark, base_dir))
+    return analytics.view_growth_daily(_standardized_feed(spark, base_dir, distinct=False))
 
 
 def approx_distinct_videos(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,19 +26,36 @@ def read_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def videos_count() -> F.Column:
+    """Size of the video list, 0 when null.  Counting one leaf lets Parquet skip the rest."""
+    return F.coalesce(F.size(F.col("videos.video_id")), F.lit(0)).cast("bigint")
+
+
 def with_archive_columns(snapshots: DataFrame) -> DataFrame:
     """Add the lower-cased channel, the UTC save day and the video count."""
     return snapshots.withColumns({
         "channel": F.lower("channel_handle"),
         "save_day": F.to_date("saved_at"),
-        "videos_count": F.coalesce(F.size("videos"), F.lit(0)).cast("bigint"),
+        "videos_count": videos_count(),
     })
 
 
-def archived_snapshots(snapshots: DataFrame) -> DataFrame:
+HEADER_COLUMNS = ["snapshot_id", "channel_handle", "extraction_date", "saved_at", "data_source",
+                  "total_videos_requested", "total_videos", "total_videos_retrieved", "quota_status"]
+
+
+def archived_snapshots(snapshots: DataFrame, derived: dict | None = None,
+                       keep_videos: bool = False) -> DataFrame:
     """Distinct snapshots that carry an extraction date, with archive columns.
 
-    Snapshots without an extraction date are never archived.
+    Snapshots without an extraction date are never archived.  Values derived
+    from the video list (`derived`) are computed before copies are dropped, so
+    the deduplicating shuffle moves scalars, not lists; the list itself is
+    kept only with `keep_videos`.
     """
-    base = distinct_rows(snapshots, "snapshots").where(F.col("extraction_date").isNotNull())
-    return with_archive_columns(base)
+    base = with_archive_columns(snapshots.where(F.col("extraction_date").isNotNull()))
+    cols = [F.col(c) for c in HEADER_COLUMNS + ["channel", "save_day", "videos_count"]]
+    cols += [expr.alias(name) for name, expr in (derived or {}).items()]
+    if keep_videos:
+        cols.append(F.col("videos"))
+    return distinct_rows(base.select(*cols), "snapshots")
