@@ -24,11 +24,10 @@ def recent_videos(core: DataFrame, n: int = 10) -> DataFrame:
 
 def view_growth_daily(standardized_feed: DataFrame) -> DataFrame:
     """Each video's view count on each observed UTC day and its change from the previous one."""
-    recs = standardized_feed.where(F.col("video_id").isNotNull() & (F.col("video_id") != "")).select(
-        "video_id", "extracted_at", "load_id", "pos", "view_count", F.to_date("extracted_at").alias("day"))
-    w = Window.partitionBy("video_id").orderBy("extracted_at", "load_id", "pos")
-    last = recs.withColumn("_next_day", F.lead("day").over(w)).where(
-        F.col("_next_day").isNull() | (F.col("_next_day") != F.col("day")))
+    recs = standardized_feed.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
+    # the day's last record per video, aggregated map-side: the window below holds one row per day
+    last = recs.groupBy("video_id", F.to_date("extracted_at").alias("day")).agg(
+        F.max_by("view_count", F.struct("extracted_at", "load_id", "pos")).alias("view_count"))
     wd = Window.partitionBy("video_id").orderBy("day")
     return last.select("video_id", "day", "view_count",
                        (F.col("view_count") - F.lag("view_count").over(wd)).alias("views_delta"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from reelflow.operators.sequence import HOT_KEY_ROWS, global_index, neighbour, split_hot_keys, tracked_changed
 from reelflow.schemas import HISTORY_COLUMNS, TRACKED_FIELDS, TRACKED_METRIC_FIELDS
 
 
@@ -23,7 +24,7 @@ def _changed_from_previous(tracked: list[str], w: Window) -> Column:
 
 def versions_from_records(records: DataFrame, key: str, order: list[str], time_col: str,
                           tracked: list[str], group_col: str | None, columns: list[str],
-                          opened_by: str | None = None) -> DataFrame:
+                          opened_by: str | None = None, hot_key_rows: int | None = None) -> DataFrame:
     """Versions opened by a time-ordered record sequence per key.
 
     `order` sorts a key's records; when `group_col` is given, only the last
@@ -31,21 +32,41 @@ def versions_from_records(records: DataFrame, key: str, order: list[str], time_c
     snapshot) takes part.  A record opens a version when it is the key's first
     or its tracked fields differ from the previous record's.  valid_from is its
     `time_col`; valid_to the next version's valid_from, null for the last one.
+    `opened_by` names a column kept as `opened_by`, identifying the opener.
+    Keys with more than `hot_key_rows` records are split off and sequenced
+    through a global row index, so no key lands in one task.
     """
+    ordinary, hot = split_hot_keys(records, key, hot_key_rows or HOT_KEY_ROWS)
+    out = [F.col(c) for c in columns if c != key] + [F.col(time_col).alias("valid_from")]
+    extra = [F.col(opened_by).alias("opened_by")] if opened_by else []
+
     w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    rows = records
+    rows = ordinary
     if group_col is not None:
         rows = rows.withColumn("_next_group", F.lead(group_col).over(w)).where(
             F.col("_next_group").isNull() | (F.col("_next_group") != F.col(group_col)))
     rows = rows.withColumn("_opens", _changed_from_previous(tracked, w)).where("_opens")
-    return rows.select(
-        key, F.row_number().over(w).cast("int").alias("version"), *[c for c in columns if c != key],
-        F.col(time_col).alias("valid_from"), F.lead(time_col).over(w).alias("valid_to"),
-        *([F.col(opened_by).alias("opened_by")] if opened_by else []),
-    )
+    by_window = rows.select(key, F.row_number().over(w).cast("int").alias("version"), *out,
+                            F.lead(time_col).over(w).alias("valid_to"), *extra)
 
-
-def scd2_backfill(standardized_feed: DataFrame) -> DataFrame:
+    seq_order = [key] + order
+    h = global_index(hot, seq_order)
+    if group_col is not None:
+        h = neighbour(h, key, [group_col], 1, "_next_").where(
+            F.col(f"_next_{group_col}").isNull() | (F.col(f"_next_{group_col}") != F.col(group_col)))
+        h = global_index(h.drop("_g", f"_next_{group_col}"), seq_order)
+    h = h.withColumn("_t", F.struct(*[F.col(t) for t in tracked]))
+    h = neighbour(h, key, ["_t"], -1, "_prev_").where(tracked_changed(F.col("_t"), F.col("_prev__t")))
+    h = global_index(h.drop("_g", "_t", "_prev__t"), seq_order)
+    h = neighbour(h, key, [time_col], 1, "_next_")
+    first = h.groupBy(key).agg(F.min("_g").alias("_first"))
+    h = h.join(F.broadcast(first), key)
+    by_index = h.select(key, (F.col("_g") - F.col("_first") + 1).cast("int").alias("version"), *out,
+                        F.col(f"_next_{time_col}").alias("valid_to"), *extra)
+    return by_window.unionByName(by_index)
+
+
+def scd2_backfill(standardized_feed: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """The history repeated batch merges would build from every landed record.
 
     Input: standardized distinct feed rows with load_id, pos, extracted_at and
@@ -56,10 +77,10 @@ def scd2_backfill(standardized_feed: DataFrame) -> DataFrame:
     cols = ["video_id", "channel_handle", "title", "description", "published_at", "duration_seconds",
             "view_count", "like_count", "comment_count", "thumbnail_url", "content_type"]
     return versions_from_records(recs, "video_id", ["extracted_at", "load_id", "pos"], "extracted_at",
-                                 TRACKED_FIELDS, "load_id", cols)
+                                 TRACKED_FIELDS, "load_id", cols, hot_key_rows=hot_key_rows)
 
 
-def scd2_history_metrics(service_rows: DataFrame) -> DataFrame:
+def scd2_history_metrics(service_rows: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Service-path history over all snapshots, tracking title and the three counters.
 
     Input: service rows with snapshot_id, pos and the snapshot's saved_at.
@@ -69,7 +90,8 @@ def scd2_history_metrics(service_rows: DataFrame) -> DataFrame:
     cols = ["video_id", "channel_handle", "title", "published_at", "duration", "view_count",
             "like_count", "comment_count", "description", "thumbnail_url", "tags"]
     return versions_from_records(rows, "video_id", ["saved_at", "snapshot_id", "pos"], "saved_at",
-                                 TRACKED_METRIC_FIELDS, "snapshot_id", cols, opened_by="snapshot_id")
+                                 TRACKED_METRIC_FIELDS, "snapshot_id", cols, opened_by="snapshot_id",
+                                 hot_key_rows=hot_key_rows)
 
 
 def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str] | None = None) -> DataFrame:
@@ -113,6 +135,18 @@ def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str]
     return closed.select(*HISTORY_COLUMNS).unionByName(others.select(*HISTORY_COLUMNS)).unionByName(result)
 
 
+def last_per_day(recs: DataFrame, day_col: str) -> DataFrame:
+    """Each video's last record (by extracted_at, load_id, pos) per value of `day_col`.
+
+    A grouped `max_by`, aggregated map-side, so a key's later window holds at
+    most one row per day whatever its number of observations.
+    """
+    cols = [c for c in recs.columns if c not in ("video_id", day_col)]
+    agg = recs.groupBy("video_id", day_col).agg(
+        F.max_by(F.struct(*cols), F.struct("extracted_at", "load_id", "pos")).alias("_r"))
+    return agg.select("video_id", day_col, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def scd2_replay(history: DataFrame, standardized_feed: DataFrame) -> DataFrame:
     """History after one daily type-2 merge per UTC extraction day, from a prior history.
 
@@ -122,9 +156,7 @@ def scd2_replay(history: DataFrame, standardized_feed: DataFrame) -> DataFrame:
     """
     day_end = F.to_timestamp(F.date_add(F.to_date("extracted_at"), 1))
     recs = standardized_feed.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
-    w_day = Window.partitionBy("video_id").orderBy("extracted_at", "load_id", "pos")
-    recs = recs.withColumn("_now", day_end).withColumn("_next_now", F.lead("_now").over(w_day)).where(
-        F.col("_next_now").isNull() | (F.col("_next_now") != F.col("_now")))
+    recs = last_per_day(recs.withColumn("_now", day_end), "_now")
     return apply_merge_sequence(history, recs.withColumn("_seq", F.col("_now")))
 
 

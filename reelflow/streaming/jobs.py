@@ -23,7 +23,7 @@ from reelflow.operators.usage import quota_status, request_units
 from reelflow.schemas import (
     CORE_COLUMNS, CORE_VIDEOS, STAGING_COLUMNS, TABLE_SCHEMAS, VIDEO_HISTORY,
 )
-from reelflow.session import run_dir, use_utc
+from reelflow.session import ensure_checkpoint_dir, run_dir, use_utc
 from reelflow.sources.feed import parse_feed
 from reelflow.sources.sinks import overwrite_partitions, table_exists
 from reelflow.sources.snapshots import with_archive_columns
@@ -31,6 +31,7 @@ from reelflow.sources.tables import read_table
 from reelflow.streaming.state import latest_version, read_latest, write_version
 
 ORDER_TYPE = "struct<landed_at:timestamp,load_id:bigint,pos:int>"
+FILES_PER_BATCH = 1000  # landed files per micro-batch of the refresh; bounds a key's rows per batch
 
 
 def _order() -> F.Column:
@@ -139,7 +140,9 @@ def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history
     operator applies all of a key's merges at once.  Returns the next
     (staging state, core, history).
     """
-    patches = patch_rows(records)
+    # one patch per key and file, folded map-side: the window below holds one row per file
+    patches = patch_rows(records).groupBy("video_id", F.col("_order.landed_at").alias("_f_at"),
+                                          F.col("_order.load_id").alias("_f_id")).agg(*patch_aggregates())
     prior = staging.select(*[F.col(c) for c in STAGING_STATE_COLUMNS], F.lit(0).alias("_kind"))
     rows = prior.unionByName(patches.select(*STAGING_STATE_COLUMNS, F.lit(1).alias("_kind")))
     w = Window.partitionBy("video_id").orderBy("_kind", "_order")
@@ -147,12 +150,9 @@ def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history
     folded = rows.select(
         "video_id", "_kind", F.col("_order").alias("_row_order"), F.lead("_order").over(w).alias("_next"),
         *[agg.over(running).alias(name) for name, agg in patch_fold()])
-    # the fold at a key's last record of a file is the staging row after that file
-    same_file = ((F.col("_next.load_id") == F.col("_row_order.load_id"))
-                 & (F.col("_next.landed_at") == F.col("_row_order.landed_at")))
-    file_end = (F.col("_kind") == 1) & (F.col("_next").isNull() | ~same_file)
+    # each file's row carries the staging row after that file; prior rows count only when untouched
     untouched = (F.col("_kind") == 0) & F.col("_next").isNull()
-    per_file = folded.where(file_end | untouched)
+    per_file = folded.where((F.col("_kind") == 1) | untouched)
     last_w = Window.partitionBy("video_id").orderBy(F.col("_kind").desc(), F.col("_row_order").desc())
     next_staging = (per_file.withColumn("_rn", F.row_number().over(last_w)).where("_rn = 1")
                     .select(*STAGING_STATE_COLUMNS))
@@ -215,7 +215,7 @@ def incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream landed files through staging into core and history; return the final core."""
     use_utc(spark)
     out = run_dir(spark, "incremental_refresh")
-    q = refresh_stream(read_stream(spark, f"{base_dir}/staging_feed.parquet", "staging_feed"),
+    q = refresh_stream(read_stream(spark, f"{base_dir}/staging_feed.parquet", "staging_feed", FILES_PER_BATCH),
                        read_table(spark, base_dir, "core_videos"), read_table(spark, base_dir, "video_history"),
                        out, f"{out}/checkpoint")
     q.awaitTermination()
@@ -230,6 +230,7 @@ DAILY_COLUMNS = ["channel", "save_day", "snapshot_id", "saved_at", "extraction_d
 def upsert_day_partitions(updates: DataFrame, path: str, keys: list[str], day_col: str) -> None:
     """Replace the rows of `updates`' keys, rewriting only the day partitions they fall in."""
     spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
     updates = updates.checkpoint(eager=True)
     if table_exists(spark, path):
         days = updates.select(day_col).distinct()

@@ -22,8 +22,9 @@ def standardized_feed(spark, base):
     return merges.standardize(recs, keep=["load_id", "pos", "channel_handle", "extracted_at", "landed_at"])
 
 
+@pytest.mark.parametrize("hot_key_rows", [None, 2])
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_backfill_equals_repeated_merges(spark, request, dataset):
+def test_backfill_equals_repeated_merges(spark, request, dataset, hot_key_rows):
     base = request.getfixturevalue(dataset)
     std = standardized_feed(spark, base)
     recs = [r.asDict() for r in std.where("video_id IS NOT NULL AND video_id <> ''").collect()]
@@ -33,7 +34,7 @@ def test_backfill_equals_repeated_merges(spark, request, dataset):
     hist: list[dict] = []
     for (ts, _), batch in sorted(loads.items()):
         hist = scd2_merge(hist, list(batch.values()), ts)
-    got = [r.asDict() for r in history.scd2_backfill(std).collect()]
+    got = [r.asDict() for r in history.scd2_backfill(std, hot_key_rows).collect()]
     cols = ["video_id", "channel_handle", "title", "description", "published_at", "duration_seconds", "view_count",
             "like_count", "comment_count", "thumbnail_url", "content_type", "valid_from", "valid_to"]
     assert rows_key(got, cols) == rows_key(hist, cols)
@@ -64,7 +65,8 @@ def test_replay_equals_daily_merges(spark, request, dataset):
     assert rows_key(got, HISTORY_COLUMNS) == rows_key(hist, HISTORY_COLUMNS)
 
 
-def test_metrics_history_equals_repeated_merges(spark, odd):
+@pytest.mark.parametrize("hot_key_rows", [None, 2])
+def test_metrics_history_equals_repeated_merges(spark, odd, hot_key_rows):
     rows = project_service_rows(read_snapshots(read_table(spark, odd, "snapshots")), keep_saved_at=True)
     recs = [r.asDict() for r in rows.where("video_id IS NOT NULL").collect()]
     snaps = defaultdict(dict)
@@ -75,7 +77,7 @@ def test_metrics_history_equals_repeated_merges(spark, odd):
         for b in batch.values():
             b.update({c: None for c in HISTORY_COLUMNS[:17] if c not in b})
         hist = scd2_merge(hist, list(batch.values()), ts, TRACKED_METRIC_FIELDS)
-    got = [r.asDict() for r in history.scd2_history_metrics(rows).collect()]
+    got = [r.asDict() for r in history.scd2_history_metrics(rows, hot_key_rows).collect()]
     cols = ["video_id", "title", "view_count", "like_count", "comment_count", "channel_handle", "description",
             "valid_from", "valid_to"]
     assert rows_key(got, cols) == rows_key(hist, cols)
