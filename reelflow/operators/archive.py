@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from reelflow.functions.text import SIGNED_INTEGER_PATTERN, clean_handle, try_cast
+from reelflow.operators.sequence import global_rank
 
 
 HISTORY_DEPTH = 50  # extractions kept per channel in its extraction history
@@ -184,8 +185,8 @@ def list_extractions(archived: DataFrame, handle: str | None, day) -> DataFrame:
     else:
         rows = daily_snapshot(archived).where(F.col("save_day") == F.lit(day).cast("date")).select(
             "snapshot_id", "channel", "saved_at", "extraction_date", "videos_count")
-    w = Window.orderBy(F.col("saved_at").desc(), F.col("snapshot_id").desc())
-    return rows.select(F.row_number().over(w).cast("int").alias("rank"), "*")
+    ranked = global_rank(rows, [-F.unix_micros("saved_at"), -F.col("snapshot_id")])
+    return ranked.select("rank", "snapshot_id", "channel", "saved_at", "extraction_date", "videos_count")
 
 
 def log_retention(log: DataFrame, now, days: int = 30) -> DataFrame:

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from reelflow.operators.sequence import HOT_KEY_ROWS, global_index, neighbour, split_hot_keys, tracked_changed
+from reelflow.operators.sequence import (
+    HOT_KEY_ROWS, global_index, neighbour, split_hot_keys, tracked_changed, with_neighbours,
+)
 from reelflow.schemas import HISTORY_COLUMNS, TRACKED_FIELDS, TRACKED_METRIC_FIELDS
 
 
@@ -48,6 +50,8 @@ def versions_from_records(records: DataFrame, key: str, order: list[str], time_c
     rows = rows.withColumn("_opens", _changed_from_previous(tracked, w)).where("_opens")
     by_window = rows.select(key, F.row_number().over(w).cast("int").alias("version"), *out,
                             F.lead(time_col).over(w).alias("valid_to"), *extra)
+    if hot is None:
+        return by_window
 
     seq_order = [key] + order
     h = global_index(hot, seq_order)
@@ -160,46 +164,54 @@ def scd2_replay(history: DataFrame, standardized_feed: DataFrame) -> DataFrame:
     return apply_merge_sequence(history, recs.withColumn("_seq", F.col("_now")))
 
 
+def _latest(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Per key, the row greatest in `order` (nulls lowest); a grouped max_by, aggregated map-side."""
+    cols = [c for c in rows.columns if c != "video_id"]
+    agg = rows.groupBy("video_id").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+    return agg.select("video_id", *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*rows.columns)
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """Each key's open version: null valid_to, greatest valid_from (null lowest)."""
-    w = Window.partitionBy("video_id").orderBy(F.col("valid_from").desc_nulls_last())
-    return (history.where(F.col("valid_to").isNull())
-            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
+    return _latest(history.where(F.col("valid_to").isNull()), ["valid_from", "updated_at", "created_at"])
 
 
 def history_as_of(history: DataFrame, at) -> DataFrame:
     """Each key's version valid at `at`: valid_from <= at < valid_to (open when null)."""
     at = F.lit(at).cast("timestamp")
     valid = history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
-    w = Window.partitionBy("video_id").orderBy(F.col("valid_from").desc())
-    return valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return _latest(valid, ["valid_from", "updated_at", "created_at"])
+
+
+def _dated(history: DataFrame, cols: list[str]) -> DataFrame:
+    return history.where(F.col("valid_from").isNotNull()).select(
+        "video_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("_open"), *cols)
 
 
-def history_changes(history: DataFrame, tracked: list[str] | None = None) -> DataFrame:
+HISTORY_ORDER = ["valid_from", "_open", "valid_to"]  # valid_from, then valid_to with null last
+
+
+def history_changes(history: DataFrame, tracked: list[str] | None = None,
+                    hot_key_rows: int | None = None) -> DataFrame:
     """Per consecutive pair of a key's versions, the tracked fields that changed, in field order."""
     tracked = tracked or TRACKED_FIELDS
-    w = Window.partitionBy("video_id").orderBy(F.col("valid_from"), F.col("valid_to").asc_nulls_last())
-    rows = history.where(F.col("valid_from").isNotNull()).select(
-        "video_id", "valid_from", "valid_to", *tracked)
-    prev = {t: F.lag(t).over(w) for t in tracked}
-    rows = rows.select("video_id", F.lag("valid_from").over(w).alias("from_valid_from"),
-                       F.col("valid_from").alias("to_valid_from"),
-                       F.row_number().over(w).alias("_rn"),
-                       *[(~F.col(t).eqNullSafe(prev[t])).alias(f"_d_{t}") for t in tracked])
-    changed = F.filter(F.array(*[F.when(F.col(f"_d_{t}"), F.lit(t)) for t in tracked]), lambda x: x.isNotNull())
-    return rows.where("_rn > 1").select("video_id", "from_valid_from", "to_valid_from", changed.alias("changed"))
-
-
-def history_integrity(history: DataFrame) -> DataFrame:
+    rows = with_neighbours(_dated(history, tracked), "video_id", HISTORY_ORDER, ["valid_from", *tracked], -1,
+                           "_p_", hot_key_rows)
+    changed = F.filter(F.array(*[F.when(~F.col(t).eqNullSafe(F.col(f"_p_{t}")), F.lit(t)) for t in tracked]),
+                       lambda x: x.isNotNull())
+    return rows.where(F.col("_p_valid_from").isNotNull()).select(
+        "video_id", F.col("_p_valid_from").alias("from_valid_from"), F.col("valid_from").alias("to_valid_from"),
+        changed.alias("changed"))
+
+
+def history_integrity(history: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Keys breaking the history laws: several open versions, null starts, inverted,
     overlapping or gapped intervals."""
-    w = Window.partitionBy("video_id").orderBy(F.col("valid_from"), F.col("valid_to").asc_nulls_last())
-    dated = history.where(F.col("valid_from").isNotNull()).select("video_id", "valid_from", "valid_to")
-    nxt = F.lead("valid_from").over(w)
-    pairs = dated.select("video_id", "valid_to", nxt.alias("_next"))
-    pairs = pairs.where(F.col("_next").isNotNull()).groupBy("video_id").agg(
-        F.count_if(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_next"))).alias("overlaps"),
-        F.count_if(F.col("valid_to") < F.col("_next")).alias("gaps"))
+    pairs = with_neighbours(_dated(history, []), "video_id", HISTORY_ORDER, ["valid_from"], 1, "_n_", hot_key_rows)
+    nxt = F.col("_n_valid_from")
+    pairs = pairs.where(nxt.isNotNull()).groupBy("video_id").agg(
+        F.count_if(F.col("valid_to").isNull() | (F.col("valid_to") > nxt)).alias("overlaps"),
+        F.count_if(F.col("valid_to") < nxt).alias("gaps"))
     per_key = history.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.col("valid_to").isNull()).alias("open_versions"),

@@ -16,15 +16,25 @@ from reelflow.session import ensure_checkpoint_dir
 
 # A key with more rows than this takes the index path.
 HOT_KEY_ROWS = 5_000_000
+SAMPLED_ROWS_AT_THRESHOLD = 10_000  # expected sampled rows of a key at the threshold
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def split_hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
-    """(rows of ordinary keys, rows of hot keys).
+def split_hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of ordinary keys, rows of hot keys or None when no key is hot).
 
-    The hot-key table holds at most rows / threshold keys, so it is broadcast.
+    Both paths are exact, so the split only routes keys and may be found from
+    a sample: a fixed-seed Bernoulli sample expected to hold ~10,000 rows of a
+    key at the threshold, flagging keys at half that.  Only whether any key is
+    hot reaches the driver.  The hot-key table holds at most 2 * rows /
+    threshold keys, so it is broadcast.
     """
-    hot = df.groupBy(key).count().where(F.col("count") > threshold).select(key)
+    fraction = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / threshold)
+    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
+    cutoff = threshold if fraction >= 1.0 else threshold * fraction / 2
+    hot = sampled.groupBy(key).count().where(F.col("count") > cutoff).select(key)
+    if hot.isEmpty():
+        return df, None
     hot = F.broadcast(hot)
     return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
@@ -63,3 +73,27 @@ def neighbour(indexed: DataFrame, key: str, cols: list[str], step: int, prefix:
 def tracked_changed(cur: Column, prev: Column) -> Column:
     """A row opens a version when it has no predecessor or differs from it, null-safe."""
     return prev.isNull() | ~cur.eqNullSafe(prev)
+
+
+def with_neighbours(df: DataFrame, key: str, order: list[str], cols: list[str], step: int, prefix: str,
+                    hot_key_rows: int | None = None) -> DataFrame:
+    """Add `prefix + col`: the value `step` rows away in the key's `order` (ascending), else null.
+
+    Ordinary keys use a window per key; hot keys the global row index.
+    """
+    ordinary, hot = split_hot_keys(df, key, hot_key_rows or HOT_KEY_ROWS)
+    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
+    fn = F.lag if step < 0 else F.lead
+    by_window = ordinary.select("*", *[fn(c, abs(step)).over(w).alias(f"{prefix}{c}") for c in cols])
+    if hot is None:
+        return by_window
+    by_index = neighbour(global_index(hot, [key] + order), key, cols, step, prefix).drop("_g")
+    return by_window.unionByName(by_index)
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Rank rows 1, 2, ... by `order` across the whole table without a single-partition window."""
+    keys = [f"_rk{i}" for i in range(len(order))]
+    keyed = df.select("*", *[o.alias(k) for o, k in zip(order, keys)])
+    ranked = global_index(keyed, keys)
+    return ranked.select(*df.columns, (F.col("_g") + 1).cast("int").alias(name))

@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "reelflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session configured for the engine: UTC, AQE on, UI off."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Return a session configured for the engine: UTC, AQE on, UI off.
+
+    `driver_memory` matters in local mode, where the driver JVM runs every task.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

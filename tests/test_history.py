@@ -120,3 +120,13 @@ def test_merge_counts_of_empty_batch(spark, sf001):
     empty = merges.staging_batch(merges.upsert_staging(read_table(spark, sf001, "staging_feed").limit(0)))
     counts = merges.count_actions(merges.upsert_core_labeled(core, empty, "2026-01-01 00:00:00")).first()
     assert (counts["inserted"], counts["modified"], counts["total"]) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_hot_key_paths_agree(spark, request, dataset):
+    hist = read_table(spark, request.getfixturevalue(dataset), "video_history")
+    for build in (history.history_changes, history.history_integrity):
+        plain = [r.asDict() for r in build(hist).collect()]
+        split = [r.asDict() for r in build(hist, hot_key_rows=1).collect()]
+        cols = list(plain[0]) if plain else []
+        assert rows_key(split, cols) == rows_key(plain, cols)
