@@ -7,13 +7,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large clusters: many shuffle partitions that AQE coalesces to ~256 MB, skew
+# splitting of joins, 256 MB scan splits, and RocksDB state for the streaming jobs.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "reelflow",
-                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                  cluster: bool = False) -> SparkSession:
     """Return a session configured for the engine: UTC, AQE on, UI off.
 
     `driver_memory` matters in local mode, where the driver JVM runs every task.
+    `cluster` applies CLUSTER_SETTINGS.
     """
     builder = SparkSession.builder.appName(app_name)
+    if cluster:
+        for k, v in CLUSTER_SETTINGS.items():
+            builder = builder.config(k, v)
     if master:
         builder = builder.master(master)
     if driver_memory:
