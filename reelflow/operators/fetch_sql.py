@@ -61,3 +61,32 @@ ASSEMBLE_CHANNEL_VIDEOS_SQL = (
 )
 
 VIDEOS_WITHOUT_DETAILS_SQL = f"SELECT request_id, video_id FROM {_FIRST} ANTI JOIN {_DETAILS} USING (request_id, video_id)"
+
+_RETRIEVED = (f"(SELECT request_id, count(*) AS n FROM ({ASSEMBLE_CHANNEL_VIDEOS_SQL}) GROUP BY request_id)")
+_HAS_ENTRIES = f"(SELECT DISTINCT request_id FROM ({PLAYLIST_FIRST_N_SQL}))"
+
+EXTRACT_CHANNEL_SNAPSHOTS_SQL = (
+    "SELECT f.request_id, f.channel_handle, CASE WHEN r.status <> 'ok' THEN 'channel not found' "
+    "WHEN e.request_id IS NULL THEN 'no videos' ELSE 'ok' END AS status, f.max_videos AS total_videos_requested, "
+    "CAST(CASE WHEN r.status = 'ok' AND e.request_id IS NOT NULL THEN coalesce(n.n, 0) ELSE 0 END AS BIGINT) "
+    "AS total_videos_retrieved, CAST(1 + 2 * ceil(f.max_videos / 50) AS BIGINT) AS cost "
+    f"FROM fetch_requests f JOIN ({RESOLVE_UPLOADS_PLAYLIST_SQL}) r USING (request_id) "
+    f"LEFT JOIN {_HAS_ENTRIES} e USING (request_id) LEFT JOIN {_RETRIEVED} n USING (request_id)"
+)
+
+BUILD_SNAPSHOTS_SQL = (
+    "WITH m AS (SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY first_pos) AS INT) AS rank, "
+    f"video_id, it FROM {_FIRST} JOIN {_DETAILS} USING (request_id, video_id)), "
+    "v AS (SELECT m.request_id, list(struct_pack(video_id := m.video_id, title := it.snippet.title, "
+    "description := CASE WHEN f.mode = 'legacy' THEN NULL ELSE coalesce(left(it.snippet.description, 500), '') END, "
+    "published_at := it.snippet.publishedAt, duration := it.contentDetails.duration, "
+    "view_count := coalesce(it.statistics.viewCount, '0'), like_count := coalesce(it.statistics.likeCount, '0'), "
+    "comment_count := coalesce(it.statistics.commentCount, '0'), "
+    "thumbnail_url := CASE WHEN f.mode = 'legacy' THEN NULL ELSE coalesce(it.snippet.thumbnails.medium.url, '') END, "
+    "tags := CASE WHEN f.mode = 'legacy' THEN NULL ELSE coalesce(it.snippet.tags[1:10], CAST([] AS VARCHAR[])) END) "
+    "ORDER BY m.rank) AS videos FROM m JOIN fetch_requests f USING (request_id) GROUP BY m.request_id) "
+    "SELECT f.request_id, f.channel_handle, f.requested_at AS extraction_time, f.max_videos AS total_videos_requested, "
+    "CAST(coalesce(len(v.videos), 0) AS BIGINT) AS total_videos_retrieved, coalesce(v.videos, []) AS videos "
+    f"FROM fetch_requests f JOIN ({RESOLVE_UPLOADS_PLAYLIST_SQL}) r USING (request_id) LEFT JOIN v USING (request_id) "
+    "WHERE r.status = 'ok'"
+)

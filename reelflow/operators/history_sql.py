@@ -37,6 +37,18 @@ SCD2_HISTORY_METRICS_SQL = (
     "lead(saved_at) OVER w AS valid_to FROM v WINDOW w AS (PARTITION BY video_id ORDER BY saved_at, snapshot_id)"
 )
 
+# Per distinct snapshot, what the service ingest writes: archive and landing flags, core rows, new versions.
+INGEST_CHANNEL_SNAPSHOTS_SQL = (
+    f"WITH r AS (SELECT * FROM ({SERVICE_ROWS}) WHERE video_id IS NOT NULL), "
+    "l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, snapshot_id ORDER BY pos DESC) AS rn FROM r) WHERE rn = 1), "
+    f"c AS (SELECT *, {_row(METRICS, 'lag')} AS prev, row_number() OVER w AS k FROM l "
+    "WINDOW w AS (PARTITION BY video_id ORDER BY saved_at, snapshot_id)), "
+    f"v AS (SELECT snapshot_id, count(*) AS n FROM c WHERE k = 1 OR prev IS DISTINCT FROM {_row(METRICS)} GROUP BY snapshot_id) "
+    "SELECT s.snapshot_id, s.extraction_date IS NOT NULL AS archived, true AS landed, "
+    "CAST(coalesce(len(s.videos), 0) AS BIGINT) AS core_rows, CAST(coalesce(v.n, 0) AS BIGINT) AS new_versions "
+    "FROM (SELECT DISTINCT ON (snapshot_id) * FROM snapshots) s LEFT JOIN v USING (snapshot_id)"
+)
+
 CURRENT_VERSIONS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY valid_from DESC NULLS LAST) "
     "AS rn FROM video_history WHERE valid_to IS NULL) WHERE rn = 1"

@@ -68,3 +68,16 @@ REPLACE_CORE_SQL = (
     "CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), x.saved_at, x.saved_at, "
     "x.duration FROM w"
 )
+
+# Core after applying every landed file in landing order: each key ends in its final staging state,
+# created when its first file landed (unless already in core) and updated when its last one did.
+INCREMENTAL_REFRESH_SQL = (
+    f"WITH b AS ({BATCH}), f AS (SELECT video_id, min(landed_at) AS first_at, max(landed_at) AS last_at "
+    "FROM (SELECT DISTINCT ON (load_id, pos) * FROM staging_feed) s "
+    "LEFT JOIN LATERAL (SELECT json_extract_string(s.doc, '$.video_id') AS video_id) k ON true GROUP BY video_id), "
+    "bf AS (SELECT b.*, f.first_at, f.last_at, true AS _in FROM b LEFT JOIN f ON b.video_id IS NOT DISTINCT FROM f.video_id) "
+    "SELECT " + ", ".join(f"CASE WHEN bf._in THEN bf.{c} ELSE c.{c} END AS {c}" for c in CORE if c not in ("created_at", "updated_at"))
+    + ", CASE WHEN bf._in THEN coalesce(c.created_at, bf.first_at) ELSE c.created_at END AS created_at"
+    ", CASE WHEN bf._in THEN bf.last_at ELSE c.updated_at END AS updated_at"
+    " FROM core_videos c FULL OUTER JOIN bf ON c.video_id IS NOT DISTINCT FROM bf.video_id"
+)

@@ -110,3 +110,14 @@ QUALITY_REPORT_SQL = (
     "SELECT 'overall', CASE WHEN count(*) FILTER (WHERE status = 'FAILED') > 0 THEN 'FAILED' ELSE 'PASSED' END, "
     "coalesce(list(group_name ORDER BY o) FILTER (WHERE status = 'FAILED'), CAST([] AS VARCHAR[])) FROM g"
 )
+
+# The run report of the gated promotion: a passing verdict promotes staging as the type-1 merge would.
+GATED_PROMOTION_SQL = (
+    f"WITH v AS ({VALIDATE_STAGING_SQL}), m AS (SELECT * FROM ({{merge_counts}}) WHERE merge = 'upsert_core'), "
+    "c AS (SELECT count(*) AS n FROM core_videos) "
+    "SELECT CASE WHEN v.status = 'PASSED' THEN 'SUCCESS' ELSE 'FAILED' END AS status, "
+    "CASE WHEN v.status = 'PASSED' THEN NULL ELSE 'validate' END AS failed_step, v.total_rows AS rows_validated, "
+    "CASE WHEN v.status = 'PASSED' THEN v.total_rows ELSE 0 END AS rows_processed, "
+    "CASE WHEN v.status = 'PASSED' THEN m.total ELSE 0 END AS rows_saved, "
+    "CASE WHEN v.status = 'PASSED' THEN c.n + m.inserted ELSE c.n END AS core_rows, v.failed_rules FROM v, m, c"
+)

@@ -26,6 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "merge_counts": mg.MERGE_COUNTS_SQL,
     "refresh_layers": mg.MERGE_COUNTS_SQL,
     "replace_core": mg.REPLACE_CORE_SQL,
+    "incremental_refresh": mg.INCREMENTAL_REFRESH_SQL,
     "scd2_backfill": hs.SCD2_BACKFILL_SQL,
     "scd2_history_metrics": hs.SCD2_HISTORY_METRICS_SQL,
     "current_versions": hs.CURRENT_VERSIONS_SQL,
@@ -72,4 +73,9 @@ ORACLE_SQL: dict[str, str] = {
     "videos_without_details": fe.VIDEOS_WITHOUT_DETAILS_SQL,
     "channel_content_mix": an.CHANNEL_CONTENT_MIX_SQL,
     "recent_videos": an.RECENT_VIDEOS_SQL,
+    "quota_admission_replay": us.QUOTA_ADMISSION_REPLAY_SQL,
+    "extract_channel_snapshots": fe.EXTRACT_CHANNEL_SNAPSHOTS_SQL,
+    "build_snapshots": fe.BUILD_SNAPSHOTS_SQL,
+    "ingest_channel_snapshots": hs.INGEST_CHANNEL_SNAPSHOTS_SQL,
+    "gated_promotion": qs.GATED_PROMOTION_SQL.replace("{merge_counts}", mg.MERGE_COUNTS_SQL),
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -12,8 +12,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    written = df.sparkSession.read
+    if not partition_by:
+        written = written.schema(df.schema)
+    return written.parquet(path).select(*df.columns)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -40,14 +42,12 @@ def append_new(df: DataFrame, path: str, key: str, partition_by: list[str] | Non
     if table_exists(spark, path):
         existing = spark.read.parquet(path).select(key).distinct()
         new = df.join(existing, key, "left_anti")
-    new = new.cache()
-    n = new.count()
-    w = new.write.mode("append")
+    obs = Observation("appended")
+    w = new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    new.unpersist()
-    return n
+    return int(obs.get.get("rows") or 0)
 
 
 def remove_own_partitions(spark: SparkSession, table_path: str, column: str, values: list) -> None:
