@@ -12,9 +12,12 @@ SHORT_MAX_SECONDS = 60             # under this many seconds a video is a short
 LONGFORM_MIN_SECONDS = 1200        # from this many seconds a video is longform
 
 
-def content_type(title: Column, seconds: Column) -> Column:
-    """First match wins: live_or_premiere, short, longform, else standard."""
-    t = F.lower(strip_unicode(F.coalesce(title, F.lit(""))))
+def content_type(title: Column, seconds: Column, trimmed: bool = False) -> Column:
+    """First match wins: live_or_premiere, short, longform, else standard.
+
+    With `trimmed`, `title` is already stripped of white space (and not null).
+    """
+    t = F.lower(title if trimmed else strip_unicode(F.coalesce(title, F.lit(""))))
     s = F.coalesce(seconds, F.lit(0))
     live = t.contains(LIVE_WORDS[0]) | t.contains(LIVE_WORDS[1])
     return (

@@ -26,7 +26,8 @@ def _changed_from_previous(tracked: list[str], w: Window) -> Column:
 
 def versions_from_records(records: DataFrame, key: str, order: list[str], time_col: str,
                           tracked: list[str], group_col: str | None, columns: list[str],
-                          opened_by: str | None = None, hot_key_rows: int | None = None) -> DataFrame:
+                          opened_by: str | None = None, hot_key_rows: int | None = None,
+                          key_sample: DataFrame | None = None) -> DataFrame:
     """Versions opened by a time-ordered record sequence per key.
 
     `order` sorts a key's records; when `group_col` is given, only the last
@@ -36,9 +37,10 @@ def versions_from_records(records: DataFrame, key: str, order: list[str], time_c
     `time_col`; valid_to the next version's valid_from, null for the last one.
     `opened_by` names a column kept as `opened_by`, identifying the opener.
     Keys with more than `hot_key_rows` records are split off and sequenced
-    through a global row index, so no key lands in one task.
+    through a global row index, so no key lands in one task; `key_sample`
+    (see `split_hot_keys`) spares computing `records` twice to find them.
     """
-    ordinary, hot = split_hot_keys(records, key, hot_key_rows or HOT_KEY_ROWS)
+    ordinary, hot = split_hot_keys(records, key, hot_key_rows or HOT_KEY_ROWS, key_sample)
     out = [F.col(c) for c in columns if c != key] + [F.col(time_col).alias("valid_from")]
     extra = [F.col(opened_by).alias("opened_by")] if opened_by else []
 
@@ -70,7 +72,8 @@ def versions_from_records(records: DataFrame, key: str, order: list[str], time_c
     return by_window.unionByName(by_index)
 
 
-def scd2_backfill(standardized_feed: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+def scd2_backfill(standardized_feed: DataFrame, hot_key_rows: int | None = None,
+                  key_sample: DataFrame | None = None) -> DataFrame:
     """The history repeated batch merges would build from every landed record.
 
     Input: standardized distinct feed rows with load_id, pos, extracted_at and
@@ -81,10 +84,11 @@ def scd2_backfill(standardized_feed: DataFrame, hot_key_rows: int | None = None)
     cols = ["video_id", "channel_handle", "title", "description", "published_at", "duration_seconds",
             "view_count", "like_count", "comment_count", "thumbnail_url", "content_type"]
     return versions_from_records(recs, "video_id", ["extracted_at", "load_id", "pos"], "extracted_at",
-                                 TRACKED_FIELDS, "load_id", cols, hot_key_rows=hot_key_rows)
+                                 TRACKED_FIELDS, "load_id", cols, hot_key_rows=hot_key_rows, key_sample=key_sample)
 
 
-def scd2_history_metrics(service_rows: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+def scd2_history_metrics(service_rows: DataFrame, hot_key_rows: int | None = None,
+                         key_sample: DataFrame | None = None) -> DataFrame:
     """Service-path history over all snapshots, tracking title and the three counters.
 
     Input: service rows with snapshot_id, pos and the snapshot's saved_at.
@@ -95,7 +99,7 @@ def scd2_history_metrics(service_rows: DataFrame, hot_key_rows: int | None = Non
             "like_count", "comment_count", "description", "thumbnail_url", "tags"]
     return versions_from_records(rows, "video_id", ["saved_at", "snapshot_id", "pos"], "saved_at",
                                  TRACKED_METRIC_FIELDS, "snapshot_id", cols, opened_by="snapshot_id",
-                                 hot_key_rows=hot_key_rows)
+                                 hot_key_rows=hot_key_rows, key_sample=key_sample)
 
 
 def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str] | None = None) -> DataFrame:

@@ -20,25 +20,40 @@ SAMPLED_ROWS_AT_THRESHOLD = 10_000  # expected sampled rows of a key at the thre
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def split_hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+def sample_fraction(threshold: int = HOT_KEY_ROWS) -> float:
+    """Sampling rate at which a key at the threshold shows ~10,000 sampled rows."""
+    return min(1.0, SAMPLED_ROWS_AT_THRESHOLD / threshold)
+
+
+def split_hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS,
+                   key_sample: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """(rows of ordinary keys, rows of hot keys or None when no key is hot).
 
     Both paths are exact, so the split only routes keys and may be found from
-    a sample: a fixed-seed Bernoulli sample expected to hold ~10,000 rows of a
-    key at the threshold, flagging keys at half that.  Only whether any key is
-    hot reaches the driver.  The hot-key table holds at most 2 * rows /
-    threshold keys, so it is broadcast.
+    a sample: a fixed-seed Bernoulli sample at `sample_fraction(threshold)`,
+    flagging keys at half the expected sampled count.  `key_sample` is such a
+    sample drawn by the caller where drawing it from `df` would compute
+    expensive columns for every row (Spark samples above a projection).
+    Only whether any key is hot reaches the driver.  The hot-key table holds
+    at most 2 * rows / threshold keys, so it is broadcast.
     """
-    fraction = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
+    fraction = sample_fraction(threshold)
+    if key_sample is None:
+        key_sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(fraction=fraction, seed=17)
     cutoff = threshold if fraction >= 1.0 else threshold * fraction / 2
-    hot = sampled.groupBy(key).count().where(F.col("count") > cutoff).select(key)
+    hot = key_sample.groupBy(key).count().where(F.col("count") > cutoff).select(key)
     if hot.isEmpty():
         return df, None
     hot = F.broadcast(hot)
     return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
 
+def draw_sample(df: DataFrame, threshold: int = HOT_KEY_ROWS) -> DataFrame:
+    """`df` sampled at the hot-key rate, for building a cheap `key_sample`."""
+    fraction = sample_fraction(threshold)
+    return df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
+
+
 def global_index(df: DataFrame, order: list[str], name: str = "_g") -> DataFrame:
     """Number rows 0, 1, 2, ... in `order` (which must be unique up to identical rows).
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reelflow.functions import (
-    content_type, counter_or_default, duration_seconds, normalize_published_at,
-    signed_integer, strip_unicode,
+    content_type, counter_or_default, signed_integer, strip_unicode, with_duration_seconds,
+    with_normalized_published_at,
 )
 from reelflow.schemas import STANDARD_COLUMNS
 
@@ -16,44 +16,31 @@ def _empty_tags() -> F.Column:
     return F.array().cast("array<string>")
 
 
-def standard_columns() -> dict:
-    """Expressions of the 16 standardized columns over raw text columns.
+def standardize(raw: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+    """Raw records (text fields, tags array) to the 16 core columns, keeping `keep` in front.
 
     Trims the title, normalizes the publication time, parses the duration,
     casts the counters, defaults text to '' and tags to [], and classifies.
+    No filtering and no deduplication: one output row per input row.  Values
+    used twice (trimmed title, seconds, parsed instant) are materialized in an
+    earlier projection so that each is computed once per row.
     """
     def txt(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(""))
 
-    seconds = duration_seconds(F.col("duration"))
-    title = strip_unicode(txt("title"))
-    return {
-        "video_id": F.col("video_id"),
-        "title": title,
-        "description": txt("description"),
-        "published_at": normalize_published_at(txt("published_at")),
-        "duration_seconds": seconds,
-        "view_count": counter_or_default(F.col("view_count")),
-        "like_count": counter_or_default(F.col("like_count")),
-        "comment_count": counter_or_default(F.col("comment_count")),
-        "thumbnail_url": txt("thumbnail_url"),
-        "channel_id": txt("channel_id"),
-        "channel_title": txt("channel_title"),
-        "tags": F.coalesce(F.col("tags"), _empty_tags()),
-        "category_id": txt("category_id"),
-        "default_language": txt("default_language"),
-        "default_audio_language": txt("default_audio_language"),
-        "content_type": content_type(title, seconds),
-    }
-
-
-def standardize(raw: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
-    """Raw records (text fields, tags array) to the 16 core columns, keeping `keep` in front.
-
-    No filtering and no deduplication: one output row per input row.
-    """
-    exprs = standard_columns()
-    return raw.select(*[F.col(k) for k in keep], *[exprs[c].alias(c) for c in STANDARD_COLUMNS])
+    staged = raw.select(
+        *[F.col(k) for k in keep], "video_id", strip_unicode(txt("title")).alias("title"),
+        txt("description").alias("description"), txt("published_at").alias("_published_raw"),
+        F.col("duration"),
+        *[counter_or_default(F.col(c)).alias(c) for c in ("view_count", "like_count", "comment_count")],
+        *[txt(c).alias(c) for c in ("thumbnail_url", "channel_id", "channel_title")],
+        F.coalesce(F.col("tags"), _empty_tags()).alias("tags"),
+        *[txt(c).alias(c) for c in ("category_id", "default_language", "default_audio_language")],
+    )
+    staged = with_duration_seconds(staged, "duration", "duration_seconds")
+    staged = with_normalized_published_at(staged, "_published_raw", "published_at")
+    staged = staged.withColumn("content_type", content_type(F.col("title"), F.col("duration_seconds"), trimmed=True))
+    return staged.select(*[F.col(k) for k in keep], *STANDARD_COLUMNS)
 
 
 def standardize_videos(records: DataFrame) -> DataFrame:

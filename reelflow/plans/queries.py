@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.operators import analytics, archive, fetch, history, merges, quality, usage
 from reelflow.operators import standardize as std_ops
+from reelflow.operators.sequence import draw_sample
 from reelflow.plans import audit, layers, snapshots as snapjobs
 from reelflow.session import run_dir, use_utc
 from reelflow.sources.feed import feed_records, parse_feed
@@ -141,12 +142,16 @@ def replace_core(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scd2_history_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = std_ops.project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")), keep_saved_at=True)
-    return history.scd2_history_metrics(rows).drop("opened_by")
+    snapshots = _t(spark, base_dir, "snapshots")
+    rows = std_ops.project_service_rows(_read_snapshots(snapshots), keep_saved_at=True)
+    key_sample = draw_sample(snapshots).select(F.explode("videos.video_id").alias("video_id"))
+    return history.scd2_history_metrics(rows, key_sample=key_sample).drop("opened_by")
 
 
 def scd2_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.scd2_backfill(_standardized_feed(spark, base_dir, distinct=False))
+    # hot keys are sought in a sample of the landed rows, parsed alone
+    key_sample = parse_feed(draw_sample(_t(spark, base_dir, "staging_feed"))).select("video_id")
+    return history.scd2_backfill(_standardized_feed(spark, base_dir, distinct=False), key_sample=key_sample)
 
 
 def scd2_replay(spark: SparkSession, base_dir: str) -> DataFrame:

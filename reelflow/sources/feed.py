@@ -15,13 +15,15 @@ def parse_feed(feed: DataFrame, with_presence: bool = False) -> DataFrame:
     With `with_presence`, a column `_keys` lists the keys the object holds, so
     that an absent field can be told from an explicit null.
     """
-    parsed = F.from_json("doc", RAW_DOC_SCHEMA)
-    cols = [F.col(c) for c in feed.columns if c != "doc"]
-    fields = [parsed[f].alias(f) for f in RAW_TEXT_FIELDS]
-    tags = F.from_json(parsed["tags"], "ARRAY<STRING>").alias("tags")
+    cols = [c for c in feed.columns if c != "doc"]
     extra = [F.expr("json_object_keys(doc)").alias("_keys")] if with_presence else []
-    out = feed.select(*cols, *fields, tags, *extra)
-    return out.select(*[c for c in feed.columns if c != "doc"], *RAW_VIDEO_FIELDS, *(["_keys"] if with_presence else []))
+    # parse once into a struct, then expand it: reading fields straight off from_json would
+    # let the optimizer split it into one parse per field
+    parsed = feed.select(*cols, F.from_json("doc", RAW_DOC_SCHEMA).alias("_doc"), *extra)
+    fields = [F.col(f"_doc.{f}").alias(f) for f in RAW_TEXT_FIELDS]
+    tags = F.from_json(F.col("_doc.tags"), "ARRAY<STRING>").alias("tags")
+    out = parsed.select(*cols, *fields, tags, *(["_keys"] if with_presence else []))
+    return out.select(*cols, *RAW_VIDEO_FIELDS, *(["_keys"] if with_presence else []))
 
 
 def feed_records(feed: DataFrame) -> DataFrame:

@@ -7,9 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow.schemas import COPY_KEYS, TABLE_SCHEMAS
 
 
+# Tables whose rows carry heavy per-row work (JSON documents, nested lists).
+HEAVY_TABLES = {"staging_feed", "snapshots", "video_pages"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table `name` below `base_dir` as Parquet with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read table `name` below `base_dir` as Parquet with its declared schema.
+
+    Heavy tables stored in fewer splits than the cluster has cores are spread
+    first, so that parsing runs on every core.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in HEAVY_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the default parallelism when its scan has fewer splits.
+
+    A table of many files already scans in parallel and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
