@@ -87,6 +87,7 @@ def test_archive_key(spark):
 
 
 def _feed(spark, docs):
+    """Landed rows around the given documents (one made-up file)."""
     rows = [(1, i, "chan", "2025-09-01 00:00:00", "2025-09-01 01:00:00", d if isinstance(d, str) else json.dumps(d))
             for i, d in enumerate(docs)]
     return spark.createDataFrame(rows, "load_id BIGINT, pos INT, channel_handle STRING, extracted_at STRING, "
@@ -96,6 +97,7 @@ def _feed(spark, docs):
 
 
 def test_standardize_defaults(spark):
+    # made-up landed records, some with missing, null, padded or non-numeric fields
     docs = [
         {"video_id": "a", "title": "  Padded \t", "view_count": "12", "like_count": 5, "duration": "PT20M"},
         {"video_id": "b"},

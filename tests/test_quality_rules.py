@@ -18,6 +18,7 @@ T0 = dt.datetime(2025, 9, 1)
 
 
 def core_rows(spark, rows):
+    """Core rows made up for the test: valid defaults overridden by `rows`."""
     base = {"channel_handle": "c", "title": "t", "description": "", "published_at": "2025-09-01T00:00:00Z",
             "duration_seconds": 10, "view_count": 1, "like_count": 1, "comment_count": 1, "thumbnail_url": "",
             "channel_id": "ch", "channel_title": "", "tags": [], "category_id": "", "default_language": "",
