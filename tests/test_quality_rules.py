@@ -159,3 +159,51 @@ def test_duration_matches_python(spark, parts):
     df = spark.createDataFrame([(t,) for t in texts], "d STRING")
     got = [r["s"] for r in df.select(duration_seconds(F.col("d")).alias("s")).collect()]
     assert got == [python_duration(t) for t in texts]
+
+
+def python_normalized(text):
+    """Plain-Python normalization through datetime, for comparison."""
+    import re
+    m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?"
+                     r"(Z|[+-][0-9]{2}:[0-9]{2})?)?", text)
+    if not m:
+        return text
+    d, hm, s, f, z = m.groups()
+    try:
+        year, month, day = map(int, d.split("-"))
+        hour, minute = map(int, (hm or "00:00").split(":"))
+        zone = dt.timezone.utc
+        if z and z != "Z":
+            sign = -1 if z[0] == "-" else 1
+            zone = dt.timezone(sign * dt.timedelta(hours=int(z[1:3]), minutes=int(z[4:6])))
+        value = dt.datetime(year, month, day, hour, minute, int(s or 0), int((f or "0").ljust(6, "0")), zone)
+    except ValueError:
+        return text
+    utc = value.astimezone(dt.timezone.utc)
+    frac = f".{utc.microsecond:06d}" if utc.microsecond else ""
+    return utc.strftime("%Y-%m-%dT%H:%M:%S") + frac + "Z"
+
+
+STAMP = st.tuples(
+    st.integers(1990, 2030), st.integers(1, 12), st.integers(1, 31), st.sampled_from(["T", " ", None]),
+    st.integers(0, 23), st.integers(0, 59), st.one_of(st.none(), st.integers(0, 59)),
+    st.one_of(st.none(), st.integers(0, 999999).map(lambda n: str(n).rjust(6, "0")[: 1 + n % 6])),
+    st.sampled_from([None, "Z", "+00:00", "+05:30", "-05:00", "+09:00", "-11:45"]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(STAMP, min_size=1, max_size=30))
+def test_normalized_matches_python(spark, stamps):
+    from reelflow.functions import normalize_published_at
+    texts = []
+    for y, mo, d, sep, h, mi, s, f, z in stamps:
+        t = f"{y:04d}-{mo:02d}-{d:02d}"
+        if sep:
+            t += f"{sep}{h:02d}:{mi:02d}"
+            if s is not None:
+                t += f":{s:02d}" + (f".{f}" if f else "")
+            t += z or ""
+        texts.append(t)
+    df = spark.createDataFrame([(t,) for t in texts], "p STRING")
+    got = [r["n"] for r in df.select(normalize_published_at(F.col("p")).alias("n")).collect()]
+    assert got == [python_normalized(t) for t in texts]
