@@ -135,3 +135,17 @@ COPY_KEYS = {
     "snapshots": ["snapshot_id"],
     "request_log": ["call_id"],
 }
+
+# A landed snapshot file: one JSON object, as the extraction saves it.  Counters may be JSON
+# numbers or text; both read as text.  `_metadata` is the file's own save block.
+SNAPSHOT_METADATA_STRUCT = ("STRUCT<saved_at: STRING, saved_by: STRING, version: STRING, data_type: STRING, "
+                            "file_format: STRING, encoding: STRING>")
+SNAPSHOT_STATISTICS_STRUCT = ("STRUCT<total_videos: BIGINT, total_views: BIGINT, total_likes: BIGINT, "
+                              "total_comments: BIGINT, average_views: BIGINT, most_viewed_video: STRING, "
+                              "date_range: STRUCT<oldest: STRING, newest: STRING>>")
+SNAPSHOT_FILE = (
+    "snapshot_id BIGINT, channel_handle STRING, extraction_date STRING, saved_at STRING, data_source STRING, "
+    "total_videos BIGINT, quota_used BIGINT, total_videos_requested BIGINT, total_videos_retrieved BIGINT, "
+    f"videos ARRAY<{RAW_VIDEO_STRUCT}>, quota_status {QUOTA_STATUS_STRUCT}, "
+    f"_metadata {SNAPSHOT_METADATA_STRUCT}, _statistics {SNAPSHOT_STATISTICS_STRUCT}"
+)

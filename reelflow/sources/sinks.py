@@ -18,6 +18,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return written.parquet(path).select(*df.columns)
 
 
+def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write `df` as JSON lines (one object per row), splittable for later reads."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.json(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of `path` that `df` holds rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -61,4 +69,5 @@ def remove_own_partitions(spark: SparkSession, table_path: str, column: str, val
             fs.delete(p, True)
 
 
-__all__ = ["write_table", "overwrite_partitions", "table_exists", "append_new", "remove_own_partitions"]
+__all__ = ["write_table", "write_json_lines", "overwrite_partitions", "table_exists", "append_new",
+           "remove_own_partitions"]

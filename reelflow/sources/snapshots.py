@@ -8,6 +8,10 @@ from reelflow.schemas import RAW_VIDEO_FIELDS
 from reelflow.sources.tables import distinct_rows
 
 
+SNAPSHOT_COLUMNS = ["snapshot_id", "channel_handle", "extraction_date", "saved_at", "data_source",
+                    "total_videos_requested", "total_videos", "total_videos_retrieved", "quota_status", "videos"]
+
+
 def read_snapshots(snapshots: DataFrame) -> DataFrame:
     """One raw row per element of `videos` of each distinct snapshot.
 
@@ -59,3 +63,32 @@ def archived_snapshots(snapshots: DataFrame, derived: dict | None = None,
     if keep_videos:
         cols.append(F.col("videos"))
     return distinct_rows(base.select(*cols), "snapshots")
+
+
+def read_snapshot_files(spark, path: str, multiline: bool = True, mode: str = "FAILFAST") -> DataFrame:
+    """Landed snapshot files in the shape of the snapshots table, with the declared file schema.
+
+    Each file holds one pretty-printed object (`multiline`), or JSON lines.
+    A missing path or, with FAILFAST, a malformed file is an error.  Files
+    without an id take a hash of their path; the save time falls back to the
+    file's own save block, then to its modification time.  The shape names
+    the source when the file does not: no requested count means the batch
+    path, no retrieved count the legacy path.  Multi-line files are not
+    splittable, so land them once and keep the result as Parquet.
+    """
+    from reelflow.schemas import SNAPSHOT_FILE
+
+    raw = (spark.read.schema(SNAPSHOT_FILE).option("multiLine", multiline).option("mode", mode)
+           .json(path))
+    meta = raw.metadataColumn("_metadata")
+    saved = F.coalesce(F.try_to_timestamp(F.col("saved_at")), F.try_to_timestamp(F.col("_metadata.saved_at")),
+                       meta["file_modification_time"])
+    source = F.coalesce(F.col("data_source"),
+                        F.when(F.col("total_videos_requested").isNull(), "batch")
+                        .when(F.col("total_videos_retrieved").isNull(), "legacy").otherwise("paged"))
+    out = raw.select(
+        F.coalesce(F.col("snapshot_id"), F.xxhash64(meta["file_path"])).alias("snapshot_id"),
+        "channel_handle", "extraction_date", saved.alias("saved_at"), source.alias("data_source"),
+        "total_videos_requested", F.coalesce(F.col("total_videos"), F.size("videos").cast("bigint")).alias("total_videos"),
+        "total_videos_retrieved", "quota_status", "videos", meta["file_path"].alias("source_file"))
+    return out.select(*SNAPSHOT_COLUMNS, "source_file")
