@@ -78,11 +78,6 @@ def total_views_of(videos: Column) -> Column:
     return F.when(F.size(videos) > 0, views)
 
 
-def _last_by(order: Column, **cols: Column) -> list:
-    s = F.max_by(F.struct(*[c.alias(k) for k, c in cols.items()]), order)
-    return [s[k].alias(k) for k in cols]
-
-
 def channel_summary(archived: DataFrame) -> DataFrame:
     """Per channel: extractions and the last saved extraction's id, date, size, views, quota state.
 

@@ -101,13 +101,6 @@ def upsert_core(core: DataFrame, batch: DataFrame, now) -> DataFrame:
     return upsert_core_labeled(core, batch, now).drop("_action")
 
 
-def current_version_window() -> Window:
-    """Order of a key's open versions: greatest valid_from first, null lowest."""
-    return Window.partitionBy("video_id").orderBy(
-        F.col("valid_from").desc_nulls_last(), F.col("updated_at").desc_nulls_last(),
-        F.col("created_at").desc_nulls_last())
-
-
 def scd2_merge_labeled(history: DataFrame, batch: DataFrame, now,
                        tracked: list[str] | None = None) -> DataFrame:
     """Type-2 merge of a keyed batch into history, rows labeled by `_action`.
