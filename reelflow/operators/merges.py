@@ -69,31 +69,46 @@ def _ts(now) -> Column:
     return now if isinstance(now, Column) else F.lit(now).cast("timestamp")
 
 
-def upsert_core_labeled(core: DataFrame, batch: DataFrame, now) -> DataFrame:
+# Batch key sets up to this many rows may be broadcast to flag a large table (~50 bytes a key).
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def _flag_batch_keys(table: DataFrame, batch: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+    """`table` with `_hit` true on rows whose video_id (null-safe) is a batch key.
+
+    The batch's key set is the small side of a left join.  With
+    `broadcast_keys` (for callers that counted the batch against
+    MAX_BROADCAST_KEYS) it is broadcast and the large table is not shuffled;
+    otherwise AQE decides at runtime between broadcast and sort-merge join.
+    """
+    keys = batch.select(F.col("video_id").alias("_key"), F.lit(True).alias("_hit"))
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    return table.join(keys, table["video_id"].eqNullSafe(keys["_key"]), "left").drop("_key")
+
+
+def upsert_core_labeled(core: DataFrame, batch: DataFrame, now, broadcast_keys: bool = False) -> DataFrame:
     """Type-1 merge of a keyed standardized batch into core, rows labeled by `_action`.
 
     Batch keys overwrite the 16 standardized columns and the handle; created_at
     is kept for a matched key and is `now` for a new one; updated_at is `now`.
     Other core rows stay as they are.  A null video_id is a key like any other.
+    Only batch-sized data is joined: core rows are flagged against the batch
+    keys, and the matched rows' created_at is looked up for the batch.
     """
     now = _ts(now)
-    c = core.select(*[F.col(x).alias(f"c_{x}") for x in CORE_COLUMNS], F.lit(True).alias("_in_core"))
-    b = batch.select(*[F.col(x).alias(f"b_{x}") for x in ["channel_handle"] + STANDARD_COLUMNS],
-                     F.lit(True).alias("_in_batch"))
-    j = c.join(b, F.col("c_video_id").eqNullSafe(F.col("b_video_id")), "full_outer")
-    in_batch = F.col("_in_batch").isNotNull()
-    in_core = F.col("_in_core").isNotNull()
-    out = []
-    for x in CORE_COLUMNS:
-        if x == "created_at":
-            out.append(F.when(in_batch, F.when(in_core, F.col("c_created_at")).otherwise(now))
-                       .otherwise(F.col("c_created_at")).alias(x))
-        elif x == "updated_at":
-            out.append(F.when(in_batch, now).otherwise(F.col("c_updated_at")).alias(x))
-        else:
-            out.append(F.when(in_batch, F.col(f"b_{x}")).otherwise(F.col(f"c_{x}")).alias(x))
-    action = F.when(in_batch & in_core, "update").when(in_batch, "insert").otherwise("keep")
-    return j.select(*out, action.alias("_action"))
+    flagged = _flag_batch_keys(core, batch, broadcast_keys)
+    kept = flagged.where(F.col("_hit").isNull()).select(*CORE_COLUMNS, F.lit("keep").alias("_action"))
+    prior = flagged.where(F.col("_hit")).select(F.col("video_id").alias("_prior_id"),
+                                               F.col("created_at").alias("_prior_created"),
+                                               F.lit(True).alias("_matched"))
+    b = batch.join(prior, batch["video_id"].eqNullSafe(prior["_prior_id"]), "left")
+    matched = F.col("_matched").isNotNull()
+    merged = b.select(
+        *[F.col(x) for x in CORE_COLUMNS if x not in ("created_at", "updated_at")],
+        F.when(matched, F.col("_prior_created")).otherwise(now).alias("created_at"), now.alias("updated_at"),
+        F.when(matched, "update").otherwise("insert").alias("_action"))
+    return kept.unionByName(merged)
 
 
 def upsert_core(core: DataFrame, batch: DataFrame, now) -> DataFrame:
@@ -102,19 +117,22 @@ def upsert_core(core: DataFrame, batch: DataFrame, now) -> DataFrame:
 
 
 def scd2_merge_labeled(history: DataFrame, batch: DataFrame, now,
-                       tracked: list[str] | None = None) -> DataFrame:
+                       tracked: list[str] | None = None, broadcast_keys: bool = False) -> DataFrame:
     """Type-2 merge of a keyed batch into history, rows labeled by `_action`.
 
     A key's current version is its open row (null valid_to) with the greatest
     valid_from.  A batch key without one opens a version ('insert'); one whose
     tracked fields differ, null-safe, closes the current version at `now`
     ('close') and opens a new one ('update'); otherwise nothing changes.
-    Closed rows never move: only open rows and the batch are shuffled by key.
+    Closed rows and the open rows of untouched keys never move: only the
+    batch and its keys' open rows are shuffled by key.
     """
     now = _ts(now)
     tracked = tracked or TRACKED_FIELDS
     closed = history.where(F.col("valid_to").isNotNull()).withColumn("_action", F.lit("keep"))
-    open_rows = history.where(F.col("valid_to").isNull()).withColumn("_kind", F.lit(0))
+    flagged = _flag_batch_keys(history.where(F.col("valid_to").isNull()), batch, broadcast_keys)
+    untouched = flagged.where(F.col("_hit").isNull()).select(*HISTORY_COLUMNS, F.lit("keep").alias("_action"))
+    open_rows = flagged.where(F.col("_hit")).select(*HISTORY_COLUMNS).withColumn("_kind", F.lit(0))
     new_rows = batch.select(
         *[F.col(x) if x in batch.columns else F.lit(None).cast(history.schema[x].dataType).alias(x)
           for x in HISTORY_COLUMNS if x not in ("valid_from", "valid_to", "created_at", "updated_at")],
@@ -149,7 +167,7 @@ def scd2_merge_labeled(history: DataFrame, batch: DataFrame, now,
         F.when(is_batch & F.col("_has_cur"), "update").when(is_batch, "insert")
          .when(close, "close").otherwise("keep").alias("_action"),
     )
-    return closed.select(*HISTORY_COLUMNS, "_action").unionByName(out)
+    return closed.select(*HISTORY_COLUMNS, "_action").unionByName(untouched).unionByName(out)
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, now, tracked: list[str] | None = None) -> DataFrame:

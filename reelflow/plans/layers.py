@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from reelflow.operators.merges import (
-    scd2_merge_labeled, staging_batch, upsert_core_labeled, upsert_staging,
+    MAX_BROADCAST_KEYS, scd2_merge_labeled, staging_batch, upsert_core_labeled, upsert_staging,
 )
 from reelflow.operators.quality import validate_staging
 from reelflow.sources.sinks import write_table
@@ -66,13 +66,18 @@ def refresh_layers(spark: SparkSession, staging: DataFrame, core: DataFrame, his
     """Daily refresh: one standardized batch merged into core (type 1) and history (type 2).
 
     Writes `out_dir/core` and `out_dir/history` and returns the merge counts.
-    An empty staging table writes nothing and returns zeros.
+    An empty staging table writes nothing and returns zeros.  The batch is
+    counted from its written table; a batch within MAX_BROADCAST_KEYS has its
+    keys broadcast, so neither core nor history is shuffled.
     """
     batch = persist_batch(staging, f"{out_dir}/batch")
-    if batch.isEmpty():
+    rows = batch.count()
+    if rows == 0:
         return counts_frame(spark, [MergeCounts("upsert_core", 0, 0), MergeCounts("scd2_history", 0, 0)])
-    core_counts = write_merged(upsert_core_labeled(core, batch, now), f"{out_dir}/core", "upsert_core")
-    hist_counts = write_merged(scd2_merge_labeled(history, batch, now), f"{out_dir}/history", "scd2_history")
+    small = rows <= MAX_BROADCAST_KEYS
+    core_counts = write_merged(upsert_core_labeled(core, batch, now, small), f"{out_dir}/core", "upsert_core")
+    hist_counts = write_merged(scd2_merge_labeled(history, batch, now, broadcast_keys=small),
+                               f"{out_dir}/history", "scd2_history")
     return counts_frame(spark, [core_counts, hist_counts])
 
 
@@ -92,7 +97,8 @@ def gated_promotion(spark: SparkSession, staging: DataFrame, core: DataFrame, no
     failed_rules = list(verdict["failed_rules"])
     if verdict["status"] == "PASSED":
         batch = persist_batch(staging, f"{out_dir}/batch")
-        counts = write_merged(upsert_core_labeled(core, batch, now), f"{out_dir}/core", "upsert_core")
+        small = batch.count() <= MAX_BROADCAST_KEYS
+        counts = write_merged(upsert_core_labeled(core, batch, now, small), f"{out_dir}/core", "upsert_core")
         core_rows = spark.read.parquet(f"{out_dir}/core").count()
         report = ("SUCCESS", None, rows, rows, counts.total, core_rows, failed_rules)
     else:

@@ -14,6 +14,7 @@ stopped job resumes where it left off, and each landed row is merged once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reelflow.operators.history import apply_merge_sequence
@@ -138,7 +139,8 @@ def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history
     now = the file's landed_at.  Computed in one pass: a running patch fold per
     key gives the staging row after each file, and the merge-sequence
     operator applies all of a key's merges at once.  Returns the next
-    (staging state, core, history).
+    (staging state, core, history) and the persisted fold they share, to be
+    released once they are written.
     """
     # one patch per key and file, folded map-side: the window below holds one row per file
     patches = patch_rows(records).groupBy("video_id", F.col("_order.landed_at").alias("_f_at"),
@@ -152,7 +154,8 @@ def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history
         *[agg.over(running).alias(name) for name, agg in patch_fold()])
     # each file's row carries the staging row after that file; prior rows count only when untouched
     untouched = (F.col("_kind") == 0) & F.col("_next").isNull()
-    per_file = folded.where((F.col("_kind") == 1) | untouched)
+    # staging, core and history all derive from this fold: compute it once per batch
+    per_file = folded.where((F.col("_kind") == 1) | untouched).persist(StorageLevel.MEMORY_AND_DISK)
     last_w = Window.partitionBy("video_id").orderBy(F.col("_kind").desc(), F.col("_row_order").desc())
     next_staging = (per_file.withColumn("_rn", F.row_number().over(last_w)).where("_rn = 1")
                     .select(*STAGING_STATE_COLUMNS))
@@ -176,7 +179,7 @@ def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history
             out.append(F.when(hit, F.col("_last")).otherwise(F.col(x)).alias(x))
         else:
             out.append(F.when(hit, F.col(f"u_{x}")).otherwise(F.col(x)).alias(x))
-    return next_staging, j.select(*out), next_history
+    return next_staging, j.select(*out), next_history, per_file
 
 
 def refresh_stream(feed_stream: DataFrame, core0: DataFrame, history0: DataFrame, out_dir: str, checkpoint: str):
@@ -195,11 +198,12 @@ def refresh_stream(feed_stream: DataFrame, core0: DataFrame, history0: DataFrame
         core = _latest_or(spark, f"{out_dir}/core", core0, CORE_VIDEOS, batch_id)
         history = _latest_or(spark, f"{out_dir}/history", history0, VIDEO_HISTORY, batch_id)
         fresh = batch.join(applied, "load_id", "left_anti").dropDuplicates(["load_id", "pos"])
-        nxt_staging, nxt_core, nxt_history = apply_files(fresh, staging, core, history)
+        nxt_staging, nxt_core, nxt_history, shared = apply_files(fresh, staging, core, history)
         write_version(nxt_staging, f"{out_dir}/staging", batch_id)
         write_version(nxt_core, f"{out_dir}/core", batch_id)
         write_version(nxt_history, f"{out_dir}/history", batch_id)
         write_version(applied.unionByName(fresh.select("load_id").distinct()), f"{out_dir}/applied", batch_id)
+        shared.unpersist()
 
     return (feed_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
