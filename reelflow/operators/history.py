@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from reelflow.operators.merges import flag_batch_keys
 from reelflow.operators.sequence import (
     HOT_KEY_ROWS, global_index, neighbour, split_hot_keys, tracked_changed, with_neighbours,
 )
@@ -102,7 +103,8 @@ def scd2_history_metrics(service_rows: DataFrame, hot_key_rows: int | None = Non
                                  hot_key_rows=hot_key_rows, key_sample=key_sample)
 
 
-def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str] | None = None) -> DataFrame:
+def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str] | None = None,
+                         only_touched: bool = False) -> DataFrame:
     """History after a sequence of type-2 merges, computed in one pass.
 
     `seq` holds one row per key and merge: the standardized batch row with
@@ -110,12 +112,18 @@ def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str]
     key's current version (open, greatest valid_from) heads its sequence; a
     merge row opens a version when it differs from the previous element, and
     the current version is closed by the first one that does.  Other rows of
-    the prior history are untouched, so closed rows are never shuffled.
+    the prior history are untouched, so closed rows are never shuffled.  With
+    `only_touched` (for sequences covering few keys), open rows of keys outside
+    `seq` are flagged off against its key set and pass through unshuffled.
     """
     tracked = tracked or TRACKED_FIELDS
     data_cols = [c for c in HISTORY_COLUMNS if c not in ("valid_from", "valid_to", "created_at", "updated_at")]
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull())
+    if only_touched:
+        flagged = flag_batch_keys(open_rows, seq.select("video_id").distinct())
+        closed = closed.unionByName(flagged.where(F.col("_hit").isNull()).select(*HISTORY_COLUMNS))
+        open_rows = flagged.where(F.col("_hit")).select(*HISTORY_COLUMNS)
     rank_w = Window.partitionBy("video_id").orderBy(
         F.col("valid_from").desc_nulls_last(), F.col("updated_at").desc_nulls_last(),
         F.col("created_at").desc_nulls_last())

@@ -73,7 +73,7 @@ def _ts(now) -> Column:
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def _flag_batch_keys(table: DataFrame, batch: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+def flag_batch_keys(table: DataFrame, batch: DataFrame, broadcast_keys: bool = False) -> DataFrame:
     """`table` with `_hit` true on rows whose video_id (null-safe) is a batch key.
 
     The batch's key set is the small side of a left join.  With
@@ -97,7 +97,7 @@ def upsert_core_labeled(core: DataFrame, batch: DataFrame, now, broadcast_keys:
     keys, and the matched rows' created_at is looked up for the batch.
     """
     now = _ts(now)
-    flagged = _flag_batch_keys(core, batch, broadcast_keys)
+    flagged = flag_batch_keys(core, batch, broadcast_keys)
     kept = flagged.where(F.col("_hit").isNull()).select(*CORE_COLUMNS, F.lit("keep").alias("_action"))
     prior = flagged.where(F.col("_hit")).select(F.col("video_id").alias("_prior_id"),
                                                F.col("created_at").alias("_prior_created"),
@@ -130,7 +130,7 @@ def scd2_merge_labeled(history: DataFrame, batch: DataFrame, now,
     now = _ts(now)
     tracked = tracked or TRACKED_FIELDS
     closed = history.where(F.col("valid_to").isNotNull()).withColumn("_action", F.lit("keep"))
-    flagged = _flag_batch_keys(history.where(F.col("valid_to").isNull()), batch, broadcast_keys)
+    flagged = flag_batch_keys(history.where(F.col("valid_to").isNull()), batch, broadcast_keys)
     untouched = flagged.where(F.col("_hit").isNull()).select(*HISTORY_COLUMNS, F.lit("keep").alias("_action"))
     open_rows = flagged.where(F.col("_hit")).select(*HISTORY_COLUMNS).withColumn("_kind", F.lit(0))
     new_rows = batch.select(

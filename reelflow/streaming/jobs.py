@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reelflow.operators.history import apply_merge_sequence
-from reelflow.operators.merges import PATCHED_FIELDS
+from reelflow.operators.merges import PATCHED_FIELDS, flag_batch_keys
 from reelflow.operators.standardize import standardize
 from reelflow.operators.usage import quota_status, request_units
 from reelflow.schemas import (
@@ -162,24 +162,23 @@ def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history
     touched = per_file.where(F.col("_kind") == 1)
     seq = standardize(touched, keep=["channel_handle", "_row_order"]).withColumns(
         {"_seq": F.col("_row_order"), "_now": F.col("_row_order.landed_at")}).drop("_row_order")
-    next_history = apply_merge_sequence(history, seq)
+    next_history = apply_merge_sequence(history, seq, only_touched=True)
     data = [c for c in CORE_COLUMNS if c not in ("video_id", "created_at", "updated_at")]
     last = seq.groupBy("video_id").agg(
         F.max_by(F.struct(*data), "_seq").alias("l"), F.min("_now").alias("_first"), F.max("_now").alias("_last"))
-    upd = last.select(F.col("video_id").alias("u_video_id"), *[F.col(f"l.{c}").alias(f"u_{c}") for c in data],
-                      "_first", "_last")
-    c = core.select(*CORE_COLUMNS, F.lit(True).alias("_in_core"))
-    j = c.join(upd, c["video_id"].eqNullSafe(upd["u_video_id"]), "full_outer")
-    hit = F.col("_last").isNotNull()
-    out = []
-    for x in CORE_COLUMNS:
-        if x == "created_at":
-            out.append(F.when(F.col("_in_core").isNotNull(), F.col(x)).otherwise(F.col("_first")).alias(x))
-        elif x == "updated_at":
-            out.append(F.when(hit, F.col("_last")).otherwise(F.col(x)).alias(x))
-        else:
-            out.append(F.when(hit, F.col(f"u_{x}")).otherwise(F.col(x)).alias(x))
-    return next_staging, j.select(*out), next_history, per_file
+    # core rows of untouched keys pass through; only the touched keys' rows are joined
+    flagged = flag_batch_keys(core, last)
+    kept = flagged.where(F.col("_hit").isNull()).select(*CORE_COLUMNS)
+    prior = flagged.where(F.col("_hit")).select(F.col("video_id").alias("_prior_id"),
+                                               F.col("created_at").alias("_prior_created"),
+                                               F.lit(True).alias("_matched"))
+    j = last.join(prior, last["video_id"].eqNullSafe(prior["_prior_id"]), "left")
+    touched_core = j.select(
+        "video_id", *[F.col(f"l.{c}").alias(c) for c in data],
+        F.when(F.col("_matched").isNotNull(), F.col("_prior_created")).otherwise(F.col("_first")).alias("created_at"),
+        F.col("_last").alias("updated_at"))
+    next_core = kept.unionByName(touched_core.select(*CORE_COLUMNS))
+    return next_staging, next_core, next_history, per_file
 
 
 def refresh_stream(feed_stream: DataFrame, core0: DataFrame, history0: DataFrame, out_dir: str, checkpoint: str):
