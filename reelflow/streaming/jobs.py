@@ -83,8 +83,9 @@ def patch_aggregates() -> list:
 STAGING_STATE_COLUMNS = STAGING_COLUMNS + ["_order"] + [f"_o_{f}" for f in PATCHED_FIELDS]
 
 
-def _upsert_by_key(prior: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    kept = prior.join(updates.select(key), prior[key].eqNullSafe(updates[key]), "left_anti")
+def _upsert_by_key(prior: DataFrame, updates: DataFrame) -> DataFrame:
+    """Replace the rows of the updated video ids; other rows pass through unshuffled."""
+    kept = flag_batch_keys(prior, updates).where(F.col("_hit").isNull()).select(*prior.columns)
     return kept.unionByName(updates.select(*prior.columns))
 
 
@@ -101,7 +102,7 @@ def staging_stream(feed_stream: DataFrame, staging_path: str, checkpoint: str):
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         prior = read_latest(spark, staging_path, state_schema, before=batch_id)
-        write_version(_upsert_by_key(prior, updates.select(*STAGING_STATE_COLUMNS), "video_id"),
+        write_version(_upsert_by_key(prior, updates.select(*STAGING_STATE_COLUMNS)),
                       staging_path, batch_id)
 
     return (agg.writeStream.outputMode("update").foreachBatch(merge)
