@@ -202,6 +202,5 @@ def replace_core(core: DataFrame, service_rows: DataFrame) -> DataFrame:
     replaced = replaced.select(
         *[F.col(x) if x in replaced.columns else F.lit(None).cast(core.schema[x].dataType).alias(x)
           for x in CORE_COLUMNS], F.col("duration"))
-    untouched = core.join(winners.select("video_id"), core["video_id"].eqNullSafe(winners["video_id"]),
-                          "left_anti")
+    untouched = flag_batch_keys(core, winners).where(F.col("_hit").isNull()).select(*CORE_COLUMNS)
     return untouched.select(*CORE_COLUMNS, F.lit(None).cast("string").alias("duration")).unionByName(replaced)
