@@ -169,3 +169,13 @@ def test_plans_stay_in_the_jvm(spark, sf001, name):
     df = getattr(queries, name)(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(op in plan for op in PYTHON_EVAL), plan
+
+
+def test_small_batch_merges_do_not_shuffle_the_tables(spark, sf01, tmp_path):
+    batch = layers.persist_batch(layers.build_staging(clean_feed(spark), str(tmp_path / "s")), str(tmp_path / "b"))
+    for df in (merges.upsert_core_labeled(read_table(spark, sf01, "core_videos"), batch, NOW, True),
+               merges.scd2_merge_labeled(read_table(spark, sf01, "video_history"), batch, NOW, broadcast_keys=True)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        flag = [line for line in plan.splitlines() if "LeftOuter" in line and "Join" in line]
+        assert flag and all("BroadcastHashJoin" in line for line in flag), plan
