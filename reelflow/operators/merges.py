@@ -111,9 +111,9 @@ def upsert_core_labeled(core: DataFrame, batch: DataFrame, now, broadcast_keys:
     return kept.unionByName(merged)
 
 
-def upsert_core(core: DataFrame, batch: DataFrame, now) -> DataFrame:
+def upsert_core(core: DataFrame, batch: DataFrame, now, broadcast_keys: bool = False) -> DataFrame:
     """The next core table after a type-1 merge of `batch`."""
-    return upsert_core_labeled(core, batch, now).drop("_action")
+    return upsert_core_labeled(core, batch, now, broadcast_keys).drop("_action")
 
 
 def scd2_merge_labeled(history: DataFrame, batch: DataFrame, now,
@@ -170,9 +170,10 @@ def scd2_merge_labeled(history: DataFrame, batch: DataFrame, now,
     return closed.select(*HISTORY_COLUMNS, "_action").unionByName(untouched).unionByName(out)
 
 
-def scd2_merge(history: DataFrame, batch: DataFrame, now, tracked: list[str] | None = None) -> DataFrame:
+def scd2_merge(history: DataFrame, batch: DataFrame, now, tracked: list[str] | None = None,
+               broadcast_keys: bool = False) -> DataFrame:
     """The next history table after a type-2 merge of `batch`."""
-    return scd2_merge_labeled(history, batch, now, tracked).drop("_action")
+    return scd2_merge_labeled(history, batch, now, tracked, broadcast_keys).drop("_action")
 
 
 def count_actions(labeled: DataFrame) -> DataFrame:

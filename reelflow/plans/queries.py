@@ -116,16 +116,24 @@ def upsert_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.build_staging(_t(spark, base_dir, "staging_feed"), f"{run_dir(spark, 'upsert_staging')}/staging")
 
 
+def _persisted_batch(spark: SparkSession, base_dir: str, out: str) -> tuple[DataFrame, bool]:
+    """The standardized staging batch written once, and whether its keys are few enough to broadcast."""
+    batch = layers.persist_batch(_staging(spark, base_dir), f"{out}/batch")
+    return batch, batch.count() <= merges.MAX_BROADCAST_KEYS
+
+
 def upsert_core(spark: SparkSession, base_dir: str) -> DataFrame:
-    batch = merges.staging_batch(_staging(spark, base_dir))
-    nxt = merges.upsert_core(_t(spark, base_dir, "core_videos"), batch, MERGE_NOW)
-    return write_table(nxt, f"{run_dir(spark, 'upsert_core')}/core")
+    out = run_dir(spark, "upsert_core")
+    batch, small = _persisted_batch(spark, base_dir, out)
+    nxt = merges.upsert_core(_t(spark, base_dir, "core_videos"), batch, MERGE_NOW, small)
+    return write_table(nxt, f"{out}/core")
 
 
 def scd2_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    batch = merges.staging_batch(_staging(spark, base_dir))
-    nxt = merges.scd2_merge(_t(spark, base_dir, "video_history"), batch, MERGE_NOW)
-    return write_table(nxt, f"{run_dir(spark, 'scd2_history')}/history")
+    out = run_dir(spark, "scd2_history")
+    batch, small = _persisted_batch(spark, base_dir, out)
+    nxt = merges.scd2_merge(_t(spark, base_dir, "video_history"), batch, MERGE_NOW, broadcast_keys=small)
+    return write_table(nxt, f"{out}/history")
 
 
 def merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
