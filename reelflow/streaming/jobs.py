@@ -32,7 +32,7 @@ from reelflow.sources.tables import read_table
 from reelflow.streaming.state import latest_version, read_latest, write_version
 
 ORDER_TYPE = "struct<landed_at:timestamp,load_id:bigint,pos:int>"
-FILES_PER_BATCH = 1000  # landed files per micro-batch of the refresh; bounds a key's rows per batch
+FILES_PER_BATCH = 1000  # landed files per micro-batch; bounds each batch, and a key's rows in the refresh
 
 
 def _order() -> F.Column:
@@ -124,7 +124,7 @@ def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed record feed into staging, each file merged once."""
     use_utc(spark)
     out = run_dir(spark, "incremental_ingest")
-    q = staging_stream(read_stream(spark, f"{base_dir}/staging_feed.parquet", "staging_feed"),
+    q = staging_stream(read_stream(spark, f"{base_dir}/staging_feed.parquet", "staging_feed", FILES_PER_BATCH),
                        f"{out}/staging", f"{out}/checkpoint")
     q.awaitTermination()
     return staging_table(spark, f"{out}/staging")
@@ -265,7 +265,7 @@ def streaming_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-channel, per-save-day latest snapshot, maintained from the snapshot stream."""
     use_utc(spark)
     out = run_dir(spark, "streaming_daily_snapshot")
-    daily_snapshot_stream(read_stream(spark, f"{base_dir}/snapshots.parquet", "snapshots"),
+    daily_snapshot_stream(read_stream(spark, f"{base_dir}/snapshots.parquet", "snapshots", FILES_PER_BATCH),
                           f"{out}/daily", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/daily").select(*DAILY_COLUMNS)
 
@@ -293,6 +293,6 @@ def streaming_quota_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-account daily quota state, maintained from the request-log stream."""
     use_utc(spark)
     out = run_dir(spark, "streaming_quota_usage")
-    quota_stream(read_stream(spark, f"{base_dir}/request_log.parquet", "request_log"),
+    quota_stream(read_stream(spark, f"{base_dir}/request_log.parquet", "request_log", FILES_PER_BATCH),
                  f"{out}/quota", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/quota").select(*QUOTA_COLUMNS)
