@@ -16,6 +16,8 @@ from reelflow.operators.sequence import global_rank
 
 
 HISTORY_DEPTH = 50  # extractions kept per channel in its extraction history
+# Payload JSON keeps timestamps to the microsecond (the default format stops at milliseconds).
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # ISO date-time text: date, 'T' or space, HH:MM[:SS[.fraction]], optional Z or offset
 ISO_DATETIME_PATTERN = (
@@ -203,7 +205,7 @@ def land_raw_snapshots(distinct_snapshots: DataFrame) -> DataFrame:
         F.coalesce("total_videos_requested", F.lit(0)).cast("bigint").alias("total_videos_requested"),
         F.coalesce(F.size("videos"), F.lit(0)).cast("bigint").alias("total_videos_retrieved"),
         "data_source", F.col("quota_status.status").alias("quota_state"),
-        F.to_json(F.struct(*[F.col(c) for c in s.columns])).alias("raw_data"))
+        F.to_json(F.struct(*[F.col(c) for c in s.columns]), JSON_OPTIONS).alias("raw_data"))
 
 
 def snapshot_archive_rows(archived: DataFrame, now) -> DataFrame:
@@ -219,5 +221,6 @@ def snapshot_archive_rows(archived: DataFrame, now) -> DataFrame:
         F.when(has, stats["most_viewed_video"]).alias("most_viewed_video"),
         F.to_json(F.struct(*[F.col(c) for c in ("snapshot_id", "channel_handle", "extraction_date", "saved_at",
                                                  "data_source", "total_videos_requested", "total_videos",
-                                                 "total_videos_retrieved", "quota_status", "videos")])).alias("payload"),
+                                                 "total_videos_retrieved", "quota_status", "videos")]),
+                  JSON_OPTIONS).alias("payload"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.operators.archive import (
-    daily_snapshot, extraction_log, land_raw_snapshots, log_retention, snapshot_archive_rows,
+    JSON_OPTIONS, daily_snapshot, extraction_log, land_raw_snapshots, log_retention, snapshot_archive_rows,
 )
 from reelflow.operators.fetch import (
     build_snapshots, matched_details, playlist_first_n, resolve_uploads_playlist,
@@ -35,7 +35,7 @@ def write_snapshot_archive(snapshots: DataFrame, archive_path: str, quarantine_p
     distinct = with_archive_columns(distinct_rows(snapshots, "snapshots"))
     rejected = distinct.where(F.col("extraction_date").isNull())
     append_new(rejected.select("snapshot_id", "channel_handle", "saved_at",
-                               F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])).alias("payload")),
+                               F.to_json(F.struct(*[F.col(c) for c in snapshots.columns]), JSON_OPTIONS).alias("payload")),
                quarantine_path, "snapshot_id")
     rows = snapshot_archive_rows(distinct.where(F.col("extraction_date").isNotNull()), now)
     append_new(rows, archive_path, "snapshot_id", ["save_day"])

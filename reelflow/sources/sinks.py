@@ -19,8 +19,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write `df` as JSON lines (one object per row), splittable for later reads."""
-    w = df.write.mode("overwrite")
+    """Write `df` as JSON lines (one object per row), splittable for later reads.
+
+    Timestamps keep microseconds (the default format stops at milliseconds).
+    """
+    w = df.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.json(path)

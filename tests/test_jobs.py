@@ -179,3 +179,20 @@ def test_small_batch_merges_do_not_shuffle_the_tables(spark, sf01, tmp_path):
         plan = df._jdf.queryExecution().executedPlan().toString()
         flag = [line for line in plan.splitlines() if "LeftOuter" in line and "Join" in line]
         assert flag and all("BroadcastHashJoin" in line for line in flag), plan
+
+
+def test_land_raw_snapshots_round_trip(spark, odd):
+    from reelflow.operators.archive import land_raw_snapshots
+    from reelflow.schemas import SNAPSHOTS
+    snaps = distinct_rows(read_table(spark, odd, "snapshots"), "snapshots")
+    landed = land_raw_snapshots(snaps)
+    assert landed.count() == snaps.count() == landed.select("snapshot_id").distinct().count()
+    back = landed.select(F.from_json("raw_data", SNAPSHOTS).alias("s")).select("s.*")
+    cols = snaps.columns
+    assert rows_key([r.asDict(recursive=True) for r in back.collect()], cols) == rows_key(
+        [r.asDict(recursive=True) for r in snaps.collect()], cols)
+    for r in landed.join(snaps, "snapshot_id").collect():
+        handle = r["channel_handle"] if r["channel_handle"] is not None else "unknown"
+        assert r["extraction_id"] == f"{handle}_{r['saved_at']:%Y%m%d_%H%M%S}"
+        assert r["total_videos_retrieved"] == len(r["videos"] or [])
+        assert r["quota_state"] == (r["quota_status"]["status"] if r["quota_status"] else None)
