@@ -130,3 +130,13 @@ def test_hot_key_paths_agree(spark, request, dataset):
         split = [r.asDict() for r in build(hist, hot_key_rows=1).collect()]
         cols = list(plain[0]) if plain else []
         assert rows_key(split, cols) == rows_key(plain, cols)
+
+
+def test_global_rank_equals_sorted_order(spark):
+    from reelflow.operators.sequence import global_rank
+    # made-up rows: repeated first keys, unique second keys, spread over many partitions
+    rows = [(i % 37, (i * 7919) % 1000, f"r{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "a INT, b INT, name STRING").repartition(9)
+    got = {r["name"]: r["rank"] for r in global_rank(df, [F.col("a"), -F.col("b")]).collect()}
+    expected = {name: i + 1 for i, (a, b, name) in enumerate(sorted(rows, key=lambda r: (r[0], -r[1])))}
+    assert got == expected
