@@ -121,3 +121,24 @@ GATED_PROMOTION_SQL = (
     "CASE WHEN v.status = 'PASSED' THEN m.total ELSE 0 END AS rows_saved, "
     "CASE WHEN v.status = 'PASSED' THEN c.n + m.inserted ELSE c.n END AS core_rows, v.failed_rules FROM v, m, c"
 )
+
+
+def _freshness(layer: str, src: str, col: str) -> str:
+    now = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+    return (
+        f"SELECT '{layer}' AS layer, max({col}) AS last_refresh, "
+        f"round((epoch_us({now}) - epoch_us(max({col}))) / 3600000000.0, 2) AS age_hours, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {col} >= {now} - INTERVAL 30 DAY AND {col} <= {now}) AS recent_rows, "
+        f"CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE {col} >= {now} - INTERVAL 30 DAY AND {col} <= {now}) "
+        f"* 100.0 / count(*), 2) END AS recent_pct, "
+        f"coalesce((epoch_us({now}) - epoch_us(max({col}))) / 3600000000.0 <= 48, false) AS fresh FROM {src}"
+    )
+
+
+# Freshness per layer: last write, age at the reference time, share of rows written in the last 30 days.
+FRESHNESS_CHECK_SQL = (
+    f"WITH s AS ({STAGING}), f AS ({_freshness('staging', 's', '_ingested_at')} UNION ALL "
+    f"{_freshness('core', 'core_videos', 'updated_at')} UNION ALL {_freshness('history', 'video_history', 'updated_at')}) "
+    "SELECT *, coalesce(recent_pct >= 10, false) AS enough_recent, "
+    "CASE WHEN fresh AND coalesce(recent_pct >= 10, false) THEN 'PASSED' ELSE 'FAILED' END AS status FROM f"
+)

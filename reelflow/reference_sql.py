@@ -45,6 +45,7 @@ ORACLE_SQL: dict[str, str] = {
     "layer_counts": qs.LAYER_COUNTS_SQL,
     "quality_report": qs.QUALITY_REPORT_SQL,
     "quality_audit": qs.QUALITY_REPORT_SQL,
+    "freshness_check": qs.FRESHNESS_CHECK_SQL,
     "snapshot_statistics": ar.SNAPSHOT_STATISTICS_SQL,
     "channel_summary": ar.CHANNEL_SUMMARY_SQL,
     "extraction_log": ar.EXTRACTION_LOG_SQL,
