@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,11 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Jobs write their tables and streaming checkpoints below it, so they survive
-    the loss of any executor.  It must be set by the deployment.
+    the loss of any executor.  A cluster must set it; a local session without it
+    gets a new temporary folder, since driver and executors are one process there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelflow-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return path.rstrip("/")
