@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import mixing, quality_rules
+from reelflow.llm import bpe, classifier, fingerprints, html, mixing, quality_rules, warc
 from reelflow.llm.common import table
 
 
@@ -21,3 +23,39 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes of every document, to meet the targets of the sources."""
     return (mixing.repetition(table(spark, base_dir, "documents"))
             .select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that a document is good; a quarter of the keys is held out from the fit."""
+    docs, held_out = table(spark, base_dir, "documents"), F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = classifier.fit(docs, table(spark, base_dir, "labels").where(~held_out))
+    return (classifier.statistics(docs).select("row.doc_id", model.score().alias("score"))
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how near it stays to an edited text and to the next document."""
+    found = fingerprints.compare_with_edits(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
+
+
+def encode_documents(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    ranks = bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = bpe.decode(bpe.encode(table(spark, base_dir, "documents"), ranks), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html.main_text(table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives: size and digest of its payload, and whose payload it shares."""
+    return (warc.archive(table(spark, base_dir, "pages"), with_data=False).where("last")
+            .select(F.col("key").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+                    F.col("digest_so_far").alias("payload_digest"), "record_type", "refers_to"))
