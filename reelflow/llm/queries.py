@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import bpe, classifier, fingerprints, html, mixing, quality_rules, warc
+from reelflow.llm import bpe, classifier, fingerprints, html, mixing, near_duplicates, quality_rules, warc
 from reelflow.llm.common import table
 
 
@@ -59,3 +59,9 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return (warc.archive(table(spark, base_dir, "pages"), with_data=False).where("last")
             .select(F.col("key").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
                     F.col("digest_so_far").alias("payload_digest"), "record_type", "refers_to"))
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the smallest one that links of similarity 0.85 lead to."""
+    found = near_duplicates.near_duplicates(table(spark, base_dir, "documents"), size=3, percent=85)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
