@@ -22,8 +22,8 @@ from reelflow.llm.common import broadcast_small, stored
 from reelflow.llm.graph import components
 from reelflow.llm.hashing import mixed, shingle_hashes, word_hashes
 
-# 24 bands of 6 values miss a pair of similarity 0.85 once in 80,000, and likelier pairs less often.
-BANDS, ROWS = 24, 6
+# 28 bands of 5 values miss a pair of similarity 0.8 once in 70,000, and more similar ones less often.
+BANDS, ROWS = 28, 5
 MULTIPLIERS = mixed(np.arange(1, BANDS * ROWS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 # A block of a family holds about this many documents and shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000

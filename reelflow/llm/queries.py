@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import bpe, classifier, fingerprints, html, mixing, near_duplicates, quality_rules, warc
+from reelflow.llm import bpe, classifier, fingerprints, html, mixing, near_duplicates, quality_rules, substrings, warc
 from reelflow.llm.common import table
 
 
@@ -65,3 +65,11 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the smallest one that links of similarity 0.85 lead to."""
     found = near_duplicates.near_duplicates(table(spark, base_dir, "documents"), size=3, percent=85)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    found = substrings.find_repeats(table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select("row.doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
