@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.arrow import slices
+from reelflow.llm.common import broadcast_small, stored
 from reelflow.llm.hashing import BASE, mixed
 from reelflow.session import run_dir
 
@@ -193,9 +194,15 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     between rows with the same key.
     """
     spark = docs.sparkSession
-    body = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(F.coalesce(F.col(key), F.lit(NO_KEY)).alias("key"), F.pmod(F.xxhash64(body), F.lit(1 << 16)).alias("copy"), body.alias("text"),
-                        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("rest"))
+    body, digest = F.coalesce(F.col(text), F.lit("")), F.unhex(F.md5("text"))
+    rows = docs.select(F.coalesce(F.col(key), F.lit(NO_KEY)).alias("key"), body.alias("text"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("rest"))
+    # Whole copies are settled by a digest, so that only different texts are sampled.
+    firsts = (rows.where(F.octet_length("text") >= LENGTH).groupBy(digest.alias("digest"))
+              .agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last"))
+    rows = rows.join(broadcast_small(stored(firsts)), digest == F.col("digest"), "left").withColumn("again", F.coalesce(F.col("key") > F.col("first"), F.lit(False)))
+    # Rows that repeat a key are told apart by a hash of their texts.
+    texts = rows.where("not again").select("key", F.coalesce(F.pmod(F.xxhash64("text"), F.lit(1 << 16)), F.lit(0)).alias("copy"), "text", "rest")
     folder = run_dir(spark, "repeats")
     (texts.select("key", "copy", "text").mapInArrow(_sample, "bucket int, rank bigint, key bigint, place bigint")
      .repartition("bucket").sortWithinPartitions("bucket", "rank", "key")
@@ -223,8 +230,11 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                                              ["row", "n_bytes", "spans", "kept"])
 
     rest = texts.schema["rest"].dataType.simpleString()
+    size = F.octet_length("text").cast("long")
+    copies = rows.where("again").select(F.col("rest").alias("row"), size.alias("n_bytes"), F.array(F.array(F.lit(0).cast("long"), size)).alias("spans"),
+                                        F.lit(b"").alias("kept"))
     return texts.join(places, at, "left").select("text", "rest", "places").mapInArrow(
-        remove, f"row {rest}, n_bytes bigint, spans array<array<bigint>>, kept binary")
+        remove, f"row {rest}, n_bytes bigint, spans array<array<bigint>>, kept binary").union(copies)
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
