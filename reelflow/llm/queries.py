@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import bpe, classifier, fingerprints, html, mixing, near_duplicates, quality_rules, substrings, warc
+from reelflow.llm import bpe, classifier, fingerprints, html, mixing, near_duplicates, passages, quality_rules, substrings, warc
 from reelflow.llm.common import table
 
 
@@ -73,3 +73,9 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     return found.select("row.doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    found = passages.shared_passages(table(spark, base_dir, "documents"))
+    return found.withColumnsRenamed({"doc": "doc_id", "other": "other_doc_id"})
