@@ -10,7 +10,7 @@ _NUM = r"([0-9]+(?:[.,][0-9]+)?)"
 # sign, P, years, months, weeks, days, then T with hours, minutes, seconds
 DURATION_PATTERN = (
     r"^([+-])?P(?:" + _NUM + "Y)?(?:" + _NUM + "M)?(?:" + _NUM + "W)?(?:" + _NUM + "D)?"
-    r"(?:T(?:" + _NUM + "H)?(?:" + _NUM + "M)?(?:" + _NUM + "S)?)?$"
+    r"(?:T(?:" + _NUM + "H)?(?:" + _NUM + "M)?(?:" + _NUM + r"S)?)?\z"
 )
 # seconds per unit, by designator and side of the 'T'; years and months add nothing
 _DATE_UNITS = {"W": 604800, "D": 86400}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 # date, optional 'T' or space and HH:MM[:SS[.ffffff]], optional Z or +-HH:MM after a time
 PUBLISHED_AT_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
+SKETCH_BITS = 14  # log2 of the sketch buckets: 0.8% standard error, near exact for small groups
 
 
 def channel_content_mix(core: DataFrame) -> DataFrame:
@@ -33,12 +33,12 @@ def view_growth_daily(standardized_feed: DataFrame) -> DataFrame:
                        (F.col("view_count") - F.lag("view_count").over(wd)).alias("views_delta"))
 
 
-def approx_distinct_videos(feed_ids: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_videos(feed_ids: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct video ids per lower-cased channel and UTC extraction day.
 
-    A HyperLogLog++ sketch per group merges map-side, so neither copies nor a
-    hot channel need a shuffle of ids.
+    A sketch per group merges map-side, so neither copies nor a hot channel need a
+    shuffle of ids.  It starts as a list of hashes and grows with its group.
     """
     ids = feed_ids.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
     return ids.groupBy(F.lower("channel_handle").alias("channel"), F.to_date("extracted_at").alias("day")).agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("approx_videos"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("video_id", F.lit(sketch_bits))).cast("double").alias("approx_videos"))

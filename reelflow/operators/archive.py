@@ -22,7 +22,7 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # ISO date-time text: date, 'T' or space, HH:MM[:SS[.fraction]], optional Z or offset
 ISO_DATETIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 

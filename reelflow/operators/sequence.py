@@ -41,11 +41,14 @@ def split_hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS,
     if key_sample is None:
         key_sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(fraction=fraction, seed=17)
     cutoff = threshold if fraction >= 1.0 else threshold * fraction / 2
-    hot = key_sample.groupBy(key).count().where(F.col("count") > cutoff).select(key)
+    # written once: a sample drawn again could differ, and a key near the cutoff fall on both sides or none
+    ensure_checkpoint_dir(df.sparkSession)
+    hot = (key_sample.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > cutoff)
+           .select("_hot").checkpoint(eager=True))
     if hot.isEmpty():
         return df, None
-    hot = F.broadcast(hot)
-    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+    same = df[key].eqNullSafe(F.col("_hot"))
+    return df.join(F.broadcast(hot), same, "left_anti"), df.join(F.broadcast(hot), same, "left_semi")
 
 
 def draw_sample(df: DataFrame, threshold: int = HOT_KEY_ROWS) -> DataFrame:

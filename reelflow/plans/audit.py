@@ -13,7 +13,7 @@ from reelflow.operators.quality import (
 from reelflow.sources.sinks import write_table
 
 
-def _try(build: Callable[[], DataFrame]) -> DataFrame | None:
+def result_or_none(build: Callable[[], DataFrame]) -> DataFrame | None:
     """A check's result, or None when a table it needs cannot be read."""
     try:
         df = build()
@@ -31,13 +31,13 @@ def quality_audit(spark: SparkSession, staging: Callable[[], DataFrame], core: C
     ERROR instead of failing the audit.  The suite is always evaluated.
     """
     results = {
-        "completeness": _try(lambda: check_completeness(core())),
-        "duplicate_keys": _try(lambda: check_duplicate_keys(core(), history())),
-        "consistency": _try(lambda: check_consistency(core())),
-        "rule_suite": _try(lambda: check_rule_suite(staging(), core(), history())),
+        "completeness": result_or_none(lambda: check_completeness(core())),
+        "duplicate_keys": result_or_none(lambda: check_duplicate_keys(core(), history())),
+        "consistency": result_or_none(lambda: check_consistency(core())),
+        "rule_suite": result_or_none(lambda: check_rule_suite(staging(), core(), history())),
     }
     written = {}
     for name, df in results.items():
-        written[name] = write_table(df.coalesce(1), f"{out_dir}/{name}") if df is not None else None
+        written[name] = write_table(df, f"{out_dir}/{name}") if df is not None else None
     report = quality_report(spark, written["completeness"], written["consistency"], written["rule_suite"])
     return write_table(report.coalesce(1), f"{out_dir}/report")

@@ -220,10 +220,14 @@ def invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    core = _t(spark, base_dir, "core_videos")
-    return quality.quality_report(spark, quality.check_completeness(core), quality.check_consistency(core),
-                                  quality.check_rule_suite(_staging(spark, base_dir), core,
-                                                           _t(spark, base_dir, "video_history")))
+    def core() -> DataFrame:
+        return _t(spark, base_dir, "core_videos")
+
+    return quality.quality_report(
+        spark, audit.result_or_none(lambda: quality.check_completeness(core())),
+        audit.result_or_none(lambda: quality.check_consistency(core())),
+        audit.result_or_none(lambda: quality.check_rule_suite(_staging(spark, base_dir), core(),
+                                                              _t(spark, base_dir, "video_history"))))
 
 
 def layer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,8 +293,8 @@ def list_extractions_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'log_retention')}/log"
-    snapjobs.append_extraction_log(_archived(spark, base_dir), path)
-    return snapjobs.retain_log(spark, path, RETENTION_NOW, RETENTION_DAYS).select(
+    log = snapjobs.append_extraction_log(_archived(spark, base_dir), path)
+    return snapjobs.retain_log(log, path, RETENTION_NOW, RETENTION_DAYS).select(
         "log_day", "snapshot_id", "saved_at", "channel_handle", "extraction_date", "videos_count",
         "quota_used", "status")
 
@@ -364,8 +368,7 @@ def gated_promotion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "quality_audit")
-    staging = layers.build_staging(_t(spark, base_dir, "staging_feed"), f"{out}/staging")
-    return audit.quality_audit(spark, lambda: staging, lambda: _t(spark, base_dir, "core_videos"),
+    return audit.quality_audit(spark, lambda: layers.build_staging(_t(spark, base_dir, "staging_feed"), f"{out}/staging"), lambda: _t(spark, base_dir, "core_videos"),
                                lambda: _t(spark, base_dir, "video_history"), out)
 
 

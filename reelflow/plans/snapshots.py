@@ -16,7 +16,7 @@ from reelflow.operators.standardize import project_service_rows
 from reelflow.operators.usage import fetch_cost
 from reelflow.schemas import RAW_VIDEO_FIELDS, RAW_VIDEO_STRUCT
 from reelflow.sources.sinks import (
-    append_new, overwrite_partitions, remove_own_partitions, table_exists, write_table,
+    append_new, overwrite_partitions, read_back, remove_own_partitions, write_table,
 )
 from reelflow.sources.snapshots import read_snapshots, with_archive_columns
 from reelflow.sources.tables import distinct_rows
@@ -39,40 +39,40 @@ def write_snapshot_archive(snapshots: DataFrame, archive_path: str, quarantine_p
                quarantine_path, "snapshot_id")
     rows = snapshot_archive_rows(distinct.where(F.col("extraction_date").isNotNull()), now)
     append_new(rows, archive_path, "snapshot_id", ["save_day"])
-    return distinct.sparkSession.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    return read_back(rows, archive_path).select(*ARCHIVE_COLUMNS)
 
 
 def append_landing(snapshots: DataFrame, landing_path: str) -> DataFrame:
     """Append one raw landing row per new distinct snapshot to a table kept apart from staging."""
-    append_new(land_raw_snapshots(distinct_rows(snapshots, "snapshots")), landing_path, "snapshot_id")
-    return snapshots.sparkSession.read.parquet(landing_path)
+    rows = land_raw_snapshots(distinct_rows(snapshots, "snapshots"))
+    append_new(rows, landing_path, "snapshot_id")
+    return read_back(rows, landing_path)
 
 
 def append_extraction_log(archived: DataFrame, log_path: str) -> DataFrame:
     """Append log entries of new archived saves, partitioned by log day."""
-    append_new(extraction_log(archived), log_path, "snapshot_id", ["log_day"])
-    return archived.sparkSession.read.parquet(log_path)
+    entries = extraction_log(archived)
+    append_new(entries, log_path, "snapshot_id", ["log_day"])
+    return read_back(entries, log_path)
 
 
-def retain_log(spark: SparkSession, log_path: str, now, days: int) -> DataFrame:
+def retain_log(log: DataFrame, log_path: str, now, days: int) -> DataFrame:
     """Remove the log days last written before the cutoff from a log this run wrote.
 
     The snapshot archive is never expired.
     """
-    log = spark.read.parquet(log_path)
+    spark = log.sparkSession
     kept = log_retention(log, now, days)
     dropped = log.select("log_day").distinct().join(kept.select("log_day").distinct(), "log_day", "left_anti")
     remove_own_partitions(spark, log_path, "log_day", [r["log_day"] for r in dropped.collect()])
-    return spark.read.parquet(log_path) if table_exists(spark, log_path) else kept
+    return read_back(log, log_path)
 
 
 def write_daily_snapshot(archived: DataFrame, path: str) -> DataFrame:
     """Write the last snapshot per channel and save day, overwriting only the days present."""
-    overwrite_partitions(daily_snapshot(archived), path, ["save_day"])
-    return archived.sparkSession.read.parquet(path)
-
-
-INGEST_SCHEMA = "snapshot_id BIGINT, archived BOOLEAN, landed BOOLEAN, core_rows BIGINT, new_versions BIGINT"
+    rows = daily_snapshot(archived)
+    overwrite_partitions(rows, path, ["save_day"])
+    return read_back(rows, path)
 
 
 def ingest_channel_snapshots(snapshots: DataFrame, core: DataFrame, out_dir: str, now,
@@ -106,10 +106,6 @@ def ingest_channel_snapshots(snapshots: DataFrame, core: DataFrame, out_dir: str
     return out
 
 
-EXTRACT_SCHEMA = ("request_id BIGINT, channel_handle STRING, status STRING, total_videos_requested BIGINT, "
-                  "total_videos_retrieved BIGINT, cost BIGINT")
-
-
 def _as_snapshots(built: DataFrame, requests: DataFrame) -> DataFrame:
     """Shape built snapshots like landed ones, so that the archive jobs take them."""
     fields = {f for f in RAW_VIDEO_FIELDS}

@@ -31,7 +31,7 @@ def flatten_items_full(video_pages: DataFrame) -> DataFrame:
     def counter(c: str) -> F.Column:
         raw = F.col(f"item.statistics.{c}")
         return F.when(raw.isNull(), F.lit(0).cast("bigint")).otherwise(
-            try_cast(F.regexp_extract(raw, r"^([+-]?[0-9]+)$", 1), "bigint"))
+            try_cast(F.regexp_extract(raw, r"^([+-]?[0-9]+)\z", 1), "bigint"))
 
     return it.select(
         "page_id", "pos",

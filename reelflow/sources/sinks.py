@@ -12,10 +12,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    written = df.sparkSession.read
-    if not partition_by:
-        written = written.schema(df.schema)
-    return written.parquet(path).select(*df.columns)
+    return read_back(df, path)
+
+
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, with the columns of `df`, whose rows were written there.
+
+    The schema is declared, since a table without rows has no file that could tell it.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -51,7 +56,7 @@ def append_new(df: DataFrame, path: str, key: str, partition_by: list[str] | Non
     spark = df.sparkSession
     new = df
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(key).distinct()
+        existing = read_back(df.select(key), path).distinct()
         new = df.join(existing, key, "left_anti")
     obs = Observation("appended")
     w = new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
@@ -72,5 +77,5 @@ def remove_own_partitions(spark: SparkSession, table_path: str, column: str, val
             fs.delete(p, True)
 
 
-__all__ = ["write_table", "write_json_lines", "overwrite_partitions", "table_exists", "append_new",
+__all__ = ["write_table", "read_back", "write_json_lines", "overwrite_partitions", "table_exists", "append_new",
            "remove_own_partitions"]

@@ -26,10 +26,10 @@ from reelflow.schemas import (
 )
 from reelflow.session import ensure_checkpoint_dir, run_dir, use_utc
 from reelflow.sources.feed import parse_feed
-from reelflow.sources.sinks import overwrite_partitions, table_exists
+from reelflow.sources.sinks import overwrite_partitions, read_back, table_exists
 from reelflow.sources.snapshots import with_archive_columns
 from reelflow.sources.tables import read_table
-from reelflow.streaming.state import latest_version, read_latest, write_version
+from reelflow.streaming.state import latest_version, read_latest, read_versions, version_path, write_version
 
 ORDER_TYPE = "struct<landed_at:timestamp,load_id:bigint,pos:int>"
 FILES_PER_BATCH = 1000  # landed files per micro-batch; bounds each batch, and a key's rows in the refresh
@@ -132,77 +132,73 @@ def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- incremental refresh of core and history --------------------------------
 
-def apply_files(records: DataFrame, staging: DataFrame, core: DataFrame, history: DataFrame):
-    """Apply a batch of landed files, in order of landed_at then load_id, to the three layers.
+def apply_files(records: DataFrame, core: DataFrame, history: DataFrame):
+    """Apply landed files, in order of landed_at then load_id, to core and history.
 
     Per file: its records patch staging; the touched keys' staging rows,
     standardized, are merged into core (type 1) and history (type 2) with
     now = the file's landed_at.  Computed in one pass: a running patch fold per
     key gives the staging row after each file, and the merge-sequence
-    operator applies all of a key's merges at once.  Returns the next
-    (staging state, core, history) and the persisted fold they share, to be
-    released once they are written.
+    operator applies all of a key's merges at once.  `core` and `history` hold
+    the rows of the records' keys before any file.  Returns the next (core,
+    history) and the persisted fold they share, to be released once they are
+    written.
     """
     # one patch per key and file, folded map-side: the window below holds one row per file
     patches = patch_rows(records).groupBy("video_id", F.col("_order.landed_at").alias("_f_at"),
                                           F.col("_order.load_id").alias("_f_id")).agg(*patch_aggregates())
-    prior = staging.select(*[F.col(c) for c in STAGING_STATE_COLUMNS], F.lit(0).alias("_kind"))
-    rows = prior.unionByName(patches.select(*STAGING_STATE_COLUMNS, F.lit(1).alias("_kind")))
-    w = Window.partitionBy("video_id").orderBy("_kind", "_order")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    folded = rows.select(
-        "video_id", "_kind", F.col("_order").alias("_row_order"), F.lead("_order").over(w).alias("_next"),
-        *[agg.over(running).alias(name) for name, agg in patch_fold()])
-    # each file's row carries the staging row after that file; prior rows count only when untouched
-    untouched = (F.col("_kind") == 0) & F.col("_next").isNull()
-    # staging, core and history all derive from this fold: compute it once per batch
-    per_file = folded.where((F.col("_kind") == 1) | untouched).persist(StorageLevel.MEMORY_AND_DISK)
-    last_w = Window.partitionBy("video_id").orderBy(F.col("_kind").desc(), F.col("_row_order").desc())
-    next_staging = (per_file.withColumn("_rn", F.row_number().over(last_w)).where("_rn = 1")
-                    .select(*STAGING_STATE_COLUMNS))
-    touched = per_file.where(F.col("_kind") == 1)
-    seq = standardize(touched, keep=["channel_handle", "_row_order"]).withColumns(
+    running = Window.partitionBy("video_id").orderBy("_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # core and history both derive from this fold: compute it once per batch
+    per_file = patches.select("video_id", F.col("_order").alias("_row_order"), *[
+        agg.over(running).alias(name) for name, agg in patch_fold()]).persist(StorageLevel.MEMORY_AND_DISK)
+    seq = standardize(per_file, keep=["channel_handle", "_row_order"]).withColumns(
         {"_seq": F.col("_row_order"), "_now": F.col("_row_order.landed_at")}).drop("_row_order")
-    next_history = apply_merge_sequence(history, seq, only_touched=True)
+    next_history = apply_merge_sequence(history, seq)
     data = [c for c in CORE_COLUMNS if c not in ("video_id", "created_at", "updated_at")]
     last = seq.groupBy("video_id").agg(
         F.max_by(F.struct(*data), "_seq").alias("l"), F.min("_now").alias("_first"), F.max("_now").alias("_last"))
-    # core rows of untouched keys pass through; only the touched keys' rows are joined
-    flagged = flag_batch_keys(core, last)
-    kept = flagged.where(F.col("_hit").isNull()).select(*CORE_COLUMNS)
-    prior = flagged.where(F.col("_hit")).select(F.col("video_id").alias("_prior_id"),
-                                               F.col("created_at").alias("_prior_created"),
-                                               F.lit(True).alias("_matched"))
+    prior = core.select(F.col("video_id").alias("_prior_id"), F.col("created_at").alias("_prior_created"),
+                        F.lit(True).alias("_matched"))
     j = last.join(prior, last["video_id"].eqNullSafe(prior["_prior_id"]), "left")
-    touched_core = j.select(
+    next_core = j.select(
         "video_id", *[F.col(f"l.{c}").alias(c) for c in data],
         F.when(F.col("_matched").isNotNull(), F.col("_prior_created")).otherwise(F.col("_first")).alias("created_at"),
         F.col("_last").alias("updated_at"))
-    next_core = kept.unionByName(touched_core.select(*CORE_COLUMNS))
-    return next_staging, next_core, next_history, per_file
+    return next_core.select(*CORE_COLUMNS), next_history, per_file
 
 
 def refresh_stream(feed_stream: DataFrame, core0: DataFrame, history0: DataFrame, out_dir: str, checkpoint: str):
     """Start the incremental refresh; returns the running query.
 
-    Files already applied are skipped, so an exact copy of a landed file
-    changes nothing.  Each micro-batch writes new versions of staging, core,
-    history and the applied-file list.
+    Each micro-batch keeps its new records, and the keys they touch are merged
+    anew from the starting tables and all of their records so far.  So the result
+    is that of applying file after file, however the records of a file are
+    spread over batches and in whatever order files arrive.  Records seen before,
+    by file and position, change nothing.
     """
     spark = feed_stream.sparkSession
-    state_schema = _staging_state_schema(spark)
+    record_schema = f"{TABLE_SCHEMAS['staging_feed']}, video_id STRING"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        applied = read_latest(spark, f"{out_dir}/applied", "load_id BIGINT", before=batch_id)
-        staging = read_latest(spark, f"{out_dir}/staging", state_schema, before=batch_id)
+        seen = read_versions(spark, f"{out_dir}/records", record_schema, before=batch_id)
+        new = parse_feed(batch.join(seen.select("load_id", "pos"), ["load_id", "pos"], "left_anti")
+                         .dropDuplicates(["load_id", "pos"]).withColumn("_doc_text", F.col("doc")))
+        write_version(new.withColumn("doc", F.col("_doc_text")).select(*seen.columns), f"{out_dir}/records", batch_id)
+        keys = (spark.read.schema(record_schema).parquet(version_path(f"{out_dir}/records", batch_id))
+                .select("video_id").distinct())
+        known = read_versions(spark, f"{out_dir}/records", record_schema, before=batch_id + 1)
+
+        def touched(table: DataFrame) -> DataFrame:
+            return flag_batch_keys(table, keys).where("_hit").select(*table.columns)
+
+        def untouched(table: DataFrame) -> DataFrame:
+            return flag_batch_keys(table, keys).where("_hit IS NULL").select(*table.columns)
+
         core = _latest_or(spark, f"{out_dir}/core", core0, CORE_VIDEOS, batch_id)
         history = _latest_or(spark, f"{out_dir}/history", history0, VIDEO_HISTORY, batch_id)
-        fresh = batch.join(applied, "load_id", "left_anti").dropDuplicates(["load_id", "pos"])
-        nxt_staging, nxt_core, nxt_history, shared = apply_files(fresh, staging, core, history)
-        write_version(nxt_staging, f"{out_dir}/staging", batch_id)
-        write_version(nxt_core, f"{out_dir}/core", batch_id)
-        write_version(nxt_history, f"{out_dir}/history", batch_id)
-        write_version(applied.unionByName(fresh.select("load_id").distinct()), f"{out_dir}/applied", batch_id)
+        next_core, next_history, shared = apply_files(touched(known).drop("video_id"), touched(core0), touched(history0))
+        write_version(untouched(core).unionByName(next_core), f"{out_dir}/core", batch_id)
+        write_version(untouched(history).unionByName(next_history.select(*history.columns)), f"{out_dir}/history", batch_id)
         shared.unpersist()
 
     return (feed_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -228,6 +224,8 @@ def incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- daily snapshot and quota state ----------------------------------------
 
+DAILY_SCHEMA = ("channel STRING, save_day DATE, snapshot_id BIGINT, saved_at TIMESTAMP, extraction_date STRING, "
+                "videos_count BIGINT")
 DAILY_COLUMNS = ["channel", "save_day", "snapshot_id", "saved_at", "extraction_date", "videos_count"]
 
 
@@ -238,7 +236,7 @@ def upsert_day_partitions(updates: DataFrame, path: str, keys: list[str], day_co
     updates = updates.checkpoint(eager=True)
     if table_exists(spark, path):
         days = updates.select(day_col).distinct()
-        prior = spark.read.parquet(path).join(F.broadcast(days), day_col, "left_semi")
+        prior = read_back(updates, path).join(F.broadcast(days), day_col, "left_semi")
         kept = prior.join(updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates.select(*prior.columns)).checkpoint(eager=True)
     else:
@@ -267,9 +265,11 @@ def streaming_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "streaming_daily_snapshot")
     daily_snapshot_stream(read_stream(spark, f"{base_dir}/snapshots.parquet", "snapshots", FILES_PER_BATCH),
                           f"{out}/daily", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/daily").select(*DAILY_COLUMNS)
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{out}/daily").select(*DAILY_COLUMNS)
 
 
+QUOTA_SCHEMA = ("account STRING, day DATE, usage BIGINT, daily_limit BIGINT, remaining BIGINT, percentage_used DOUBLE, "
+                "status STRING")
 QUOTA_COLUMNS = ["account", "day", "usage", "daily_limit", "remaining", "percentage_used", "status"]
 
 
@@ -295,4 +295,4 @@ def streaming_quota_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "streaming_quota_usage")
     quota_stream(read_stream(spark, f"{base_dir}/request_log.parquet", "request_log", FILES_PER_BATCH),
                  f"{out}/quota", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/quota").select(*QUOTA_COLUMNS)
+    return spark.read.schema(QUOTA_SCHEMA).parquet(f"{out}/quota").select(*QUOTA_COLUMNS)

@@ -49,6 +49,15 @@ def read_latest(spark: SparkSession, table_path: str, schema: str, before: int |
     return spark.read.schema(schema).parquet(path)
 
 
+def read_versions(spark: SparkSession, table_path: str, schema: str, before: int) -> DataFrame:
+    """All rows of a table whose versions add to each other, up to batch `before`."""
+    p, fs = _fs(spark, table_path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    ids = sorted(int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX))
+    paths = [version_path(table_path, i) for i in ids if i < before]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_version(df: DataFrame, table_path: str, batch_id: int) -> str:
     path = version_path(table_path, batch_id)
     df.write.mode("overwrite").parquet(path)

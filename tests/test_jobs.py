@@ -84,9 +84,9 @@ def test_archive_is_idempotent_and_quarantines(spark, odd, tmp_path):
 
 def test_log_retention_removes_old_days(spark, sf01, tmp_path):
     path = str(tmp_path / "log")
-    snapjobs.append_extraction_log(archived_snapshots(read_table(spark, sf01, "snapshots")), path)
+    log = snapjobs.append_extraction_log(archived_snapshots(read_table(spark, sf01, "snapshots")), path)
     days_before = {r["log_day"] for r in spark.read.parquet(path).select("log_day").distinct().collect()}
-    kept = snapjobs.retain_log(spark, path, dt.datetime(2025, 12, 15), 30)
+    kept = snapjobs.retain_log(log, path, dt.datetime(2025, 12, 15), 30)
     days_after = {r["log_day"] for r in kept.select("log_day").distinct().collect()}
     assert days_after < days_before
     on_disk = {d.split("=", 1)[1] for d in os.listdir(path) if d.startswith("log_day=")}
