@@ -21,14 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.arrow import slices
+from reelflow.llm.arrow import for_python, slices
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Unicode's White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Pieces up to this many bytes are remembered, and this many of them.
-SHORT, REMEMBERED = 48, 300_000
+SHORT, REMEMBERED = 48, 150_000
 
 
 @lru_cache(maxsize=1)
@@ -148,7 +148,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
                 ["key", "ids", "offsets"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return (for_python(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(run, f"key {kind}, ids array<int>, offsets array<bigint>").withColumnRenamed("key", key))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.arrow import slices
+from reelflow.llm.arrow import for_python, slices
 from reelflow.llm.common import stored
 from reelflow.llm.hashing import mixed, shingle_hashes, word_hashes
 
@@ -54,7 +54,7 @@ def with_next(docs: DataFrame, key: str, text: str, parts: int | None = None) ->
     """
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.coalesce(F.col(key), F.lit(-(1 << 63))).alias("order"), F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = for_python(docs).select(F.coalesce(F.col(key), F.lit(-(1 << 63))).alias("order"), F.col(key).alias("key"), F.col(text).alias("text"))
     bounds = np.unique(np.array(rows.select("order").approxQuantile(
         "order", [i / parts for i in range(1, parts)], 0.2 / parts), dtype=np.float64))
 

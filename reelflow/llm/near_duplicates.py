@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.arrow import slices
+from reelflow.llm.arrow import for_python, slices
 from reelflow.llm.common import broadcast_small, stored
 from reelflow.llm.graph import components
 from reelflow.llm.hashing import mixed, shingle_hashes, word_hashes
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     A text shorter than a shingle is one shingle; null, empty and wordless texts link with nothing.
     Rows that repeat a key are one document each and share its component if their texts are alike.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    docs = for_python(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = stored(signatures(docs, size))
     leaders = stored(signed.where("same is not null and key is not null").groupBy("same")
                      .agg(F.min("key").alias("leader"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.arrow import slices
+from reelflow.llm.arrow import for_python, slices
 from reelflow.llm.common import broadcast_small, stored
 from reelflow.llm.hashing import BASE, mixed
 from reelflow.session import run_dir
@@ -195,7 +195,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     spark = docs.sparkSession
     body, digest = F.coalesce(F.col(text), F.lit("")), F.unhex(F.md5("text"))
-    rows = docs.select(F.coalesce(F.col(key), F.lit(NO_KEY)).alias("key"), body.alias("text"),
+    rows = for_python(docs).select(F.coalesce(F.col(key), F.lit(NO_KEY)).alias("key"), body.alias("text"),
                        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("rest"))
     # Whole copies are settled by a digest, so that only different texts are sampled.
     firsts = (rows.where(F.octet_length("text") >= LENGTH).groupBy(digest.alias("digest"))

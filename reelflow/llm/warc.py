@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.arrow import slices
+from reelflow.llm.arrow import for_python, slices
 from reelflow.llm.common import broadcast_small, same, stored
 from reelflow.session import run_dir
 
@@ -74,7 +74,7 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
 
     copies = broadcast_small(stored(first_holders(pages, key, body)))
     digest = F.sha2(F.encode(F.coalesce(F.col("body"), F.lit("")), "utf-8"), 256)
-    rows = (pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(body).alias("body")).withColumn("own", digest)
+    rows = (for_python(pages).select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(body).alias("body")).withColumn("own", digest)
             .join(copies, same(F.col("key"), F.col("copy")) & (F.col("own") == F.col("digest")), "left"))
     return stored(rows.select("key", "url", "body", "refers_to").mapInArrow(run, "path string"))
 
