@@ -14,6 +14,7 @@ import heapq
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Pieces up to this many bytes are remembered, and this many of them.
-SHORT, REMEMBERED = 48, 150_000
+SHORT, REMEMBERED = 48, 250_000
+NO_RANK = 1 << 62
 
 
 @lru_cache(maxsize=1)
@@ -65,10 +67,25 @@ def piece_starts(points: np.ndarray) -> np.ndarray:
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of a piece: the pair of lowest rank is merged first, the leftmost among equals."""
+    """Token ids of a piece: the pair of lowest rank is merged first, the leftmost among equals.
+
+    Long pieces keep their pairs in a heap, so that the time grows little faster than their length.
+    """
     if piece in ranks:
         return [ranks[piece]]
     n = len(piece)
+    if n <= SHORT:
+        parts = [piece[i: i + 1] for i in range(n)]
+        found = [ranks.get(piece[i: i + 2], NO_RANK) for i in range(n - 1)]
+        while found and (best := min(found)) < NO_RANK:
+            i = found.index(best)
+            parts[i: i + 2] = [parts[i] + parts[i + 1]]
+            del found[i]
+            if i:
+                found[i - 1] = ranks.get(parts[i - 1] + parts[i], NO_RANK)
+            if i < len(found):
+                found[i] = ranks.get(parts[i] + parts[i + 1], NO_RANK)
+        return [ranks[p] for p in parts]
     after, before, end = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
     queue = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(piece[i: i + 2])) is not None]
     heapq.heapify(queue)
@@ -114,10 +131,8 @@ def encode_text(text: str, memory: Memory) -> list[int]:
         width = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
         starts = (np.cumsum(width) - width)[starts]
     cuts = [*starts.tolist(), len(raw)]
-    ids: list[int] = []
-    for a, b in zip(cuts, cuts[1:], strict=False):
-        ids += memory[raw[a:b]]
-    return ids
+    pieces = map(raw.__getitem__, map(slice, cuts, cuts[1:]))
+    return list(chain.from_iterable(map(memory.__getitem__, pieces)))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
