@@ -12,7 +12,8 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,25 @@ class RuleModel:
         return 1 / (1 + F.exp(-odds))
 
 
+def lasso(fired: np.ndarray, good: np.ndarray, share: np.ndarray, penalty: float = PENALTY,
+          steps: int = 5000) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a logistic regression with an L1 penalty, by accelerated proximal gradient.
+
+    `share` weighs the rows and sums to 1.  The intercept bears no penalty.
+    """
+    x = np.column_stack([np.ones(len(fired)), fired])
+    rate = 4 / np.linalg.eigvalsh((x * share[:, None]).T @ x)[-1]
+    shrink = rate * penalty * (np.arange(x.shape[1]) > 0)
+    weights = ahead = np.zeros(x.shape[1])
+    for step in range(steps):
+        moved = ahead - rate * (x.T @ (share * (1 / (1 + np.exp(-x @ ahead)) - good)))
+        last, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        ahead = weights + step / (step + 3) * (weights - last)
+        if np.abs(weights - last).max() < 1e-7:
+            break
+    return float(weights[0]), weights[1:]
+
+
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
         max_labelled: int = MAX_LABELLED) -> RuleModel:
     """Learn rules from at most `max_labelled` rows of `labels(key, label)`, joined with their texts.
@@ -100,7 +120,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(rows)
     forest = RandomForestClassifier(labelCol="good", numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(vectors)
     rules = sorted(set().union(*(tree_rules(t.toDebugString, STATISTICS) for t in forest.trees)))
-    fired = rows.select("good", *(holds(r).alias(f"r{i}") for i, r in enumerate(rules)))
-    fired = VectorAssembler(inputCols=fired.columns[1:], outputCol="features").transform(fired)
-    lasso = LogisticRegression(labelCol="good", elasticNetParam=1.0, regParam=PENALTY, maxIter=50).fit(fired)
-    return RuleModel(lasso.intercept, {r: float(w) for r, w in zip(rules, lasso.coefficients, strict=True) if w})
+    names = [f"r{i}" for i in range(len(rules))]
+    # Texts under the same rules are one weighted row, of which there are at most max_labelled.
+    fired = (rows.select("good", *(holds(r).alias(name) for name, r in zip(names, rules, strict=True)))
+             .groupBy("good", *names).agg(F.count(F.lit(1)).alias("texts")).orderBy("good", *names).toPandas())
+    base, weights = lasso(fired[names].to_numpy(), fired["good"].to_numpy(), fired["texts"].to_numpy() / n)
+    return RuleModel(base, {r: float(w) for r, w in zip(rules, weights, strict=True) if w})
