@@ -137,7 +137,7 @@ def scd2_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    batch = merges.staging_batch(_staging(spark, base_dir))
+    batch = layers.persist_batch(_staging(spark, base_dir), f"{run_dir(spark, 'merge_counts')}/batch")
     core = merges.count_actions(merges.upsert_core_labeled(_t(spark, base_dir, "core_videos"), batch, MERGE_NOW))
     hist = merges.count_actions(merges.scd2_merge_labeled(_t(spark, base_dir, "video_history"), batch, MERGE_NOW))
     return (core.select(F.lit("upsert_core").alias("merge"), "*")

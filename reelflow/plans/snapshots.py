@@ -83,7 +83,7 @@ def ingest_channel_snapshots(snapshots: DataFrame, core: DataFrame, out_dir: str
     from the videos of non-empty snapshots, when `save_to_db` is on.  Returns
     one row per distinct snapshot with what was written for it.
     """
-    distinct = distinct_rows(snapshots, "snapshots")
+    distinct = write_table(distinct_rows(snapshots, "snapshots"), f"{out_dir}/snapshots")
     if save_files:
         write_snapshot_archive(distinct, f"{out_dir}/archive", f"{out_dir}/quarantine", now)
     if save_to_db:
@@ -135,7 +135,7 @@ def extract_channel_snapshots(requests: DataFrame, responses: DataFrame, pages:
     """
     resolved = resolve_uploads_playlist(requests, responses)
     entries = playlist_first_n(requests, pages)
-    matched = matched_details(entries, video_pages)
+    matched = write_table(matched_details(entries, video_pages), f"{out_dir}/matched")
     has_entries = entries.select("request_id").distinct().withColumn("_has", F.lit(True))
     retrieved = matched.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     status_rows = (resolved.join(has_entries, "request_id", "left").join(retrieved, "request_id", "left")

@@ -27,5 +27,8 @@ def parse_feed(feed: DataFrame, with_presence: bool = False) -> DataFrame:
 
 
 def feed_records(feed: DataFrame) -> DataFrame:
-    """Distinct landed rows with their parsed record fields."""
-    return parse_feed(distinct_rows(feed, "staging_feed"))
+    """Distinct landed rows with their parsed record fields.
+
+    Records are parsed before copies are dropped, so only the fields that are used are shuffled.
+    """
+    return distinct_rows(parse_feed(feed), "staging_feed")

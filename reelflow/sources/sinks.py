@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
+def by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
+    """`df` with the rows of each partition folder brought together, so that few files are written.
+
+    Spark sizes the tasks at run time and splits a large folder over several.
+    """
+    return df.hint("rebalance", *(F.col(c) for c in columns))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write `df` as Parquet at `path` and return the written table."""
-    w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = by_partition(df, partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        w = df.write.mode(mode)
     w.parquet(path)
     return read_back(df, path)
 
@@ -36,7 +45,7 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None =
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of `path` that `df` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -58,6 +67,8 @@ def append_new(df: DataFrame, path: str, key: str, partition_by: list[str] | Non
     if table_exists(spark, path):
         existing = read_back(df.select(key), path).distinct()
         new = df.join(existing, key, "left_anti")
+    if partition_by:
+        new = by_partition(new, partition_by)
     obs = Observation("appended")
     w = new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
@@ -77,5 +88,5 @@ def remove_own_partitions(spark: SparkSession, table_path: str, column: str, val
             fs.delete(p, True)
 
 
-__all__ = ["write_table", "read_back", "write_json_lines", "overwrite_partitions", "table_exists", "append_new",
+__all__ = ["by_partition", "write_table", "read_back", "write_json_lines", "overwrite_partitions", "table_exists", "append_new",
            "remove_own_partitions"]
