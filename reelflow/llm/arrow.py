@@ -8,15 +8,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# Rows that Spark hands to a Python worker at once; its default of 10,000 is much memory for long texts.
-BATCH_ROWS = 1000
+# Rows and bytes that Spark hands to a Python worker at once; its defaults are much memory for long texts.
+BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20
 # Text that one step holds at a time; a longer single text is one step of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def for_python(df: DataFrame) -> DataFrame:
     """`df`, in a session that hands rows to Python in small batches."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df
 
 

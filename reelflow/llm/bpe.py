@@ -29,7 +29,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Pieces up to this many bytes are remembered, and this many of them.
-SHORT, REMEMBERED = 48, 250_000
+SHORT, REMEMBERED = 48, 60_000
 NO_RANK = 1 << 62
 
 

@@ -25,7 +25,7 @@ from reelflow.session import run_dir
 
 LENGTH, SAMPLE = 50, 20
 # Bytes hashed at once; passages across two blocks are seen by the first.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 NO_KEY = (1 << 63) - 1
 
 
