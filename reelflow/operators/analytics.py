@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from reelflow.functions.text import signed_integer
+
 SKETCH_BITS = 14  # log2 of the sketch buckets: 0.8% standard error, near exact for small groups
 
 
@@ -42,3 +44,26 @@ def approx_distinct_videos(feed_ids: DataFrame, sketch_bits: int = SKETCH_BITS)
     ids = feed_ids.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
     return ids.groupBy(F.lower("channel_handle").alias("channel"), F.to_date("extracted_at").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("video_id", F.lit(sketch_bits))).cast("double").alias("approx_videos"))
+
+
+def channel_growth_weekly(feed: DataFrame) -> DataFrame:
+    """Growth in views and likes per lower-cased channel and UTC week, summed over its videos.
+
+    A video grows from its last valid counter before the week, or else its first one in the week, to
+    its last one in the week.  Only non-negative integers are valid; a video without any that week
+    adds 0.  Copies of a record change nothing.  The window holds one row per video and week.
+    """
+    at = F.struct("extracted_at", "load_id", "pos")
+    counters = {"view": "view_count", "like": "like_count"}
+    recs = feed.where("video_id != ''").select(
+        F.lower("channel_handle").alias("channel"), F.to_date(F.date_trunc("week", "extracted_at")).alias("week_start"),
+        "video_id", at.alias("at"), *[signed_integer(F.col(c)).alias(n) for n, c in counters.items()])
+    weekly = recs.groupBy("channel", "week_start", "video_id").agg(
+        *[pick(n, F.when(F.col(n) >= 0, F.col("at"))).alias(f"{name}_{n}")
+          for n in counters for name, pick in (("first", F.min_by), ("last", F.max_by))])
+    earlier = Window.partitionBy("channel", "video_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    grown = weekly.select("channel", "week_start", *[
+        (F.col(f"last_{n}") - F.coalesce(F.last(f"last_{n}", ignorenulls=True).over(earlier), f"first_{n}")).alias(n)
+        for n in counters])
+    return grown.groupBy("channel", "week_start").agg(
+        F.count(F.lit(1)).alias("videos"), *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(f"{n}_growth") for n in counters])

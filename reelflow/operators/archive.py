@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from reelflow.functions.text import SIGNED_INTEGER_PATTERN, clean_handle, try_cast
-from reelflow.operators.sequence import global_rank
+from reelflow.functions.text import SIGNED_INTEGER_PATTERN, clean_handle, signed_integer, try_cast
+from reelflow.operators.sequence import global_rank, with_neighbours
 
 
 HISTORY_DEPTH = 50  # extractions kept per channel in its extraction history
@@ -224,3 +224,40 @@ def snapshot_archive_rows(archived: DataFrame, now) -> DataFrame:
                                                  "total_videos_retrieved", "quota_status", "videos")]),
                   JSON_OPTIONS).alias("payload"),
     )
+
+
+def extraction_instant(extraction_date: Column) -> Column:
+    """The instant of ISO date-time text, in UTC where it names no zone; null for other text."""
+    whole = F.regexp_replace(extraction_date, r"^([^T ]+[T ][0-9]{2}:[0-9]{2})(?!:[0-9]{2}(?:[.Z+-]|\z))", "$1:00")
+    return F.when(extraction_date.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(whole))
+
+
+def compare_extractions(snapshots: DataFrame) -> DataFrame:
+    """Each channel extraction against the one before it: new, gone, common and retitled videos, and views gained.
+
+    Extractions without videos or without a valid time take no part.  Every video meets its
+    counterpart in a group of its own, so lists of any length are compared in parallel.
+    """
+    valid = snapshots.withColumn("at", extraction_instant(F.col("extraction_date"))).where(
+        F.col("at").isNotNull() & (F.size("videos.video_id") > 0))
+    heads = valid.select("snapshot_id", F.lower("channel_handle").alias("channel"), "at").dropDuplicates(["snapshot_id"])
+    steps = with_neighbours(heads, "channel", ["at", "snapshot_id"], ["snapshot_id"], -1, "previous_").where(
+        "previous_snapshot_id is not null").select("snapshot_id", "channel", "previous_snapshot_id")
+    roles = steps.select(F.col("snapshot_id").alias("step"), F.inline(F.array(
+        F.struct(F.col("snapshot_id").alias("member"), F.lit(True).alias("current")),
+        F.struct(F.col("previous_snapshot_id").alias("member"), F.lit(False).alias("current")))))
+    videos = valid.select("snapshot_id", F.posexplode(F.arrays_zip("videos.video_id", "videos.title", "videos.view_count"))
+                          ).select("snapshot_id", "pos", "col.*").where("video_id != ''")
+    seen = F.struct("title", signed_integer(F.col("view_count")).alias("views"))
+    pairs = videos.join(roles, F.col("snapshot_id") == F.col("member")).groupBy("step", "video_id").agg(
+        F.max_by(seen, F.when(F.col("current"), F.col("pos"))).alias("now"),
+        F.max_by(seen, F.when(~F.col("current"), F.col("pos"))).alias("before"))
+    both = F.col("now").isNotNull() & F.col("before").isNotNull()
+    counts = pairs.groupBy("step").agg(
+        F.count_if(F.col("before").isNull()).alias("new_videos"), F.count_if(F.col("now").isNull()).alias("gone_videos"),
+        F.count_if(both).alias("common_videos"),
+        F.count_if(both & ~F.col("now.title").eqNullSafe(F.col("before.title"))).alias("retitled_videos"),
+        F.sum(F.col("now.views") - F.col("before.views")).alias("views_gained"))
+    numbers = ["new_videos", "gone_videos", "common_videos", "retitled_videos", "views_gained"]
+    return steps.join(counts, F.col("snapshot_id") == F.col("step"), "left").select(
+        "snapshot_id", "channel", "previous_snapshot_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in numbers])

@@ -85,14 +85,14 @@ EXTRACTION_HISTORY_SQL = (
     "WHERE rn <= 50"
 )
 
-LIST_EXTRACTIONS_SQL = (
-    "SELECT CAST(row_number() OVER (ORDER BY saved_at DESC, snapshot_id DESC) AS INT) AS rank, snapshot_id, channel, saved_at, "
-    f"extraction_date, videos_count FROM {ARCHIVED} WHERE channel = lower('QuillAndKettle')"
-)
+_RANKED = ("CAST(row_number() OVER (ORDER BY saved_at DESC, snapshot_id DESC) AS INT) AS rank, snapshot_id, channel, "
+           "saved_at, extraction_date, videos_count")
 
-LIST_EXTRACTIONS_BY_DAY_SQL = (
-    "SELECT CAST(row_number() OVER (ORDER BY saved_at DESC, snapshot_id DESC) AS INT) AS rank, snapshot_id, channel, saved_at, "
-    f"extraction_date, videos_count FROM ({DAILY_SNAPSHOT_SQL}) WHERE save_day = DATE '2025-11-15'"
+LIST_EXTRACTIONS_BY_DAY_SQL = f"SELECT {_RANKED} FROM ({DAILY_SNAPSHOT_SQL}) WHERE save_day = DATE '2025-11-15'"
+
+LIST_EXTRACTIONS_SQL = (
+    f"SELECT 'channel' AS listing, {_RANKED} FROM {ARCHIVED} WHERE channel = lower('QuillAndKettle') "
+    f"UNION ALL SELECT 'day' AS listing, * FROM ({LIST_EXTRACTIONS_BY_DAY_SQL})"
 )
 
 LOG_RETENTION_SQL = (

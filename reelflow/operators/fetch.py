@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reelflow.sources.responses import compact_columns, video_items
+from reelflow.sources.snapshots import saved_object
 
 
 def resolve_uploads_playlist(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -106,3 +107,37 @@ def build_snapshots(requests: DataFrame, resolved: DataFrame, matched: DataFrame
     return j.select("request_id", "channel_handle", F.col("requested_at").alias("extraction_time"),
                     F.col("max_videos").alias("total_videos_requested"),
                     F.size(videos).cast("bigint").alias("total_videos_retrieved"), videos.alias("videos"))
+
+
+def fetch_status(resolved: DataFrame, entries: DataFrame) -> DataFrame:
+    """The resolved requests with their outcome: ok, 'channel not found' or 'no videos'."""
+    listed = entries.select("request_id").distinct().withColumn("_listed", F.lit(True))
+    outcome = (F.when(F.col("status") != "ok", "channel not found")
+               .when(F.col("_listed").isNull(), "no videos").otherwise("ok"))
+    return resolved.join(listed, "request_id", "left").withColumn("status", outcome).drop("_listed")
+
+
+def snapshot_coverage(requests: DataFrame, pages: DataFrame, video_pages: DataFrame, files: DataFrame) -> DataFrame:
+    """Per request: videos requested, listed, retrieved, without details, saved and left out of its saved file.
+
+    The saved file is the request's last readable one; without one its three columns are null.  The
+    lists of ids are as long as one request's videos.
+    """
+    details = video_items(video_pages).select("request_id", F.col("item.id").alias("video_id"), F.lit(True).alias("found"))
+    listed = _first_entries(playlist_first_n(requests, pages)).join(details.distinct(), ["request_id", "video_id"], "left")
+    counts = listed.groupBy("request_id").agg(F.count(F.lit(1)).alias("listed"),
+                                              F.collect_list(F.when(F.col("found"), F.col("video_id"))).alias("retrieved_ids"))
+    videos = F.from_json(saved_object(F.col("content")), "videos ARRAY<STRUCT<video_id: STRING>>")
+    saved = files.select("request_id", "saved_at", "file_id", videos.alias("file")).where("file is not null").select(
+        "request_id", "saved_at", "file_id", F.coalesce("file.videos.video_id", F.array().cast("array<string>")).alias("ids"))
+    saved = saved.groupBy("request_id").agg(F.max_by(F.struct("file_id", F.array_distinct(F.array_compact("ids")).alias("ids")),
+                                                     F.struct("saved_at", "file_id")).alias("saved"))
+    retrieved = F.coalesce("retrieved_ids", F.array().cast("array<string>"))
+    n_listed = F.coalesce("listed", F.lit(0))
+    has_file = F.col("saved").isNotNull()
+    return requests.join(counts, "request_id", "left").join(saved, "request_id", "left").select(
+        "request_id", F.col("max_videos").alias("requested"), n_listed.cast("bigint").alias("listed"),
+        F.size(retrieved).cast("bigint").alias("retrieved"), (n_listed - F.size(retrieved)).cast("bigint").alias("missing_details"),
+        "save_files", F.col("saved.file_id").alias("saved_file_id"),
+        F.when(has_file, F.size("saved.ids")).cast("bigint").alias("saved_videos"),
+        F.when(has_file, F.size(F.array_except(retrieved, F.col("saved.ids")))).cast("bigint").alias("unsaved_videos"))

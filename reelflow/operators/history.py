@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from reelflow.operators.merges import flag_batch_keys
 from reelflow.operators.sequence import (
-    HOT_KEY_ROWS, global_index, neighbour, split_hot_keys, tracked_changed, with_neighbours,
+    HOT_KEY_ROWS, draw_sample, global_index, neighbour, split_hot_keys, tracked_changed, with_neighbours,
 )
 from reelflow.schemas import HISTORY_COLUMNS, TRACKED_FIELDS, TRACKED_METRIC_FIELDS
 
@@ -260,3 +260,18 @@ def cross_layer_consistency(core: DataFrame, history: DataFrame, tracked: list[s
              .when(F.col("_in_c").isNull(), "missing_in_core")
              .when(~F.col("c").eqNullSafe(F.col("h")), "tracked_mismatch"))
     return j.select(F.coalesce("c_id", "h_id").alias("video_id"), issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def repair_history(history: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """A sound history from a damaged one: per video one open version, without gaps, overlaps or empty steps.
+
+    Rows start at valid_from, or created_at without one; of rows with the same start the last updated
+    counts.  A row opens a version if it is the video's first or changes a tracked field, and the
+    version lasts until the next one starts.
+    """
+    rows = history.withColumn("start", F.coalesce("valid_from", "created_at"))
+    kept = rows.groupBy("video_id", "start").agg(
+        F.max_by(F.struct(*HISTORY_COLUMNS[1:17]), F.struct("updated_at")).alias("row")).select("video_id", "start", "row.*")
+    versions = versions_from_records(kept, "video_id", ["start"], "start", TRACKED_FIELDS, None, HISTORY_COLUMNS[:17],
+                                     hot_key_rows=hot_key_rows, key_sample=draw_sample(history, hot_key_rows or HOT_KEY_ROWS).select("video_id"))
+    return versions.withColumns({"created_at": F.col("valid_from"), "updated_at": F.coalesce("valid_to", "valid_from")}).select(*HISTORY_COLUMNS)

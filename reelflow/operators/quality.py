@@ -211,7 +211,7 @@ def layer_counts(staging: DataFrame, core: DataFrame, history: DataFrame) -> Dat
 
 
 def freshness_check(staging: DataFrame, core: DataFrame, history: DataFrame, now,
-                    max_age_hours: float = 48.0, recent_days: int = 30,
+                    max_age_hours: float = 24.0, recent_days: int = 30,
                     min_recent_pct: float = 10.0) -> DataFrame:
     """Freshness of each layer against an age and a percentage threshold.
 

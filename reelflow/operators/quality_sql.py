@@ -131,7 +131,7 @@ def _freshness(layer: str, src: str, col: str) -> str:
         f"count(*) FILTER (WHERE {col} >= {now} - INTERVAL 30 DAY AND {col} <= {now}) AS recent_rows, "
         f"CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE {col} >= {now} - INTERVAL 30 DAY AND {col} <= {now}) "
         f"* 100.0 / count(*), 2) END AS recent_pct, "
-        f"coalesce((epoch_us({now}) - epoch_us(max({col}))) / 3600000000.0 <= 48, false) AS fresh FROM {src}"
+        f"coalesce((epoch_us({now}) - epoch_us(max({col}))) / 3600000000.0 <= 24, false) AS fresh FROM {src}"
     )
 
 

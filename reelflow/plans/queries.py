@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reelflow.operators import analytics, archive, fetch, history, merges, quality, usage
 from reelflow.operators import standardize as std_ops
 from reelflow.operators.sequence import draw_sample
-from reelflow.plans import audit, layers, snapshots as snapjobs
+from reelflow.plans import audit, layers, reports, snapshots as snapjobs
 from reelflow.session import run_dir, use_utc
 from reelflow.sources.feed import feed_records, parse_feed
 from reelflow.sources.responses import flatten_items_compact as _compact
@@ -284,7 +284,10 @@ def extraction_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def list_extractions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return archive.list_extractions(_archived(spark, base_dir), LIST_HANDLE, None)
+    """Two listings: the extractions of one channel, and the daily snapshots of one day."""
+    archived = _archived(spark, base_dir)
+    return (archive.list_extractions(archived, LIST_HANDLE, None).select(F.lit("channel").alias("listing"), "*")
+            .unionByName(archive.list_extractions(archived, None, LIST_DAY).select(F.lit("day").alias("listing"), "*")))
 
 
 def list_extractions_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,3 +419,33 @@ def quota_admission_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.quota_admission_replay(_t(spark, base_dir, "fetch_requests"),
                                         distinct_rows(_t(spark, base_dir, "request_log"), "request_log"),
                                         QUOTA_ACCOUNT)
+
+
+def channel_growth_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.channel_growth_weekly(parse_feed(_t(spark, base_dir, "staging_feed")))
+
+
+# ---- extraction follow-up and monitoring ---------------------------------------
+
+def compare_extractions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return archive.compare_extractions(_t(spark, base_dir, "snapshots"))
+
+
+def snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fetch.snapshot_coverage(*[_t(spark, base_dir, name) for name in (
+        "fetch_requests", "playlist_pages", "video_pages", "snapshot_files")])
+
+
+def load_snapshot_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapjobs.load_snapshot_files(_t(spark, base_dir, "snapshot_files"), run_dir(spark, "load_snapshot_files"))
+
+
+def repair_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    repaired = history.repair_history(_t(spark, base_dir, "video_history"))
+    return write_table(repaired, f"{run_dir(spark, 'repair_history')}/history")
+
+
+def daily_operations_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    report = reports.daily_operations_report(*[_t(spark, base_dir, name) for name in (
+        "staging_feed", "fetch_requests", "channel_responses", "playlist_pages", "request_log")])
+    return write_table(report, f"{run_dir(spark, 'daily_operations_report')}/report")

@@ -8,17 +8,17 @@ from reelflow.operators.archive import (
     JSON_OPTIONS, daily_snapshot, extraction_log, land_raw_snapshots, log_retention, snapshot_archive_rows,
 )
 from reelflow.operators.fetch import (
-    build_snapshots, matched_details, playlist_first_n, resolve_uploads_playlist,
+    build_snapshots, fetch_status, matched_details, playlist_first_n, resolve_uploads_playlist,
 )
 from reelflow.operators.history import scd2_history_metrics
-from reelflow.operators.merges import replace_core
+from reelflow.operators.merges import patch_staging, replace_core
 from reelflow.operators.standardize import project_service_rows
 from reelflow.operators.usage import fetch_cost
 from reelflow.schemas import RAW_VIDEO_FIELDS, RAW_VIDEO_STRUCT
 from reelflow.sources.sinks import (
     append_new, overwrite_partitions, read_back, remove_own_partitions, write_table,
 )
-from reelflow.sources.snapshots import read_snapshots, with_archive_columns
+from reelflow.sources.snapshots import read_snapshots, saved_object, snapshot_file_records, with_archive_columns
 from reelflow.sources.tables import distinct_rows
 
 ARCHIVE_COLUMNS = ["snapshot_id", "channel", "save_day", "archive_key", "data_type", "videos_count",
@@ -136,16 +136,13 @@ def extract_channel_snapshots(requests: DataFrame, responses: DataFrame, pages:
     resolved = resolve_uploads_playlist(requests, responses)
     entries = playlist_first_n(requests, pages)
     matched = write_table(matched_details(entries, video_pages), f"{out_dir}/matched")
-    has_entries = entries.select("request_id").distinct().withColumn("_has", F.lit(True))
     retrieved = matched.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
-    status_rows = (resolved.join(has_entries, "request_id", "left").join(retrieved, "request_id", "left")
+    status_rows = (fetch_status(resolved, entries).join(retrieved, "request_id", "left")
                    .join(requests.select("request_id", "max_videos"), "request_id"))
-    status = (F.when(F.col("status") != "ok", "channel not found")
-              .when(F.col("_has").isNull(), "no videos").otherwise("ok"))
     result = status_rows.select(
-        "request_id", "channel_handle", status.alias("status"),
+        "request_id", "channel_handle", "status",
         F.col("max_videos").alias("total_videos_requested"),
-        F.when(status == "ok", F.coalesce("_n", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("total_videos_retrieved"),
+        F.when(F.col("status") == "ok", F.coalesce("_n", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("total_videos_retrieved"),
         fetch_cost(F.col("max_videos")).cast("bigint").alias("cost"))
     result = write_table(result, f"{out_dir}/requests")
     ok_ids = result.where(F.col("status") == "ok").select("request_id")
@@ -158,3 +155,13 @@ def extract_channel_snapshots(requests: DataFrame, responses: DataFrame, pages:
     logged = with_archive_columns(to_archive.join(archived.select("snapshot_id"), "snapshot_id", "left_semi"))
     append_extraction_log(logged, f"{out_dir}/extraction_log")
     return result
+
+
+def load_snapshot_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Load saved snapshot files into a new staging table, and set unreadable files aside.
+
+    Files apply in the order they were saved and their videos in list order, like landed records.
+    A file that isn't one complete JSON object goes to the quarantine as a whole.
+    """
+    write_table(files.where(saved_object(F.col("content")).isNull()), f"{out_dir}/quarantine")
+    return write_table(patch_staging(snapshot_file_records(files)), f"{out_dir}/staging")

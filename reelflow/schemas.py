@@ -69,6 +69,8 @@ VIDEO_PAGES = (
     "statistics: STRUCT<viewCount: STRING, likeCount: STRING, commentCount: STRING>>>"
 )
 
+SNAPSHOT_FILES = "file_id BIGINT, request_id BIGINT, saved_at TIMESTAMP, content STRING"
+
 REQUEST_LOG = "call_id BIGINT, account STRING, ts TIMESTAMP, endpoint STRING, requests BIGINT"
 
 # Typed current-state (core) row: the 16 standardized columns plus handle and audit times.
@@ -124,6 +126,7 @@ TABLE_SCHEMAS = {
     "channel_responses": CHANNEL_RESPONSES,
     "playlist_pages": PLAYLIST_PAGES,
     "video_pages": VIDEO_PAGES,
+    "snapshot_files": SNAPSHOT_FILES,
     "request_log": REQUEST_LOG,
     "core_videos": CORE_VIDEOS,
     "video_history": VIDEO_HISTORY,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from reelflow.schemas import RAW_VIDEO_FIELDS
 from reelflow.sources.tables import distinct_rows
@@ -30,7 +30,7 @@ def read_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def videos_count() -> F.Column:
+def videos_count() -> Column:
     """Size of the video list, 0 when null.  Counting one leaf lets Parquet skip the rest."""
     return F.coalesce(F.size(F.col("videos.video_id")), F.lit(0)).cast("bigint")
 
@@ -92,3 +92,24 @@ def read_snapshot_files(spark, path: str, multiline: bool = True, mode: str = "F
         "total_videos_requested", F.coalesce(F.col("total_videos"), F.size("videos").cast("bigint")).alias("total_videos"),
         "total_videos_retrieved", "quota_status", "videos", meta["file_path"].alias("source_file"))
     return out.select(*SNAPSHOT_COLUMNS, "source_file")
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def saved_object(content: Column) -> Column:
+    """The text of a saved file if it is one complete JSON object, else null.
+
+    Read as the only element of a list, so that anything missing or following the object shows.
+    """
+    elements = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.when(content.rlike(r"^\s*\{") & (F.size(elements) == 1), content)
+
+
+def snapshot_file_records(files: DataFrame) -> DataFrame:
+    """The videos of readable snapshot files as landed records: one JSON object each, in list order."""
+    parsed = files.select("file_id", "saved_at", F.from_json(
+        saved_object(F.col("content")), "channel_handle STRING, videos ARRAY<STRING>").alias("file"))
+    return parsed.select(F.col("file_id").alias("load_id"), F.col("saved_at").alias("landed_at"),
+                         F.col("file.channel_handle").alias("channel_handle"),
+                         F.posexplode("file.videos").alias("pos", "doc")).where("doc is not null")
