@@ -165,6 +165,13 @@ def test_main_text(spark):
     assert got == {1: "Head\n\nOne two three & four\n\nFive", 2: "Only this page says so", 3: "And this one says that", 4: "", 5: "", 6: "y" * 3_000_000}
 
 
+def test_main_text_without_a_real_article_element(spark):
+    pages = [(1, "http://a.example/1", "<!-- <article> --><p>Said in full"), (2, "http://b.example/1", "<script>'<main >'</script><p>Said as well"),
+             (3, "http://c.example/1", "<aside><article>Another story</article></aside><p>The story")]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: "Said in full", 2: "Said as well", 3: "The story"}
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([*PAGES, (7, "http://c.example", PAGES[0][2]), (8, None, "short"), (9, None, "short")], "page_id long, url string, html string")
     chunks = warc.archive(pages).collect()
