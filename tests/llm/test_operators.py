@@ -172,6 +172,18 @@ def test_main_text_without_a_real_article_element(spark):
     assert got == {1: "Said in full", 2: "Said as well", 3: "The story"}
 
 
+def test_main_text_keeps_copied_articles_and_headings(spark):
+    menu = "".join(f"<li>{w}" for w in "Home News Sport Weather Culture Travel Food Shop Jobs".split())
+    story = " ".join(f"word{i}" for i in range(80))
+    other = " ".join(f"term{i}" for i in range(60))
+    pages = [(1, "http://a.example/1", f"<ul>{menu}</ul><h2>Summary</h2><p>{story}"), (2, "http://a.example/2", f"<ul>{menu}</ul><h2>Summary</h2><p>{story}"),
+             (3, "http://a.example/3", f"<ul>{menu}</ul><p>Before<h2>Summary</h2><p>{other}"),
+             (4, None, "<p>One two three four five six seven eight nine"), (5, None, "<p>One two three four five six seven eight ten<p>And more of it")]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: f"Summary\n\n{story}", 2: f"Summary\n\n{story}", 3: f"Before\n\nSummary\n\n{other}",
+                   4: "One two three four five six seven eight nine", 5: "One two three four five six seven eight ten\n\nAnd more of it"}
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([*PAGES, (7, "http://c.example", PAGES[0][2]), (8, None, "short"), (9, None, "short")], "page_id long, url string, html string")
     chunks = warc.archive(pages).collect()
