@@ -172,6 +172,14 @@ def test_main_text_without_a_real_article_element(spark):
     assert got == {1: "Said in full", 2: "Said as well", 3: "The story"}
 
 
+def test_main_text_keeps_sections_with_telling_names(spark):
+    links = "<div class='post related'>Read these other stories of our paper next week</div>"
+    pages = [(1, "http://a.example/1", f"<article><section id='social-history'>How people lived</section><div class='x ad'>Buy</div>{links}</article>"),
+             (2, "http://a.example/2", f"<article><section id=related-work>What others found</section><div class='search'>Where we looked</div>{links}</article>")]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: "How people lived", 2: "What others found\n\nWhere we looked"}
+
+
 def test_main_text_keeps_copied_articles_and_headings(spark):
     menu = "".join(f"<li>{w}" for w in "Home News Sport Weather Culture Travel Food Shop Jobs".split())
     story = " ".join(f"word{i}" for i in range(80))
