@@ -128,6 +128,14 @@ def test_shared_passages_are_found(docs):
     assert not [p for p in pairs if p[0] < 25]
 
 
+def test_every_place_of_a_shared_passage_is_named(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    once, twice = f"{words('a', 40)} {words('p', 60)}", f"{words('p', 60)} {words('b', 400)} {words('p', 60)}"
+    for texts, side in (((once, twice), "start"), ((twice, once), "other_start")):
+        found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        assert len(found) == 2 and [abs(r[side] - at) < 10 for r, at in zip(sorted(found, key=lambda r: r[side]), (0, 460), strict=True)] == [True, True]
+
+
 def test_fingerprints(docs, spark):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     texts = made_up_texts()
