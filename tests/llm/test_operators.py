@@ -128,6 +128,21 @@ def test_shared_passages_are_found(docs):
     assert not [p for p in pairs if p[0] < 25]
 
 
+def test_every_version_of_a_passage_is_shared(spark):
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, texts = words(50), []
+    for _ in range(200):
+        version = list(passage)
+        for at in rng.sample(range(50), 2):
+            version[at] = words(1)[0]
+        texts += [" ".join(words(30) + version + words(30)) for _ in range(2)]
+    order = rng.sample(range(400), 400)
+    rows = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    pairs = {(r["doc"], r["other"]) for r in passages.shared_passages(rows).collect()}
+    assert not [i for i in range(0, 400, 2) if (max(order[i:i + 2]), min(order[i:i + 2])) not in pairs]
+
+
 def test_every_place_of_a_shared_passage_is_named(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     once, twice = f"{words('a', 40)} {words('p', 60)}", f"{words('p', 60)} {words('b', 400)} {words('p', 60)}"
