@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import bpe, classifier, fingerprints, html, mixing, near_duplicates, passages, quality_rules, substrings, warc
+from reelflow.llm import (
+    bpe, classifier, divergence, fingerprints, html, mixing, near_duplicates, passages, pieces, quality_rules, spelling, substrings, warc,
+)
 from reelflow.llm.common import table
 
 
@@ -79,3 +83,27 @@ def find_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     found = passages.shared_passages(table(spark, base_dir, "documents"))
     return found.withColumnsRenamed({"doc": "doc_id", "other": "other_doc_id"})
+
+
+@F.pandas_udf("string")
+def _packed_digest(ids: pd.Series) -> pd.Series:
+    """SHA-256 of ids as little-endian 32-bit integers."""
+    return ids.map(lambda a: hashlib.sha256(a.astype("<u4").tobytes()).hexdigest())
+
+
+def encode_pieces(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece counts of every document, and digests of its piece ids and of the text decoded from them."""
+    model = pieces.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = pieces.decode(pieces.encode(table(spark, base_dir, "documents"), model), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _packed_digest("ids").alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def audit_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and the terms that mark each source."""
+    return divergence.divergence(table(spark, base_dir, "documents"))
+
+
+def group_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words with the far more frequent word that is one edit away, and where such steps lead."""
+    return spelling.variants(spelling.word_counts(table(spark, base_dir, "documents")))
