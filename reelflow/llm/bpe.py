@@ -27,9 +27,20 @@ from reelflow.llm.arrow import for_python, slices
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Unicode's White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# Letters and numbers that Unicode 16 added, as first and last code points; Python's own table may be older.
+ADDED_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+ADDED_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+    (0x1E5F1, 0x1E5FA),
+]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Pieces up to this many bytes are remembered, and this many of them.
-SHORT, REMEMBERED = 48, 60_000
+# Pieces up to this many bytes are remembered; each of two generations holds this many.
+SHORT, REMEMBERED = 48, 120_000
 NO_RANK = 1 << 62
 
 
@@ -37,6 +48,9 @@ NO_RANK = 1 << 62
 def code_point_classes() -> np.ndarray:
     kinds = {"L": LETTER, "N": NUMBER}
     table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    for kind, ranges in ((LETTER, ADDED_LETTERS), (NUMBER, ADDED_NUMBERS)):
+        for first, last in ranges:
+            table[first: last + 1] = kind
     table[WHITE_SPACE] = SPACE
     return table
 
@@ -109,15 +123,20 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Memory(dict):
-    """Ids of short pieces, merged when first asked for."""
+    """Ids of short pieces, merged when first asked for.
+
+    When it's full, its pieces become the older generation, from which those still in use come back.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.older: dict[bytes, list[int]] = {}
 
     def __missing__(self, piece: bytes) -> list[int]:
-        ids = merge(piece, self.ranks)
+        ids = self.older.get(piece) or merge(piece, self.ranks)
         if len(piece) <= SHORT:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -147,12 +166,12 @@ def lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, ids, and offsets, the byte at which each token ends.  Null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast(Memory(ranks))  # one vocabulary; a Python worker keeps what it has merged
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = Memory(shared.value)
-        width = np.zeros(max(shared.value.values(), default=0) + 1, np.int64)
-        for token, rank in shared.value.items():
+        memory = shared.value
+        width = np.zeros(max(memory.ranks.values(), default=0) + 1, np.int64)
+        for token, rank in memory.ranks.items():
             width[rank] = len(token)
         for part in slices(batches, "text"):
             coded = [np.array(encode_text(t or "", memory), np.int32) for t in part["text"].to_pylist()]

@@ -173,6 +173,21 @@ def test_bpe_equals_the_library_and_decodes(docs):
         assert r["ids"] == library.encode_ordinary(text) and bytes(r["decoded"]).decode() == text
 
 
+def test_classes_of_all_code_points_equal_the_library():
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for pattern, kind in ((r"\p{L}", bpe.LETTER), (r"\p{N}", bpe.NUMBER), (r"\s", bpe.SPACE)):
+        library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = bytes(library.encode_ordinary("".join(map(chr, points)))).decode()  # only what the pattern matches is encoded
+        assert list(map(ord, found)) == [c for c in points if bpe.code_point_classes()[c] == kind]
+
+
+def test_bpe_remembers_pieces_in_use(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 2)
+    memory = bpe.Memory({bytes([b]): b for b in range(256)})
+    for piece in (b"ab", b"cd", b"ab", b"ef", b"ab", b"gh", b"ij", b"ab"):
+        assert memory[piece] == list(piece) and len(memory) <= 2 and len(memory.older) <= 2
+
+
 PAGES = [
     (1, "http://a.example/1", "<html><head><title>T</title></head><body><nav>Menu</nav><div class='ad'>Buy</div><article><h1>Head</h1>"
         "<p>One <b>two</b><br>three &amp; four<p>Five</article><div id=comments>Me too</div><footer>End</footer></body>"),
