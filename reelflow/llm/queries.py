@@ -8,6 +8,7 @@ import os
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelflow.llm import (
     bpe, classifier, divergence, fingerprints, html, mixing, near_duplicates, passages, pieces, quality_rules, spelling, substrings, warc,
@@ -85,7 +86,7 @@ def find_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"doc": "doc_id", "other": "other_doc_id"})
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _packed_digest(ids: pd.Series) -> pd.Series:
     """SHA-256 of ids as little-endian 32-bit integers."""
     return ids.map(lambda a: hashlib.sha256(a.astype("<u4").tobytes()).hexdigest())
