@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelflow.functions.text import signed_integer
+from reelflow.sources.tables import distinct_rows
 
 PUBLISHED_AT_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -236,3 +237,29 @@ def freshness_check(staging: DataFrame, core: DataFrame, history: DataFrame, now
         ).withColumn("status", _status(~(F.col("fresh") & F.col("enough_recent"))))
     return (one(staging, "staging", "_ingested_at").unionByName(one(core, "core", "updated_at"))
             .unionByName(one(history, "history", "updated_at")))
+
+
+def landed_field_types(feed: DataFrame) -> DataFrame:
+    """Per field of the landed records and JSON type: records, and when the first and the last of them landed.
+
+    Records without the field count as 'absent'.  Records are first counted by shape, the types of all their
+    fields, so the fields that are missing are worked out for each shape and not for each record.  Of a name
+    repeated within a record the last value counts.  Text that isn't a JSON object has no fields.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    fields = F.map_entries(F.expr("try_cast(try_parse_json(doc) AS MAP<STRING, VARIANT>)"))
+
+    def typed(entry: Column) -> Column:
+        root = F.regexp_extract(F.schema_of_variant(entry["value"]), "^[A-Z]+", 0)
+        return F.struct(entry["key"].alias("field"), F.when(root == "VOID", "null").when(
+            root.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(root)).otherwise("number").alias("json_type"))
+
+    shape = F.array_sort(F.coalesce(F.transform(fields, typed), F.array().cast("array<struct<field:string,json_type:string>>")))
+    records = distinct_rows(feed.select("load_id", "pos", "landed_at", shape.alias("shape")), "staging_feed")
+    shapes = records.groupBy("shape").agg(F.count(F.lit(1)).alias("records"), F.min("landed_at").alias("first_landed"),
+                                          F.max("landed_at").alias("last_landed"))
+    known = shapes.agg(F.array_distinct(F.flatten(F.collect_set("shape.field"))).alias("known"))  # one row
+    absent = F.transform(F.array_except("known", "shape.field"), lambda f: F.struct(f.alias("field"), F.lit("absent").alias("json_type")))
+    return (shapes.crossJoin(F.broadcast(known)).select(F.inline(F.concat("shape", absent)), "records", "first_landed", "last_landed")
+            .groupBy("field", "json_type").agg(F.sum("records").alias("records"), F.min("first_landed").alias("first_landed"),
+                                               F.max("last_landed").alias("last_landed")))

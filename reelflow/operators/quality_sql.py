@@ -142,3 +142,15 @@ FRESHNESS_CHECK_SQL = (
     "SELECT *, coalesce(recent_pct >= 10, false) AS enough_recent, "
     "CASE WHEN fresh AND coalesce(recent_pct >= 10, false) THEN 'PASSED' ELSE 'FAILED' END AS status FROM f"
 )
+
+LANDED_FIELD_TYPES_SQL = """
+WITH recs AS (SELECT load_id, pos, any_value(doc)::JSON AS doc, any_value(landed_at) AS landed_at FROM staging_feed GROUP BY ALL),
+fields AS (SELECT load_id, pos, landed_at, unnest(json_keys(doc)) AS field, doc FROM recs),
+typed AS (SELECT load_id, pos, landed_at, field, json_type(doc, '$."' || field || '"') AS t FROM fields),
+missing AS (SELECT r.load_id, r.pos, r.landed_at, n.field, 'absent' AS t FROM recs r, (SELECT DISTINCT field FROM fields) n
+            WHERE NOT list_contains(json_keys(r.doc), n.field)),
+named AS (SELECT landed_at, field, CASE WHEN t = 'absent' THEN t WHEN t = 'VARCHAR' THEN 'string'
+            WHEN t IN ('BOOLEAN', 'OBJECT', 'ARRAY', 'NULL') THEN lower(t) ELSE 'number' END AS json_type
+          FROM (SELECT * FROM typed UNION ALL SELECT * FROM missing))
+SELECT field, json_type, count(*) AS records, min(landed_at) AS first_landed, max(landed_at) AS last_landed FROM named GROUP BY ALL
+"""

@@ -15,7 +15,9 @@ from reelflow.operators.merges import (
     MAX_BROADCAST_KEYS, scd2_merge_labeled, staging_batch, upsert_core_labeled, upsert_staging,
 )
 from reelflow.operators.quality import validate_staging
+from reelflow.schemas import HISTORY_COLUMNS, VIDEO_HISTORY
 from reelflow.sources.sinks import write_table
+from reelflow.streaming.state import newest_parts, read_parts, version_parts, write_parts
 
 MERGE_COUNT_SCHEMA = "merge STRING, inserted BIGINT, modified BIGINT, total BIGINT"
 
@@ -61,11 +63,43 @@ def persist_batch(staging: DataFrame, path: str) -> DataFrame:
     return write_table(staging_batch(staging), path)
 
 
-def refresh_layers(spark: SparkSession, staging: DataFrame, core: DataFrame, history: DataFrame,
-                   now, out_dir: str) -> DataFrame:
+def _by_state(history: DataFrame) -> DataFrame:
+    return history.withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
+
+
+def import_history(history: DataFrame, path: str) -> None:
+    """Start a history table at `path` whose closed versions are kept apart from the open ones."""
+    write_parts(_by_state(history.select(*HISTORY_COLUMNS)), path, 0, "state")
+
+
+def read_history(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    """The history table at `path`: the newest open versions and all closed ones, or only those of one `state`."""
+    parts = version_parts(spark, path, "state")
+    newest = newest_parts(parts)
+    folders = [folder for _, value, folder in parts if state in (None, value) and (value == "closed" or folder == newest[value])]
+    return read_parts(spark, folders, VIDEO_HISTORY).select(*HISTORY_COLUMNS)
+
+
+def refresh_history(spark: SparkSession, path: str, batch: DataFrame, now, broadcast_keys: bool = False) -> MergeCounts:
+    """Type-2 merge of a batch into the history table at `path`.
+
+    Reads the open versions alone, and writes them anew beside the versions that this merge closes.  What earlier
+    merges closed is neither read nor written.  Both are one version of the table, which counts once it's complete.
+    """
+    version = 1 + max((v for v, _, _ in version_parts(spark, path, "state")), default=0)
+    labeled = scd2_merge_labeled(read_history(spark, path, "open"), batch, now, broadcast_keys=broadcast_keys)
+    df, obs = _observed(labeled, "scd2_history")
+    write_parts(_by_state(df.drop("_action")), path, version, "state")
+    m = obs.get
+    return MergeCounts("scd2_history", int(m.get("inserted") or 0), int(m.get("modified") or 0))
+
+
+def refresh_layers(spark: SparkSession, staging: DataFrame, core: DataFrame, history: DataFrame | None,
+                   now, out_dir: str, history_dir: str | None = None) -> DataFrame:
     """Daily refresh: one standardized batch merged into core (type 1) and history (type 2).
 
-    Writes `out_dir/core` and `out_dir/history` and returns the merge counts.
+    Writes `out_dir/core` and the next version of the history table at `history_dir` (default: `out_dir/history`), and
+    returns the merge counts.  `history` starts that table; pass None to go on with the one that is there.
     An empty staging table writes nothing and returns zeros.  The batch is
     counted from its written table; a batch within MAX_BROADCAST_KEYS has its
     keys broadcast, so neither core nor history is shuffled.
@@ -76,8 +110,10 @@ def refresh_layers(spark: SparkSession, staging: DataFrame, core: DataFrame, his
         return counts_frame(spark, [MergeCounts("upsert_core", 0, 0), MergeCounts("scd2_history", 0, 0)])
     small = rows <= MAX_BROADCAST_KEYS
     core_counts = write_merged(upsert_core_labeled(core, batch, now, small), f"{out_dir}/core", "upsert_core")
-    hist_counts = write_merged(scd2_merge_labeled(history, batch, now, broadcast_keys=small),
-                               f"{out_dir}/history", "scd2_history")
+    history_dir = history_dir or f"{out_dir}/history"
+    if history is not None:
+        import_history(history, history_dir)
+    hist_counts = refresh_history(spark, history_dir, batch, now, small)
     return counts_frame(spark, [core_counts, hist_counts])
 
 

@@ -449,3 +449,7 @@ def daily_operations_report(spark: SparkSession, base_dir: str) -> DataFrame:
     report = reports.daily_operations_report(*[_t(spark, base_dir, name) for name in (
         "staging_feed", "fetch_requests", "channel_responses", "playlist_pages", "request_log")])
     return write_table(report, f"{run_dir(spark, 'daily_operations_report')}/report")
+
+
+def landed_field_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.landed_field_types(_t(spark, base_dir, "staging_feed"))

@@ -42,6 +42,7 @@ ORACLE_SQL: dict[str, str] = {
     "check_rule_suite": qs.CHECK_RULE_SUITE_SQL,
     "validate_staging": qs.VALIDATE_STAGING_SQL,
     "invalid_rows": qs.INVALID_ROWS_SQL,
+    "landed_field_types": qs.LANDED_FIELD_TYPES_SQL,
     "layer_counts": qs.LAYER_COUNTS_SQL,
     "quality_report": qs.QUALITY_REPORT_SQL,
     "quality_audit": qs.QUALITY_REPORT_SQL,

@@ -100,10 +100,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def saved_object(content: Column) -> Column:
     """The text of a saved file if it is one complete JSON object, else null.
 
-    Read as the only element of a list, so that anything missing or following the object shows.
+    Read as the only element of a list and as a member of an object, so that anything missing or following the
+    text's own object shows: what closes the one too early doesn't close the other.
     """
     elements = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.when(content.rlike(r"^\s*\{") & (F.size(elements) == 1), content)
+    member = F.from_json(F.concat(F.lit('{"file":'), content, F.lit(',"end":1}')), "file string, end int", STRICT_JSON)
+    return F.when(content.rlike(r"^\s*\{") & (F.size(elements) == 1) & (member["end"] == 1), content)
 
 
 def snapshot_file_records(files: DataFrame) -> DataFrame:

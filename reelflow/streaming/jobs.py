@@ -3,9 +3,11 @@
 Every job keeps its progress in a checkpoint below the shared folder, so a
 stopped job resumes where it left off, and each landed row is merged once.
 
-- Staging is a streaming aggregation: the per-field patch fold is an
-  aggregate (`max_by` on each field's landing order), kept per video_id in the
-  state store; each micro-batch upserts the keys it changed.
+- Staging is partitioned by a hash of video_id.  The per-field patch fold is an
+  aggregate (`max_by` on each field's landing order), so a micro-batch folds its
+  records into the stored rows of the partitions it touches, and writes only these.
+- Saved snapshot files (JSON text) load into the same kind of staging table, with a
+  log of the files and a quarantine for unreadable ones.
 - The refresh applies each batch of files to staging, core and history with
   the one-pass merge-sequence operators, writing versioned state.
 - The daily snapshot and the quota state are streaming aggregations whose
@@ -27,9 +29,11 @@ from reelflow.schemas import (
 from reelflow.session import ensure_checkpoint_dir, run_dir, use_utc
 from reelflow.sources.feed import parse_feed
 from reelflow.sources.sinks import overwrite_partitions, read_back, table_exists
-from reelflow.sources.snapshots import with_archive_columns
+from reelflow.sources.snapshots import saved_object, snapshot_file_records, with_archive_columns
 from reelflow.sources.tables import read_table
-from reelflow.streaming.state import latest_version, read_latest, read_versions, version_path, write_version
+from reelflow.streaming.state import (
+    expire_parts, latest_version, newest_parts, read_latest, read_parts, read_versions, version_parts, version_path, write_parts, write_version,
+)
 
 ORDER_TYPE = "struct<landed_at:timestamp,load_id:bigint,pos:int>"
 FILES_PER_BATCH = 1000  # landed files per micro-batch; bounds each batch, and a key's rows in the refresh
@@ -80,32 +84,42 @@ def patch_aggregates() -> list:
     return [agg.alias(name) for name, agg in patch_fold()]
 
 
-STAGING_STATE_COLUMNS = STAGING_COLUMNS + ["_order"] + [f"_o_{f}" for f in PATCHED_FIELDS]
-
+# Hash partitions of the staging table: what one changed key costs a micro-batch.
+STAGING_PARTITIONS = 32
 
-def _upsert_by_key(prior: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace the rows of the updated video ids; other rows pass through unshuffled."""
-    kept = flag_batch_keys(prior, updates).where(F.col("_hit").isNull()).select(*prior.columns)
-    return kept.unionByName(updates.select(*prior.columns))
 
+def merge_patches(patches: DataFrame, staging_path: str, batch_id: int, partitions: int = STAGING_PARTITIONS) -> None:
+    """Fold patches into the staging table, reading and writing only the partitions of their keys.
 
-def staging_stream(feed_stream: DataFrame, staging_path: str, checkpoint: str):
+    The fold takes each field's latest value by landing order, so copies, replays and late records give the same rows.
+    A table keeps its number of partitions for good.
+    """
+    spark = patches.sparkSession
+    part = F.pmod(F.xxhash64("video_id"), F.lit(partitions))
+    new = patches.groupBy("video_id").agg(*patch_aggregates()).withColumn("part", part).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = {str(r["part"]) for r in new.select("part").distinct().collect()}  # at most `partitions` numbers
+    if touched:
+        stored = newest_parts(version_parts(spark, staging_path, "part", before=batch_id))
+        prior = read_parts(spark, [folder for value, folder in stored.items() if value in touched], _staging_state_schema(spark))
+        merged = prior.unionByName(new.drop("part")).groupBy("video_id").agg(*patch_aggregates())
+        write_parts(merged.withColumn("part", part), staging_path, batch_id, "part")
+    new.unpersist()
+
+
+def staging_stream(feed_stream: DataFrame, staging_path: str, checkpoint: str, partitions: int = STAGING_PARTITIONS):
     """Start the incremental staging ingest; returns the running query.
 
-    Keys changed by a micro-batch replace their rows in a new version of the
-    staging table.  Exact copies and replays leave the fold unchanged, and
-    records may arrive in any order: each field keeps its landing order.
+    Each micro-batch patches its records into the staging table.  Folders that two later batches have replaced
+    are deleted, if this run wrote them.
     """
-    spark = feed_stream.sparkSession
-    agg = patch_rows(feed_stream).groupBy("video_id").agg(*patch_aggregates())
-    state_schema = _staging_state_schema(spark)
+    spark, own = feed_stream.sparkSession, set()
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        prior = read_latest(spark, staging_path, state_schema, before=batch_id)
-        write_version(_upsert_by_key(prior, updates.select(*STAGING_STATE_COLUMNS)),
-                      staging_path, batch_id)
+    def merge(feed: DataFrame, batch_id: int) -> None:
+        merge_patches(patch_rows(feed), staging_path, batch_id, partitions)
+        own.add(batch_id)
+        expire_parts(spark, version_parts(spark, staging_path, "part"), own)
 
-    return (agg.writeStream.outputMode("update").foreachBatch(merge)
+    return (feed_stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -117,7 +131,8 @@ def _staging_state_schema(spark: SparkSession) -> str:
 
 def staging_table(spark: SparkSession, staging_path: str) -> DataFrame:
     """The current staging table kept by the streaming ingest."""
-    return read_latest(spark, staging_path, _staging_state_schema(spark)).select(*STAGING_COLUMNS)
+    folders = newest_parts(version_parts(spark, staging_path, "part")).values()
+    return read_parts(spark, list(folders), _staging_state_schema(spark)).select(*STAGING_COLUMNS)
 
 
 def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,6 +145,67 @@ def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging_table(spark, f"{out}/staging")
 
 
+# ---- saved snapshot files ----------------------------------------------------
+
+FILE_LOG_SCHEMA = "file_id BIGINT, request_id BIGINT, saved_at TIMESTAMP, status STRING, records BIGINT, ids ARRAY<STRING>"
+
+
+def read_text_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A folder of saved snapshot files, pretty-printed or not, as a stream of whole texts.
+
+    A file's id is a hash of its path, and its save time that of its last change; no request is known.
+    Spark passes over files of no length at all.
+    """
+    raw = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
+    return raw.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.lit(None).cast("bigint").alias("request_id"),
+                      F.col("_metadata.file_modification_time").alias("saved_at"), F.col("value").alias("content"))
+
+
+def snapshot_files_stream(files: DataFrame, out_dir: str, checkpoint: str, partitions: int = STAGING_PARTITIONS):
+    """Start loading saved snapshot files into staging as they arrive; returns the running query.
+
+    Writes `staging`, `quarantine` (files that aren't one JSON object, whole) and `files`, the log, below `out_dir`.
+    A replayed batch rewrites its own part of each.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        texts = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        readable = F.from_json(saved_object(F.col("content")), "videos ARRAY<STRUCT<video_id: STRING>>")
+        logged = texts.select("file_id", "request_id", "saved_at", readable.alias("file")).select(
+            "file_id", "request_id", "saved_at", F.when(F.col("file").isNull(), "quarantined").otherwise("loaded").alias("status"),
+            F.coalesce(F.size("file.videos"), F.lit(0)).cast("bigint").alias("records"),
+            F.array_distinct("file.videos.video_id").alias("ids"))
+        write_version(logged, f"{out_dir}/files", batch_id)
+        write_version(texts.where(saved_object(F.col("content")).isNull()), f"{out_dir}/quarantine", batch_id)
+        merge_patches(patch_rows(snapshot_file_records(texts)), f"{out_dir}/staging", batch_id, partitions)
+        texts.unpersist()
+
+    return files.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def file_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per loaded or quarantined file: its records, and the video ids that it brought first or that an earlier file had.
+
+    Files count in the order they were saved, however they arrived.
+    """
+    files = read_versions(spark, f"{out_dir}/files", FILE_LOG_SCHEMA, before=1 << 62)
+    held = files.select("file_id", F.struct("saved_at", "file_id").alias("at"), F.explode("ids").alias("video_id"))
+    first = held.groupBy("video_id").agg(F.min("at").getField("file_id").alias("file_id"))
+    brought = first.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"))
+    inserted = F.coalesce("inserted", F.lit(0))
+    return files.join(brought, "file_id", "left").select(
+        "file_id", "request_id", "saved_at", "status", "records", inserted.alias("inserted"),
+        (F.coalesce(F.size("ids"), F.lit(0)) - inserted).alias("updated"))
+
+
+def stream_snapshot_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the saved snapshot files into staging; return the load log."""
+    use_utc(spark)
+    out = run_dir(spark, "stream_snapshot_files")
+    snapshot_files_stream(read_stream(spark, f"{base_dir}/snapshot_files.parquet", "snapshot_files", FILES_PER_BATCH),
+                          out, f"{out}/checkpoint").awaitTermination()
+    return file_log(spark, out)
+
+
 # ---- incremental refresh of core and history --------------------------------
 
 def apply_files(records: DataFrame, core: DataFrame, history: DataFrame):

@@ -2,13 +2,17 @@
 
 A micro-batch writes the next state of each table to a folder named by its
 batch id and never touches older versions, so a replayed batch (foreachBatch
-is at-least-once) rewrites the same folder from the same prior state.
+is at-least-once) rewrites the same folder from the same prior state.  A version
+may also hold just the partitions that the batch touched; a reader then takes the
+newest folder of each partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelflow.sources.sinks import by_partition
+
 VERSION_PREFIX = "_v"
 
 
@@ -62,3 +66,43 @@ def write_version(df: DataFrame, table_path: str, batch_id: int) -> str:
     path = version_path(table_path, batch_id)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_parts(df: DataFrame, table_path: str, batch_id: int, column: str) -> str:
+    """Write a version that holds only some partitions of a table; the others stay in older versions."""
+    path = version_path(table_path, batch_id)
+    by_partition(df, [column]).write.mode("overwrite").partitionBy(column).parquet(path)
+    return path
+
+
+def version_parts(spark: SparkSession, table_path: str, column: str, before: int | None = None) -> list[tuple[int, str, str]]:
+    """(version, value, folder) of every partition in every complete version, the oldest first."""
+    p, fs = _fs(spark, table_path)
+    found = []
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        name = status.getPath().getName()
+        if not name.startswith(VERSION_PREFIX) or not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        version = int(name[len(VERSION_PREFIX):])
+        if before is None or version < before:
+            for part in fs.listStatus(status.getPath()):
+                if part.getPath().getName().startswith(f"{column}="):
+                    found.append((version, part.getPath().getName()[len(column) + 1:], part.getPath().toString()))
+    return sorted(found)
+
+
+def newest_parts(parts: list[tuple[int, str, str]]) -> dict[str, str]:
+    """The newest folder of every partition value."""
+    return {value: folder for _, value, folder in parts}
+
+
+def read_parts(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def expire_parts(spark: SparkSession, parts: list[tuple[int, str, str]], own: set[int]) -> None:
+    """Delete partition folders of the versions `own`, written by this run, that two newer versions have replaced."""
+    for i, (version, value, folder) in enumerate(parts):
+        if version in own and sum(later == value for _, later, _ in parts[i + 1:]) >= 2:
+            p, fs = _fs(spark, folder)
+            fs.delete(p, True)
