@@ -25,7 +25,7 @@ from reelflow.llm.bpe import lists
 
 SPACE = "▁"
 # Parts up to this many characters are remembered; each of two generations holds this many.
-SHORT, REMEMBERED = 48, 400_000
+SHORT, REMEMBERED = 48, 250_000
 NEVER = float("-inf")
 # A character of private use, in no piece: what follows it is merged as if it stood alone.
 GUARD = "\ue000"
@@ -111,31 +111,35 @@ class Vocabulary:
                 ids += map(self.byte_ids.__getitem__, piece.encode())
         return ids
 
-    def look_up(self, parts: set[str]) -> dict[str, bytes]:
-        """Packed ids of `parts`; new ones are merged, and compared with the library in one batch."""
-        found = {p: ids for p in parts if (ids := self.recent.get(p) or self.older.get(p))}
-        new = [p for p in parts if p not in found]
+    def learn(self, parts: set[str]) -> None:
+        """Merge new parts, and compare their ids with the library's in one batch."""
+        new = list(parts)
         ids = [self.merged(p) for p in new]
         theirs = self.library.encode([GUARD + p for p in new], num_threads=1)
         for part, own, whole in zip(new, ids, theirs, strict=True):
             if whole != self.guard + own:
                 raise ValueError(f"the library encodes {part!r} as {whole[len(self.guard):]}, not {own}; is the model of merge type?")
-        found.update((p, np.array(x, np.int32).tobytes()) for p, x in zip(new, ids, strict=True))
-        if len(self.recent) > REMEMBERED:
-            self.older, self.recent = self.recent, {}
-        self.recent.update((p, x) for p, x in found.items() if len(p) <= SHORT)
-        return found
+        self.recent.update((p, np.array(x, np.int32).tobytes()) for p, x in zip(new, ids, strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, between the begin and end ids that the model has."""
-        cut = [self.parts(t) for t in texts]
-        known = self.look_up({p for parts in cut for p in parts})
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        cut, known = [self.parts(t) for t in texts], self.recent
+        missing = {p for parts in cut for p in parts if p not in known}
+        again = missing & self.older.keys()
+        known.update((p, self.older[p]) for p in again)
+        self.learn(missing - again)
         start, stop = (np.array(e, np.int32).tobytes() for e in self.ends)
-        return [np.frombuffer(b"".join([start, *map(known.__getitem__, parts), stop]), np.int32) for parts in cut]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids that `encode` gave: begin and end ids and the leading space of the model go."""
-        text = b"".join(map(self.surfaces.__getitem__, ids)).decode(errors="each byte")
+        coded = [np.frombuffer(b"".join([start, *map(known.__getitem__, parts), stop]), np.int32) for parts in cut]
+        for part in missing:
+            if len(part) > SHORT:
+                del known[part]
+        return coded
+
+    def decode(self, surfaces: list[bytes]) -> str:
+        """The text of what the ids of a text stand for, without the leading space of the model."""
+        text = b"".join(surfaces).decode(errors="each byte")
         return text[1:] if text[:1] == " " and self.leading else text
 
 
@@ -183,7 +187,9 @@ def decode(tokens: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(shared.value)
         for part in slices(batches, "ids", count=pc.list_value_length):
-            texts = [known.decode(ids or []) for ids in part["ids"].to_pylist()]
+            found = list(map(known.surfaces.__getitem__, part["ids"].flatten().to_numpy().tolist()))
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(part["ids"]), 0).to_pylist()]).tolist()
+            texts = [known.decode(found[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)

@@ -132,18 +132,26 @@ def search(tree, vectors: np.ndarray, rows: np.ndarray, more: np.ndarray, less:
     yield from search(tree.above, vectors, rows[above], (more - up)[above], less[above])
 
 
-def one_edit(words: np.ndarray, longer: np.ndarray) -> np.ndarray:
-    """Whether the words of two byte matrices, row by row, differ by one replaced or, if `longer` is wider, one added letter."""
-    if words.shape[1] == longer.shape[1]:
-        return (words != longer).sum(1) == 1
-    # the letters before the added one stand in place, those after it one place further
-    start = np.logical_and.accumulate(words == longer[:, :-1], axis=1).sum(1)
-    end = np.logical_and.accumulate((words == longer[:, 1:])[:, ::-1], axis=1).sum(1)
-    return start + end >= words.shape[1]
+def one_edit(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which words (rows) and others (columns) one replaced letter sets apart, or one added letter if the others are longer.
+
+    Both hold a word in each column and a letter in each row, so that all pairs are compared letter by letter.
+    """
+    equal = np.ones((words.shape[1], others.shape[1]), bool)  # so far
+    edited = ~equal  # equal so far but for one edit
+    for i, letter in enumerate(words[:, :, None]):
+        same = letter == others[i]
+        if len(others) > len(words):
+            edited = (edited | equal) & (letter == others[i + 1])
+        else:
+            edited = edited & same | equal & ~same
+        equal &= same
+    return edited | equal if len(others) > len(words) else edited
 
 
-def _matrix(words: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)
+def _columns(words: list[bytes]) -> np.ndarray:
+    """Words of one length as the columns of a matrix."""
+    return np.ascontiguousarray(np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1).T)
 
 
 def _near(cell: pa.Table) -> pa.Table:
@@ -154,16 +162,17 @@ def _near(cell: pa.Table) -> pa.Table:
     found, asked = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if len(own):
         residents = [words[i] for i in own]
-        tree, text = build(letters(residents), np.arange(len(own)), BOX), _matrix(residents)
+        tree, text = build(letters(residents), np.arange(len(own)), BOX), _columns(residents)
         for gap in (0, 1):
             guests = np.flatnonzero(length == length[own[0]] + gap)
             visitors = [words[i] for i in guests]
-            one = np.ones(len(guests), np.int64)
+            if not visitors:
+                continue
+            one, asking = np.ones(len(guests), np.int64), _columns(visitors)
             for box, rows in search(tree, letters(visitors), np.arange(len(guests)), one - gap, one):
-                left, right = np.tile(box, len(rows)), np.repeat(rows, len(box))
-                hit = one_edit(text[left], _matrix([visitors[i] for i in rows])[np.repeat(np.arange(len(rows)), len(box))])
-                found.append(own[left[hit]])
-                asked.append(guests[right[hit]])
+                left, right = np.nonzero(one_edit(text[:, box], asking[:, rows]))
+                found.append(own[box[left]])
+                asked.append(guests[rows[right]])
     a, b = np.concatenate(found), np.concatenate(asked)
     back = length[b] > length[a]  # words of equal length ask each other; of the others only the longer one does
     word, near = pa.array(np.concatenate((b, a[back]))), pa.array(np.concatenate((a, b[back])))
