@@ -68,7 +68,12 @@ def _by_state(history: DataFrame) -> DataFrame:
 
 
 def import_history(history: DataFrame, path: str) -> None:
-    """Start a history table at `path` whose closed versions are kept apart from the open ones."""
+    """Start a history table at `path` whose closed versions are kept apart from the open ones.
+
+    A table that has been refreshed since is never started anew.
+    """
+    if any(version for version, _, _ in version_parts(history.sparkSession, path, "state")):
+        raise ValueError(f"{path} already holds a history table with later versions")
     write_parts(_by_state(history.select(*HISTORY_COLUMNS)), path, 0, "state")
 
 

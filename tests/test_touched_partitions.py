@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators import merges, quality
@@ -71,6 +72,8 @@ def test_refreshes_never_rewrite_closed_history(spark, sf001, tmp_path):
     assert rows(layers.read_history(spark, path), HISTORY_COLUMNS) == rows(expected, HISTORY_COLUMNS)
     assert closed and closed.items() < {f: t for f, t in written(path).items() if "state=closed" in f}.items()
     assert {r["merge"]: r["modified"] for r in counts}["scd2_history"] == renamed.count()
+    with pytest.raises(ValueError, match="later versions"):
+        layers.import_history(history, path)
 
 
 def made_up_files() -> dict[str, str]:
