@@ -3,8 +3,8 @@
 Texts are cut into pieces without regular expressions.  Every code point gets a class (letter,
 number, white space, other).  The splitter is an automaton over these classes whose transition
 functions, composed along the text, forget everything but the neighbouring classes; so the scan
-for its state is a comparison of shifted arrays.  Pieces are merged pair by pair by rank, and the
-merges of short pieces are remembered.
+for its state is a comparison of shifted arrays.  Pieces are merged pair by pair by rank, all new
+ones of a slice at once, and what short pieces gave is remembered.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from __future__ import annotations
 import base64
 import heapq
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.arrow import for_python, slices
+from reelflow.llm.merging import NO_SYMBOL, SHORT, STEP, Memory, PairMerges, packed
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Unicode's White_Space property.
@@ -39,9 +40,8 @@ ADDED_NUMBERS = [
     (0x1E5F1, 0x1E5FA),
 ]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Pieces up to this many bytes are remembered; each of two generations holds this many.
-SHORT, REMEMBERED = 48, 120_000
-NO_RANK = 1 << 62
+# Each of two generations of remembered pieces holds about this many.
+REMEMBERED = 250_000
 
 
 @lru_cache(maxsize=1)
@@ -81,25 +81,11 @@ def piece_starts(points: np.ndarray) -> np.ndarray:
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of a piece: the pair of lowest rank is merged first, the leftmost among equals.
+    """Token ids of a long piece: the pair of lowest rank is merged first, the leftmost among equals.
 
-    Long pieces keep their pairs in a heap, so that the time grows little faster than their length.
+    The pairs are kept in a heap, so that the time grows little faster than the length.
     """
-    if piece in ranks:
-        return [ranks[piece]]
     n = len(piece)
-    if n <= SHORT:
-        parts = [piece[i: i + 1] for i in range(n)]
-        found = [ranks.get(piece[i: i + 2], NO_RANK) for i in range(n - 1)]
-        while found and (best := min(found)) < NO_RANK:
-            i = found.index(best)
-            parts[i: i + 2] = [parts[i] + parts[i + 1]]
-            del found[i]
-            if i:
-                found[i - 1] = ranks.get(parts[i - 1] + parts[i], NO_RANK)
-            if i < len(found):
-                found[i] = ranks.get(parts[i] + parts[i + 1], NO_RANK)
-        return [ranks[p] for p in parts]
     after, before, end = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
     queue = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(piece[i: i + 2])) is not None]
     heapq.heapify(queue)
@@ -122,36 +108,43 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Memory(dict):
-    """Ids of short pieces, merged when first asked for.
-
-    When it's full, its pieces become the older generation, from which those still in use come back.
-    """
+class Encoder:
+    """Ranks of a vocabulary, with the ids of the pieces seen lately."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.older: dict[bytes, list[int]] = {}
-
-    def __missing__(self, piece: bytes) -> list[int]:
-        ids = self.older.get(piece) or merge(piece, self.ranks)
-        if len(piece) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
-def encode_text(text: str, memory: Memory) -> list[int]:
-    """Token ids of a text."""
+        self.byte_ids = np.array([ranks.get(bytes([b]), NO_SYMBOL) for b in range(256)])
+        self.merges = PairMerges((ranks[t[:i]], ranks[t[i:]], rank, rank) for t, rank in ranks.items()
+                                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self.memory = Memory(REMEMBERED)
+
+    def learn(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """Packed ids of pieces, which come shortest first."""
+        short = bisect_right(pieces, SHORT, key=len)
+        for start in range(0, short, STEP):
+            some = pieces[start: min(start + STEP, short)]
+            symbols = self.byte_ids[np.frombuffer(b"".join(some), np.uint8)]
+            if symbols.min() == NO_SYMBOL:
+                raise ValueError("the vocabulary has no tokens for some single bytes")
+            coded = packed(*self.merges.merge(symbols, np.array(list(map(len, some)))))
+            yield from (ids if (rank := self.ranks.get(piece)) is None else rank.to_bytes(4, "little") for piece, ids in zip(some, coded, strict=True))
+        for piece in pieces[short:]:
+            yield np.array([self.ranks[piece]] if piece in self.ranks else merge(piece, self.ranks), np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of every text."""
+        return [np.frombuffer(ids, np.int32) for ids in self.memory.look_up(list(map(pieces_of, texts)), self.learn)]
+
+
+def pieces_of(text: str) -> list[bytes]:
+    """The pieces of a text, within which tokens are merged."""
     raw, points = text.encode(), np.frombuffer(text.encode("utf-32-le"), np.uint32)
     starts = piece_starts(points)
     if len(raw) != len(text):
         width = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
         starts = (np.cumsum(width) - width)[starts]
     cuts = [*starts.tolist(), len(raw)]
-    pieces = map(raw.__getitem__, map(slice, cuts, cuts[1:]))
-    return list(chain.from_iterable(map(memory.__getitem__, pieces)))
+    return list(map(raw.__getitem__, map(slice, cuts, cuts[1:])))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -166,15 +159,15 @@ def lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, ids, and offsets, the byte at which each token ends.  Null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(Memory(ranks))  # one vocabulary; a Python worker keeps what it has merged
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))  # one vocabulary; a Python worker keeps what it has merged
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = shared.value
-        width = np.zeros(max(memory.ranks.values(), default=0) + 1, np.int64)
-        for token, rank in memory.ranks.items():
+        encoder = shared.value
+        width = np.zeros(max(encoder.ranks.values(), default=0) + 1, np.int64)
+        for token, rank in encoder.ranks.items():
             width[rank] = len(token)
         for part in slices(batches, "text"):
-            coded = [np.array(encode_text(t or "", memory), np.int32) for t in part["text"].to_pylist()]
+            coded = encoder.encode([t or "" for t in part["text"].to_pylist()])
             ends = np.cumsum([0, *map(len, coded)])
             offsets = [np.cumsum(width[ids]) for ids in coded]
             yield pa.RecordBatch.from_arrays(

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import codecs
 import heapq
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,33 +24,21 @@ from sentencepiece import SentencePieceProcessor
 
 from reelflow.llm.arrow import for_python, slices
 from reelflow.llm.bpe import lists
+from reelflow.llm.merging import NO_SYMBOL, SHORT, STEP, Memory, PairMerges, packed
 
 SPACE = "▁"
-# Parts up to this many characters are remembered; each of two generations holds this many.
-SHORT, REMEMBERED = 48, 250_000
-NEVER = float("-inf")
+# Each of two generations of remembered parts holds about this many.
+REMEMBERED = 250_000
 # A character of private use, in no piece: what follows it is merged as if it stood alone.
 GUARD = "\ue000"
 
 
 def merge(part: str, scores: dict[str, float]) -> list[str]:
-    """The pieces of a part: the adjacent pair of highest score is merged first, the leftmost among equals.
+    """The pieces of a long part: the adjacent pair of highest score is merged first, the leftmost among equals.
 
-    A short part's agenda is a list in the order of the text; a long one's is a heap, so that the time
-    grows little faster than the length.
+    The agenda is a heap, so that the time grows little faster than the length.
     """
     n, symbols = len(part), list(part)
-    if n <= SHORT:
-        agenda = [scores.get(part[i: i + 2], NEVER) for i in range(n - 1)]
-        while agenda and (best := max(agenda)) > NEVER:
-            i = agenda.index(best)
-            symbols[i] += symbols.pop(i + 1)
-            del agenda[i]
-            if i:
-                agenda[i - 1] = scores.get(symbols[i - 1] + symbols[i], NEVER)
-            if i < len(agenda):
-                agenda[i] = scores.get(symbols[i] + symbols[i + 1], NEVER)
-        return symbols
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     heap = [(-scores[pair], i, pair) for i in range(n - 1) if (pair := part[i: i + 2]) in scores]
     heapq.heapify(heap)
@@ -87,13 +77,23 @@ class Vocabulary:
         self.apart = np.ones((len(known) + 1, len(known) + 1), bool)
         for a, b in joined:
             self.apart[self.classes[ord(a)], self.classes[ord(b)]] = False
-        self.guard = self.library.encode(GUARD)
+        self.guard = array("i", self.library.encode(GUARD)).tobytes()
         self.leading = self.library.normalize("x").startswith(SPACE)
         self.surfaces = [b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for b, i in byte.items():
             self.surfaces[i] = bytes([b])
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # A character without a piece has a symbol above those of the pieces.
+        self.symbols = np.arange(0x110000) + len(pieces)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        turns = {score: turn for turn, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        self.merges = PairMerges((self.symbol(p[:i]), self.symbol(p[i:]), turns[self.scores[p]], whole) for p, whole in self.ids.items()
+                                 for i in range(1, len(p)) if self.symbol(p[:i]) >= 0 and self.symbol(p[i:]) >= 0)
+        self.memory = Memory(REMEMBERED)
+
+    def symbol(self, piece: str) -> int:
+        return int(self.symbols[ord(piece)]) if len(piece) == 1 else self.ids.get(piece, NO_SYMBOL)
 
     def parts(self, text: str) -> list[str]:
         """The normalized text, cut where no piece reaches across."""
@@ -102,40 +102,40 @@ class Vocabulary:
         cuts = [0, *(np.flatnonzero(self.apart[kinds[:-1], kinds[1:]]) + 1).tolist(), len(text)]
         return list(map(text.__getitem__, map(slice, cuts, cuts[1:]))) if text else []
 
-    def merged(self, part: str) -> list[int]:
+    def merged(self, parts: list[str]) -> Iterator[bytes]:
+        """Packed ids of parts, which come shortest first; characters without a piece give those of their bytes."""
+        short, size = bisect_right(parts, SHORT, key=len), len(self.surfaces)
+        for start in range(0, short, STEP):
+            some = parts[start: min(start + STEP, short)]
+            symbols = self.symbols[np.frombuffer("".join(some).encode("utf-32-le"), np.uint32)]
+            ids, counts = self.merges.merge(symbols, np.array(list(map(len, some))))
+            for part, coded in zip(some, packed(ids, counts), strict=True):
+                yield coded if max(memoryview(coded).cast("i")) < size else self.pieces_or_bytes(merge(part, self.scores))
+        for part in parts[short:]:
+            yield self.pieces_or_bytes(merge(part, self.scores))
+
+    def pieces_or_bytes(self, found: list[str]) -> bytes:
         ids: list[int] = []
-        for piece in merge(part, self.scores):
+        for piece in found:
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids += map(self.byte_ids.__getitem__, piece.encode())
-        return ids
+        return np.array(ids, np.int32).tobytes()
 
-    def learn(self, parts: set[str]) -> None:
+    def learn(self, parts: list[str]) -> list[bytes]:
         """Merge new parts, and compare their ids with the library's in one batch."""
-        new = list(parts)
-        ids = [self.merged(p) for p in new]
-        theirs = self.library.encode([GUARD + p for p in new], num_threads=1)
-        for part, own, whole in zip(new, ids, theirs, strict=True):
-            if whole != self.guard + own:
-                raise ValueError(f"the library encodes {part!r} as {whole[len(self.guard):]}, not {own}; is the model of merge type?")
-        self.recent.update((p, np.array(x, np.int32).tobytes()) for p, x in zip(new, ids, strict=True))
+        coded = list(self.merged(parts))
+        theirs = self.library.encode([GUARD + p for p in parts], num_threads=1)
+        for part, own, whole in zip(parts, coded, theirs, strict=True):
+            if array("i", whole).tobytes() != self.guard + own:
+                raise ValueError(f"the library encodes {part!r} as {whole[len(self.guard) // 4:]}; is the model of merge type?")
+        return coded
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, between the begin and end ids that the model has."""
-        if len(self.recent) > REMEMBERED:
-            self.older, self.recent = self.recent, {}
-        cut, known = [self.parts(t) for t in texts], self.recent
-        missing = {p for parts in cut for p in parts if p not in known}
-        again = missing & self.older.keys()
-        known.update((p, self.older[p]) for p in again)
-        self.learn(missing - again)
         start, stop = (np.array(e, np.int32).tobytes() for e in self.ends)
-        coded = [np.frombuffer(b"".join([start, *map(known.__getitem__, parts), stop]), np.int32) for parts in cut]
-        for part in missing:
-            if len(part) > SHORT:
-                del known[part]
-        return coded
+        return [np.frombuffer(start + ids + stop, np.int32) for ids in self.memory.look_up(list(map(self.parts, texts)), self.learn)]
 
     def decode(self, surfaces: list[bytes]) -> str:
         """The text of what the ids of a text stand for, without the leading space of the model."""

@@ -7,11 +7,12 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from reelflow.llm import bpe, classifier, fingerprints, html, mixing, near_duplicates, passages, quality_rules, queries, substrings, warc
+from reelflow.llm import bpe, classifier, fingerprints, html, merging, mixing, near_duplicates, passages, quality_rules, queries, substrings, warc
 from reelflow.llm.common import table
 from reelflow.llm.graph import components
 
@@ -181,11 +182,39 @@ def test_classes_of_all_code_points_equal_the_library():
         assert list(map(ord, found)) == [c for c in points if bpe.code_point_classes()[c] == kind]
 
 
-def test_bpe_remembers_pieces_in_use(monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED", 2)
-    memory = bpe.Memory({bytes([b]): b for b in range(256)})
-    for piece in (b"ab", b"cd", b"ab", b"ef", b"ab", b"gh", b"ij", b"ab"):
-        assert memory[piece] == list(piece) and len(memory) <= 2 and len(memory.older) <= 2
+def test_merging_equals_one_merge_at_a_time():
+    rng = random.Random(5)
+    ranks = {bytes([b]): b for b in range(256)}
+    while len(ranks) < 400:
+        joined = b"".join(rng.choices([t for t in ranks if t[0] in b"abc"], k=2))
+        if len(joined) < 9 and joined[0] in b"abc":
+            ranks.setdefault(joined, len(ranks))
+    parts = sorted({bytes(rng.choices(b"abcd", k=rng.randrange(1, 80))) for _ in range(2000)}, key=len)
+
+    def slowly(part):
+        tokens = [part[i: i + 1] for i in range(len(part))]
+        while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(tokens, tokens[1:])) if a + b in ranks]:
+            i = min(found)[1]
+            tokens[i: i + 2] = [tokens[i] + tokens[i + 1]]
+        return [ranks[t] for t in tokens]
+
+    got = [np.frombuffer(x, np.int32).tolist() for x in bpe.Encoder(ranks).learn(parts)]
+    assert got == [[ranks[p]] if p in ranks else slowly(p) for p in parts]
+    with pytest.raises(ValueError):
+        list(bpe.Encoder({b"a": 0}).learn([b"ab"]))
+
+
+def test_parts_in_use_are_remembered():
+    memory, learned = merging.Memory(2), []
+
+    def learn(parts):
+        learned.extend(parts)
+        return [p.encode() for p in parts]
+
+    for part in ("ab", "cd", "ab", "ef", "ab", "gh", "ij", "ab", "x" * 99):
+        assert memory.look_up([[part, part], []], learn) == [2 * part.encode(), b""]
+        assert len(memory.recent) <= 3 and len(memory.older) <= 3
+    assert learned == ["ab", "cd", "ef", "gh", "ij", "x" * 99] and "x" * 99 not in memory.recent
 
 
 PAGES = [
