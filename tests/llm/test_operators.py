@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -226,6 +227,27 @@ PAGES = [
 ]
 
 
+@pytest.mark.parametrize("page, blocks", [
+    ("<article>One<svg class='i'/> two<p>Three</article>", ["One two", "Three"]),
+    ("<article><p>One<p class='ad'>Buy<p>Two <span class=advert>now <span>or</span> never</span>three</article>", ["One", "Two three"]),
+    ("<article>One<ul><li>a<li class=ad>Buy<li>b</ul>Two</article>", ["One", "a", "b", "Two"]),
+    ("<article>One</article><article class='comment'>Me too</article>", ["One"]),
+    ("<nav>Menu <a>Home</a><article>One</article>", ["One"]),
+    ("<nav>Menu<nav>More<main>One</main><nav>Less</nav>", ["One"]),
+    ("<article>It <b it's>is</b> so<template>.</article>", ["It is so."]),
+    ("<article>One <b x", ["One"]),
+])
+def test_blocks_of_broken_or_unusual_markup(page, blocks):
+    assert html.text_blocks(page)[0] == blocks
+
+
+@pytest.mark.parametrize("tag", ["<b x ", "<!x ", "<b x='", '<b x="\'', "<svg>", "<div>", "</nav>", "<div></p>", "<p class=ad>", "<i class=ad>", "< ", "<!-- "])
+def test_time_grows_with_the_length_of_broken_markup(tag):
+    start = time.process_time()
+    html.text_blocks("<article>" + tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 20
+
+
 def test_main_text(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in html.main_text(pages).collect()}
