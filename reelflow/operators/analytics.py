@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from reelflow.functions.text import signed_integer
+from reelflow.functions.text import signed_integer, strip_unicode
+from reelflow.operators.sequence import with_neighbours
 
 SKETCH_BITS = 14  # log2 of the sketch buckets: 0.8% standard error, near exact for small groups
 
@@ -67,3 +68,30 @@ def channel_growth_weekly(feed: DataFrame) -> DataFrame:
         for n in counters])
     return grown.groupBy("channel", "week_start").agg(
         F.count(F.lit(1)).alias("videos"), *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(f"{n}_growth") for n in counters])
+
+
+def titled_views(feed: DataFrame) -> DataFrame:
+    """Feed records that have a video id, a title and a valid view count: their place in time, trimmed title and views."""
+    return feed.select("video_id", "extracted_at", "load_id", "pos", strip_unicode(F.col("title")).alias("title"),
+                       signed_integer(F.col("view_count")).alias("views")).where("video_id != '' and title != '' and views >= 0")
+
+
+def title_performance(records: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """Views that each video gained, in all and per day, in every period under one title.
+
+    `records` come from `titled_views` and are read more than once.  A period ends when the next
+    begins, the last one with the video's last record; a title that comes back starts a new period.
+    Copies of a record change nothing.  Videos with very many records are compared by a global row
+    index; the window that numbers the periods holds a row for each change of title only.
+    """
+    order = ["extracted_at", "load_id", "pos"]
+    before = with_neighbours(records, "video_id", order, ["title"], -1, "prev_", hot_key_rows)
+    starts = before.where(~F.col("title").eqNullSafe(F.col("prev_title")))
+    ends = records.groupBy("video_id").agg(F.max_by(F.struct("extracted_at", "views"), F.struct(*order)).alias("final"))
+    w = Window.partitionBy("video_id").orderBy(*order)
+    days = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(86_400_000_000.0)
+    return (starts.withColumns({"period": F.row_number().over(w), "next": F.lead(F.struct("extracted_at", "views")).over(w)})
+            .join(ends, "video_id").withColumn("end", F.coalesce("next", "final"))
+            .select("video_id", "period", "title", F.col("extracted_at").alias("started_at"), F.col("end.extracted_at").alias("ended_at"),
+                    (F.col("end.views") - F.col("views")).alias("views_gained"))
+            .withColumn("views_per_day", F.when(days > 0, F.col("views_gained") / days)))

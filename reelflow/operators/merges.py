@@ -205,3 +205,19 @@ def replace_core(core: DataFrame, service_rows: DataFrame) -> DataFrame:
           for x in CORE_COLUMNS], F.col("duration"))
     untouched = flag_batch_keys(core, winners).where(F.col("_hit").isNull()).select(*CORE_COLUMNS)
     return untouched.select(*CORE_COLUMNS, F.lit(None).cast("string").alias("duration")).unionByName(replaced)
+
+
+def reconcile(core: DataFrame, batch: DataFrame) -> DataFrame:
+    """Videos on which a standardized batch and core disagree, and in which columns.
+
+    issue is missing_in_core, missing_in_staging or changed.  Handles and merge times aren't compared.
+    Keys and values compare null-safe, so a null video_id is a key like any other.
+    """
+    compared = sorted(c for c in STANDARD_COLUMNS if c != "video_id")
+    c, b = (df.select(F.struct(*STANDARD_COLUMNS).alias(name), F.col("video_id").alias(f"{name}_id")) for df, name in ((core, "c"), (batch, "b")))
+    missing = F.when(F.col("c").isNull(), "missing_in_core").when(F.col("b").isNull(), "missing_in_staging")
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"c.{x}").eqNullSafe(F.col(f"b.{x}")), x) for x in compared]))
+    return (c.join(b, F.col("c_id").eqNullSafe(F.col("b_id")), "full_outer")
+            .select(F.coalesce("c_id", "b_id").alias("video_id"), F.coalesce(missing, F.lit("changed")).alias("issue"),
+                    F.when(missing.isNull(), changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+            .where("issue != 'changed' or size(changed_columns) > 0"))

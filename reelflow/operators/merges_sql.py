@@ -81,3 +81,13 @@ INCREMENTAL_REFRESH_SQL = (
     ", CASE WHEN bf._in THEN bf.last_at ELSE c.updated_at END AS updated_at"
     " FROM core_videos c FULL OUTER JOIN bf ON c.video_id IS NOT DISTINCT FROM bf.video_id"
 )
+
+RECONCILE_STAGING_CORE_SQL = (
+    f"WITH b AS (SELECT *, true AS there FROM ({BATCH})), c AS (SELECT *, true AS there FROM core_videos), "
+    "j AS (SELECT coalesce(c.video_id, b.video_id) AS video_id, CASE WHEN c.there IS NULL THEN 'missing_in_core' "
+    "WHEN b.there IS NULL THEN 'missing_in_staging' ELSE 'changed' END AS issue, list_filter(["
+    + ", ".join(f"CASE WHEN c.{x} IS DISTINCT FROM b.{x} THEN '{x}' END" for x in sorted(STD[1:]))
+    + "], lambda x: x IS NOT NULL) AS differing FROM c FULL OUTER JOIN b ON c.video_id IS NOT DISTINCT FROM b.video_id) "
+    "SELECT video_id, issue, CASE WHEN issue = 'changed' THEN differing ELSE CAST([] AS VARCHAR[]) END AS changed_columns "
+    "FROM j WHERE issue <> 'changed' OR len(differing) > 0"
+)

@@ -144,6 +144,11 @@ def merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(hist.select(F.lit("scd2_history").alias("merge"), "*")))
 
 
+def reconcile_staging_core(spark: SparkSession, base_dir: str) -> DataFrame:
+    batch = layers.persist_batch(_staging(spark, base_dir), f"{run_dir(spark, 'reconcile')}/batch")
+    return merges.reconcile(_t(spark, base_dir, "core_videos"), batch)
+
+
 def replace_core(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = std_ops.project_service_rows(_read_snapshots(_t(spark, base_dir, "snapshots")), keep_saved_at=True)
     return merges.replace_core(_t(spark, base_dir, "core_videos"), rows)
@@ -425,6 +430,11 @@ def channel_growth_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.channel_growth_weekly(parse_feed(_t(spark, base_dir, "staging_feed")))
 
 
+def title_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    records = analytics.titled_views(parse_feed(_t(spark, base_dir, "staging_feed")))
+    return analytics.title_performance(write_table(records, f"{run_dir(spark, 'title_performance')}/records"))
+
+
 # ---- extraction follow-up and monitoring ---------------------------------------
 
 def compare_extractions(spark: SparkSession, base_dir: str) -> DataFrame:

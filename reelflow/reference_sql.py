@@ -24,6 +24,7 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_core": mg.UPSERT_CORE_SQL,
     "scd2_history": mg.SCD2_HISTORY_SQL,
     "merge_counts": mg.MERGE_COUNTS_SQL,
+    "reconcile_staging_core": mg.RECONCILE_STAGING_CORE_SQL,
     "refresh_layers": mg.MERGE_COUNTS_SQL,
     "replace_core": mg.REPLACE_CORE_SQL,
     "incremental_refresh": mg.INCREMENTAL_REFRESH_SQL,
@@ -75,6 +76,7 @@ ORACLE_SQL: dict[str, str] = {
     "videos_without_details": fe.VIDEOS_WITHOUT_DETAILS_SQL,
     "channel_content_mix": an.CHANNEL_CONTENT_MIX_SQL,
     "recent_videos": an.RECENT_VIDEOS_SQL,
+    "title_performance": an.TITLE_PERFORMANCE_SQL,
     "quota_admission_replay": us.QUOTA_ADMISSION_REPLAY_SQL,
     "extract_channel_snapshots": fe.EXTRACT_CHANNEL_SNAPSHOTS_SQL,
     "build_snapshots": fe.BUILD_SNAPSHOTS_SQL,

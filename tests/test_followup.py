@@ -10,10 +10,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from reelflow.operators import analytics, archive, fetch, history
+from reelflow.operators import analytics, archive, fetch, history, merges
 from reelflow.plans import reports, snapshots
 from reelflow.schemas import (
-    CHANNEL_RESPONSES, FETCH_REQUESTS, HISTORY_COLUMNS, PLAYLIST_PAGES, REQUEST_LOG, SNAPSHOT_FILES, SNAPSHOTS, STAGING_FEED,
+    CHANNEL_RESPONSES, CORE_VIDEOS, FETCH_REQUESTS, HISTORY_COLUMNS, PLAYLIST_PAGES, REQUEST_LOG, SNAPSHOT_FILES, SNAPSHOTS, STAGING_FEED,
     TRACKED_FIELDS, VIDEO_HISTORY, VIDEO_PAGES,
 )
 from reelflow.sources.feed import parse_feed
@@ -53,6 +53,31 @@ def test_weekly_growth(spark):
                    ("ann", dt.date(2025, 9, 15), 2, -3, 0), ("bob", dt.date(2025, 9, 15), 1, 0, 0)]
 
 
+def test_views_gained_under_each_title(spark):
+    def seen(at, title, views, video="a"):
+        return "Ann", at, {"video_id": video, "title": title, "view_count": views}
+
+    landed = feed(spark, seen(day(1), " Old\u00a0", 10), seen(day(2), "Old", "15"), seen(day(3), "New", 20), seen(day(4), "New", "many"),
+                  seen(day(4), "", 1), seen(day(5), "Old", 60), seen(day(7), "Old", 50), seen(day(1), "Once", 3, "b"), seen(day(1), "x", 3, ""),
+                  seen(day(1), None, 3, "c"))
+    records = analytics.titled_views(parse_feed(landed.union(landed))).cache()
+    want = [("a", 1, "Old", day(1), day(3), 10, 5.0), ("a", 2, "New", day(3), day(5), 40, 20.0), ("a", 3, "Old", day(5), day(7), -10, -5.0),
+            ("b", 1, "Once", day(1), day(1), 0, None)]
+    assert rows(analytics.title_performance(records), "video_id", "period") == want
+    assert rows(analytics.title_performance(records, hot_key_rows=3), "video_id", "period") == want
+
+
+def test_staging_and_core_reconciled(spark):
+    def videos(*given):
+        return partial(spark, CORE_VIDEOS, [dict(zip(("video_id", "title", "tags", "view_count", "channel_handle"), v)) for v in given])
+
+    core = videos(("same", "t", ["x"], 1, "Ann"), ("changed", "t", ["x", "y"], None, "Ann"), ("old", "t", None, 1, "Ann"), (None, "t", None, 1, "Ann"))
+    batch = videos(("same", "t", ["x"], 1, "Bob"), ("changed", "t", ["y", "x"], 0, "Ann"), ("new", "t", None, 1, "Ann"), (None, "T", None, 1, "Ann"))
+    assert rows(merges.reconcile(core, batch), "video_id") == [
+        (None, "changed", ["title"]), ("changed", "changed", ["tags", "view_count"]), ("new", "missing_in_core", []), ("old", "missing_in_staging", [])]
+    assert rows(merges.reconcile(merges.upsert_core(core, batch, day(1)), batch), "video_id") == [("old", "missing_in_staging", [])]
+
+
 def test_compare_extractions(spark):
     def snap(i, date, *videos):
         return {"snapshot_id": i, "channel_handle": "Ann" if i % 2 else "ann", "extraction_date": date,
