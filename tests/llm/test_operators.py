@@ -227,6 +227,14 @@ PAGES = [
 ]
 
 
+def test_ratios_of_words_do_not_depend_on_the_size_of_the_corpus(spark):
+    texts = spark.createDataFrame([(1, "good words here good"), (2, "other words there"), (3, "bad bad $$$ words")], "doc_id long, text string")
+    trusted = spark.createDataFrame([(1,), (2,)], "doc_id long")
+    once = quality_rules.log_ratios(texts, trusted)
+    often = quality_rules.log_ratios(texts.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(10)))), trusted)
+    assert any(once) and often == pytest.approx(once)
+
+
 @pytest.mark.parametrize("page, blocks", [
     ("<article>One<svg class='i'/> two<p>Three</article>", ["One two", "Three"]),
     ("<article><p>One<p class='ad'>Buy<p>Two <span class=advert>now <span>or</span> never</span>three</article>", ["One", "Two three"]),
