@@ -28,7 +28,7 @@ from reelflow.llm.merging import NO_SYMBOL, SHORT, STEP, Memory, PairMerges, pac
 
 SPACE = "▁"
 # Each of two generations of remembered parts holds about this many.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 # A character of private use, in no piece: what follows it is merged as if it stood alone.
 GUARD = "\ue000"
 
