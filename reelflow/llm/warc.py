@@ -13,6 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +31,16 @@ HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Len
 CHUNKS = ("key {}, record_type string, refers_to {}, chunk bigint, data binary, bytes_so_far bigint, digest_so_far string, last boolean")
 
 
+def address(path: str) -> str:
+    """A path as Spark takes it, in the form that pyarrow takes: local folders plain, others as an encoded address."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    if scheme in ("file", "dbfs"):
+        return ("/dbfs/" if scheme == "dbfs" else "/") + rest.lstrip("/")
+    return ("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + quote(rest, safe="/:@")
+
+
 def first_holders(pages: DataFrame, key: str, body: str, least: int = MIN_SHARED_BYTES) -> DataFrame:
     """(copy, digest, refers_to) for each page whose payload a page with a smaller key has as well."""
     payload = F.encode(F.coalesce(F.col(body), F.lit("")), "utf-8")
@@ -57,7 +68,7 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
     Null pages have an empty payload.  Of equal payloads the smallest key is the response.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = fs.FileSystem.from_uri(folder)
+        store, top = fs.FileSystem.from_uri(address(folder))
         store.create_dir(top, recursive=True)
         name, out = f"{uuid.uuid4().hex}.warc.gz", None
         for part in slices(batches, "body"):
@@ -81,7 +92,7 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
 
 def inflated(path: str) -> Iterator[bytes]:
     """The content of a gzip file of many members, in pieces."""
-    store, inner = fs.FileSystem.from_uri(path)
+    store, inner = fs.FileSystem.from_uri(address(path))
     with store.open_input_stream(inner, compression=None) as file:
         unpack = zlib.decompressobj(wbits=31)
         while data := file.read(CHUNK_BYTES):
@@ -162,4 +173,4 @@ def read(paths: DataFrame, key_type: str = "bigint", with_data: bool = True) ->
 def archive(pages: DataFrame, key: str = "page_id", url: str = "url", body: str = "html", with_data: bool = True) -> DataFrame:
     """Write `pages` to new archives in the shared folder and read them back."""
     folder = run_dir(pages.sparkSession, "warc")
-    return read(write(pages, folder if ":" in folder else f"file://{folder}", key, url, body), pages.schema[key].dataType.simpleString(), with_data)
+    return read(write(pages, folder, key, url, body), pages.schema[key].dataType.simpleString(), with_data)

@@ -227,6 +227,15 @@ PAGES = [
 ]
 
 
+def test_archives_in_folders_of_any_kind(spark, tmp_path):
+    given = {"s3a://bucket/a b/c%d": "s3://bucket/a%20b/c%25d", "dbfs:/tmp/a b": "/dbfs/tmp/a b", "file:/tmp/a b": "/tmp/a b", "file:///tmp/x": "/tmp/x",
+             "/tmp/at 10:30": "/tmp/at 10:30", "hdfs://name:8020/x": "hdfs://name:8020/x"}
+    assert {path: warc.address(path) for path in given} == given
+    pages = spark.createDataFrame([(1, "http://a.example/", "text")], "page_id long, url string, html string")
+    for folder in (f"{tmp_path}/with space", f"file://{tmp_path}/with 100% space"):
+        assert [bytes(r["data"]) for r in warc.read(warc.write(pages, folder)).collect()] == [b"text"]
+
+
 def test_ratios_of_words_do_not_depend_on_the_size_of_the_corpus(spark):
     texts = spark.createDataFrame([(1, "good words here good"), (2, "other words there"), (3, "bad bad $$$ words")], "doc_id long, text string")
     trusted = spark.createDataFrame([(1,), (2,)], "doc_id long")
