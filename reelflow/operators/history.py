@@ -104,7 +104,7 @@ def scd2_history_metrics(service_rows: DataFrame, hot_key_rows: int | None = Non
 
 
 def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str] | None = None,
-                         only_touched: bool = False) -> DataFrame:
+                         only_touched: bool = False, opened_by: str | None = None) -> DataFrame:
     """History after a sequence of type-2 merges, computed in one pass.
 
     `seq` holds one row per key and merge: the standardized batch row with
@@ -115,6 +115,8 @@ def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str]
     the prior history are untouched, so closed rows are never shuffled.  With
     `only_touched` (for sequences covering few keys), open rows of keys outside
     `seq` are flagged off against its key set and pass through unshuffled.
+    `opened_by` names a further column for the `_seq` of the merge that opened a
+    version, null for versions that were there before.
     """
     tracked = tracked or TRACKED_FIELDS
     data_cols = [c for c in HISTORY_COLUMNS if c not in ("valid_from", "valid_to", "created_at", "updated_at")]
@@ -147,8 +149,10 @@ def apply_merge_sequence(history: DataFrame, seq: DataFrame, tracked: list[str]
         F.when(F.col("_close_at").isNotNull(), F.col("_close_at")).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(is_new, F.col("_now")).otherwise(F.col("created_at")).alias("created_at"),
         F.coalesce(F.col("_close_at"), F.when(is_new, F.col("_now")).otherwise(F.col("updated_at"))).alias("updated_at"),
+        *([F.when(is_new, F.col("_seq")).alias(opened_by)] if opened_by else []),
     )
-    return closed.select(*HISTORY_COLUMNS).unionByName(others.select(*HISTORY_COLUMNS)).unionByName(result)
+    before = closed.select(*HISTORY_COLUMNS).unionByName(others.select(*HISTORY_COLUMNS))
+    return before.unionByName(result, allowMissingColumns=opened_by is not None)
 
 
 def last_per_day(recs: DataFrame, day_col: str) -> DataFrame:

@@ -11,10 +11,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelflow.operators import analytics, archive, fetch, history, merges, quality, usage
+from reelflow.operators import analytics, anomalies, archive, best_record, fetch, history, merges, quality, usage
 from reelflow.operators import standardize as std_ops
 from reelflow.operators.sequence import draw_sample
-from reelflow.plans import audit, layers, reports, snapshots as snapjobs
+from reelflow.plans import audit, forget, guarded, layers, reports, snapshots as snapjobs
 from reelflow.session import run_dir, use_utc
 from reelflow.sources.feed import feed_records, parse_feed
 from reelflow.sources.responses import flatten_items_compact as _compact
@@ -463,3 +463,23 @@ def daily_operations_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landed_field_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.landed_field_types(_t(spark, base_dir, "staging_feed"))
+
+
+def guarded_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return guarded.guarded_refresh(_t(spark, base_dir, "staging_feed"), _t(spark, base_dir, "core_videos"),
+                                   _t(spark, base_dir, "video_history"), run_dir(spark, "guarded_refresh"))
+
+
+def merge_video_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    mentions = best_record.observations(*(_t(spark, base_dir, name) for name in ("staging_feed", "snapshots", "video_pages")))
+    return write_table(best_record.best_known(mentions), f"{run_dir(spark, 'merge_video_sources')}/videos")
+
+
+def forget_channel(spark: SparkSession, base_dir: str, handle: str = LIST_HANDLE) -> DataFrame:
+    return forget.forget_channel(lambda name: _t(spark, base_dir, name), handle, run_dir(spark, "forget_channel"))
+
+
+def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    records = feed_records(_t(spark, base_dir, "staging_feed"))
+    steps = write_table(anomalies.counter_steps(records), f"{run_dir(spark, 'detect_anomalies')}/steps")
+    return anomalies.detect_anomalies(records, steps)

@@ -11,8 +11,10 @@ from reelflow.operators import merges_sql as mg
 from reelflow.operators import quality_sql as qs
 from reelflow.operators import standardize_sql as std
 from reelflow.operators import usage_sql as us
+from reelflow.plans.forget_sql import FORGET_CHANNEL_SQL
 
 ORACLE_SQL: dict[str, str] = {
+    "forget_channel": FORGET_CHANNEL_SQL,
     "duration_seconds": std.DURATION_SECONDS_SQL,
     "normalize_published_at": std.NORMALIZE_PUBLISHED_AT_SQL,
     "classify_content": std.CLASSIFY_CONTENT_SQL,

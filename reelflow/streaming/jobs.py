@@ -208,7 +208,7 @@ def stream_snapshot_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- incremental refresh of core and history --------------------------------
 
-def apply_files(records: DataFrame, core: DataFrame, history: DataFrame):
+def apply_files(records: DataFrame, core: DataFrame, history: DataFrame, opened_by: str | None = None):
     """Apply landed files, in order of landed_at then load_id, to core and history.
 
     Per file: its records patch staging; the touched keys' staging rows,
@@ -218,7 +218,7 @@ def apply_files(records: DataFrame, core: DataFrame, history: DataFrame):
     operator applies all of a key's merges at once.  `core` and `history` hold
     the rows of the records' keys before any file.  Returns the next (core,
     history) and the persisted fold they share, to be released once they are
-    written.
+    written.  `opened_by` names a further column of history for the file that opened a version.
     """
     # one patch per key and file, folded map-side: the window below holds one row per file
     patches = patch_rows(records).groupBy("video_id", F.col("_order.landed_at").alias("_f_at"),
@@ -229,7 +229,7 @@ def apply_files(records: DataFrame, core: DataFrame, history: DataFrame):
         agg.over(running).alias(name) for name, agg in patch_fold()]).persist(StorageLevel.MEMORY_AND_DISK)
     seq = standardize(per_file, keep=["channel_handle", "_row_order"]).withColumns(
         {"_seq": F.col("_row_order"), "_now": F.col("_row_order.landed_at")}).drop("_row_order")
-    next_history = apply_merge_sequence(history, seq)
+    next_history = apply_merge_sequence(history, seq, opened_by=opened_by)
     data = [c for c in CORE_COLUMNS if c not in ("video_id", "created_at", "updated_at")]
     last = seq.groupBy("video_id").agg(
         F.max_by(F.struct(*data), "_seq").alias("l"), F.min("_now").alias("_first"), F.max("_now").alias("_last"))

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["staging_feed", "snapshots", "fetch_requests", "channel_responses", "playlist_pages",
-          "video_pages", "request_log", "core_videos", "video_history"]
+          "video_pages", "snapshot_files", "request_log", "core_videos", "video_history"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
