@@ -78,6 +78,24 @@ def global_index(df: DataFrame, order: list[str], name: str = "_g") -> DataFrame
         *[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_local")).alias(name))
 
 
+def running_totals(df: DataFrame, group: str, order: list[str], columns: list[str], prefix: str) -> DataFrame:
+    """Add `prefix + column`: the sum of each column over the group's rows up to this one, in `order`.
+
+    The rows are dealt by range, so a large group spreads over many tasks.  Each task sums its own stretch, and the sums
+    of the group's earlier stretches, one row for each group and task, are added.  `order` must be unique up to identical rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(n, group, *order).withColumn("_stretch", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(group).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy(group, "_stretch").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        F.col(group).alias("_group"), F.col("_stretch").alias("_at"), *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    own = Window.partitionBy(group, "_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = dealt.select("*", *[F.coalesce(F.sum(c).over(own), F.lit(0)).alias(f"{prefix}{c}") for c in columns])
+    return summed.join(before, (F.col("_stretch") == F.col("_at")) & F.col(group).eqNullSafe(F.col("_group"))).select(
+        *df.columns, *[(F.col(f"{prefix}{c}") + F.col(f"_{c}")).alias(f"{prefix}{c}") for c in columns])
+
+
 def neighbour(indexed: DataFrame, key: str, cols: list[str], step: int, prefix: str, index: str = "_g") -> DataFrame:
     """Add `prefix + col` holding the value of the row `step` places away with the same key, else null."""
     other = indexed.select((F.col(index) - step).alias(index), F.col(key).alias("_nkey"),

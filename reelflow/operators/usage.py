@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from reelflow.operators.sequence import running_totals
+
 # Units per request by endpoint name (exact match); every other name costs the default.
 ENDPOINT_COSTS = {"search": 100}
 DEFAULT_ENDPOINT_COST = 1
@@ -85,8 +87,9 @@ def quota_admission_replay(requests: DataFrame, distinct_log: DataFrame, account
     the day's earlier admitted requests; a request is admitted while 3 units
     remain.  Logged usage and earlier costs only grow through a day, so the
     admitted requests are a prefix of the day and `logged + all earlier costs`
-    decides admission; two running sums over one window per day replace the
-    sequential gate.  The log is pre-aggregated per timestamp first.
+    decides admission; running totals replace the sequential gate, and after the
+    prefix the admitted costs stay those of the whole day.  The log is pre-aggregated
+    per timestamp first, and a busy day is spread over many tasks.
     """
     log = request_units(distinct_log.where(F.col("account") == account)).groupBy("day", "ts").agg(
         F.sum("units").alias("units"))
@@ -97,16 +100,10 @@ def quota_admission_replay(requests: DataFrame, distinct_log: DataFrame, account
         log.select("day", "ts", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("request_id"),
                    F.lit(0).cast("bigint").alias("cost"), F.col("units").cast("bigint")))
     # at equal times requests sort before log rows, so only strictly earlier calls count
-    w = Window.partitionBy("day").orderBy("ts", "_kind", "request_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    ev = events.withColumns({
-        "_logged": F.sum("units").over(upto),
-        "_earlier_costs": F.coalesce(F.sum("cost").over(before), F.lit(0)),
-    }).where(F.col("_kind") == 0)
-    ev = ev.withColumn("admitted", F.col("_logged") + F.col("_earlier_costs") + FETCH_MIN_UNITS <= limit)
-    w2 = Window.partitionBy("day").orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_admitted_costs", F.coalesce(
-        F.sum(F.when(F.col("admitted"), F.col("cost")).otherwise(F.lit(0))).over(w2), F.lit(0)))
-    return ev.select("request_id", (F.col("_logged") + F.col("_admitted_costs")).cast("bigint").alias("usage_before"),
-                     "cost", "admitted")
+    ev = running_totals(events, "day", ["ts", "_kind", "request_id"], ["units", "cost"], "_total_").where("_kind = 0")
+    earlier = F.col("_total_cost") - F.coalesce("cost", F.lit(0))
+    ev = ev.withColumn("admitted", F.col("_total_units") + earlier + FETCH_MIN_UNITS <= limit)
+    days = ev.where("admitted").groupBy(F.col("day").alias("_day")).agg(F.sum("cost").alias("_admitted_costs"))
+    ev = ev.join(days, F.col("day").eqNullSafe(F.col("_day")), "left")
+    before = F.col("_total_units") + F.when(F.col("admitted"), earlier).otherwise(F.coalesce("_admitted_costs", F.lit(0)))
+    return ev.select("request_id", before.cast("bigint").alias("usage_before"), "cost", "admitted")

@@ -57,16 +57,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def own_partitions(table: DataFrame, df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows of a partitioned table in the partitions that `df` has rows for; no other folder is read.
+
+    The partition values reach the Spark driver, which keeps a list of the table's folders anyway.
+    """
+    if not partition_by:
+        return table
+    wanted = F.lit(False)
+    for values in df.select(*partition_by).distinct().collect():
+        same = F.lit(True)
+        for column, value in zip(partition_by, values, strict=True):
+            same = same & (F.col(column).isNull() if value is None else F.col(column) == F.lit(value))
+        wanted = wanted | same
+    return table.where(wanted)
+
+
 def append_new(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> int:
     """Append the rows of `df` whose `key` is not yet in the table at `path`.
 
-    Rerunning with the same input adds nothing.  Returns the rows appended.
+    Rerunning with the same input adds nothing.  In a partitioned table a key must always fall in the same partition:
+    only the partitions that `df` has rows for are read.  Returns the rows appended.
     """
     spark = df.sparkSession
     new = df
     if table_exists(spark, path):
-        existing = read_back(df.select(key), path).distinct()
-        new = df.join(existing, key, "left_anti")
+        existing = own_partitions(read_back(df.select(key, *(partition_by or [])), path), df, partition_by or [])
+        new = df.join(existing.select(key).distinct(), key, "left_anti")
     if partition_by:
         new = by_partition(new, partition_by)
     obs = Observation("appended")
@@ -88,5 +105,5 @@ def remove_own_partitions(spark: SparkSession, table_path: str, column: str, val
             fs.delete(p, True)
 
 
-__all__ = ["by_partition", "write_table", "read_back", "write_json_lines", "overwrite_partitions", "table_exists", "append_new",
+__all__ = ["by_partition", "write_table", "read_back", "write_json_lines", "overwrite_partitions", "table_exists", "own_partitions", "append_new",
            "remove_own_partitions"]

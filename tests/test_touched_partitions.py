@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators import merges, quality
+from reelflow.operators.sequence import running_totals
 from reelflow.plans import layers, snapshots as snapjobs
 from reelflow.schemas import HISTORY_COLUMNS, STAGING_COLUMNS
+from reelflow.sources import sinks
 from reelflow.sources.snapshots import saved_object
 from reelflow.sources.tables import read_table
 from reelflow.streaming import jobs
@@ -130,3 +132,31 @@ def test_field_types_of_mixed_records(spark):
                    ("title", "string"): (2, 0, 4), ("title", "null"): (1, 1, 1), ("title", "absent"): (2, 2, 3),
                    ("tags", "array"): (2, 0, 4), ("tags", "absent"): (3, 1, 3), ("a.b", "object"): (1, 2, 2), ("a.b", "absent"): (4, 0, 4),
                    ("live", "boolean"): (1, 2, 2), ("live", "absent"): (4, 0, 4)}
+
+
+def test_an_append_reads_only_the_days_of_its_batch(spark, tmp_path):
+    path, schema = str(tmp_path / "log"), "snapshot_id long, log_day date, note string"
+    day = lambda n: dt.date(2025, 9, n)
+    entries = lambda *found: spark.createDataFrame(list(found), schema)
+    assert sinks.append_new(entries(*[(n, day(n), "") for n in range(1, 9)], (9, None, "")), path, "snapshot_id", ["log_day"]) == 9
+    batch = entries((3, day(3), "again"), (10, day(3), "new"), (9, None, "again"), (11, None, "new"))
+    table = sinks.own_partitions(sinks.read_back(batch, path), batch, ["log_day"])
+    assert sorted(r["snapshot_id"] for r in table.collect()) == [3, 9] and len(table.inputFiles()) >= 2
+    scan = table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in scan and "PartitionFilters" in scan
+    assert sinks.append_new(batch, path, "snapshot_id", ["log_day"]) == 2
+    assert sinks.append_new(batch, path, "snapshot_id", ["log_day"]) == 0
+    assert sinks.append_new(entries(), path, "snapshot_id", ["log_day"]) == 0
+
+
+def test_running_totals_of_a_large_group_spread_over_tasks(spark):
+    found = [(g, n * 7919 % 5000, n % 11 if n % 5 else None) for g, size in (("busy", 5000), ("quiet", 3), (None, 40)) for n in range(size)]
+    events = spark.createDataFrame(found, "day string, at int, units long")
+    got = {(r["day"], r["at"]): r["sum_units"] for r in running_totals(events, "day", ["at"], ["units"], "sum_").collect()}
+    for group in ("busy", "quiet", None):
+        total = 0
+        for _, at, units in sorted((r for r in found if r[0] == group), key=lambda r: r[1]):
+            total += units or 0
+            assert got[group, at] == total
+    stretches = events.repartitionByRange(8, "day", "at").where("day = 'busy'").select(F.spark_partition_id()).distinct().count()
+    assert len(got) == len(found) and stretches == 8
