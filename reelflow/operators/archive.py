@@ -92,6 +92,11 @@ def channel_summary(archived: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("extractions"),
         F.max_by(F.struct("snapshot_id", "saved_at", "extraction_date", "videos_count", "total_views",
                           "quota_state"), order).alias("l"))
+    return _last_extractions(agg)
+
+
+def _last_extractions(agg: DataFrame) -> DataFrame:
+    """Spread each channel's last extraction `l` over columns."""
     return agg.select(
         "channel", "extractions", F.col("l.snapshot_id").alias("last_snapshot_id"),
         F.col("l.saved_at").alias("last_saved_at"), F.col("l.extraction_date").alias("last_extraction_date"),
@@ -111,6 +116,10 @@ def archive_stats(archived: DataFrame) -> DataFrame:
     """Per channel: extractions and last save; plus an overall row with channel null."""
     per = archived.groupBy("channel").agg(
         F.count(F.lit(1)).alias("extractions"), F.max("saved_at").alias("last_saved_at"))
+    return _with_overall(per)
+
+
+def _with_overall(per: DataFrame) -> DataFrame:
     overall = per.agg(
         F.sum("extractions").cast("bigint").alias("extractions"), F.max("last_saved_at").alias("last_saved_at"),
         F.count(F.lit(1)).alias("channels"))
@@ -125,6 +134,32 @@ def daily_extraction_counts(archived: DataFrame) -> DataFrame:
     return archived.groupBy("save_day").agg(F.countDistinct("channel").alias("files"))
 
 
+def day_summaries(archived: DataFrame) -> DataFrame:
+    """Per save day and channel: extractions and the last one.  Summaries of days add up to those of the archive.
+
+    `archived` carries `total_views`, like that of `channel_summary`.
+    """
+    last = F.struct("snapshot_id", "saved_at", "extraction_date", "videos_count", "total_views", F.col("quota_status.status").alias("quota_state"))
+    return archived.groupBy("save_day", "channel").agg(
+        F.count(F.lit(1)).alias("extractions"), F.max_by(last, F.struct("saved_at", "snapshot_id")).alias("l"))
+
+
+def channel_summary_of_days(days: DataFrame) -> DataFrame:
+    """The `channel_summary` of all archived extractions, from `day_summaries`."""
+    return _last_extractions(days.groupBy("channel").agg(
+        F.sum("extractions").alias("extractions"), F.max_by("l", F.struct("l.saved_at", "l.snapshot_id")).alias("l")))
+
+
+def archive_stats_of_days(days: DataFrame) -> DataFrame:
+    """The `archive_stats` of all archived extractions, from `day_summaries`."""
+    return _with_overall(days.groupBy("channel").agg(F.sum("extractions").alias("extractions"), F.max("l.saved_at").alias("last_saved_at")))
+
+
+def daily_counts_of_days(days: DataFrame) -> DataFrame:
+    """The `daily_extraction_counts` of all archived extractions, from `day_summaries`."""
+    return days.groupBy("save_day").agg(F.count("channel").alias("files"))
+
+
 def latest_per(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Per key, the row with the greatest saved_at, then snapshot_id."""
     agg = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("saved_at", "snapshot_id")).alias("l"))

@@ -257,6 +257,12 @@ def channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.channel_summary(archived)
 
 
+def summarize_archive_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The channel summary, from summaries stored for each save day."""
+    archived = archived_snapshots(_t(spark, base_dir, "snapshots"), {"total_views": archive.total_views_of(F.col("videos"))})
+    return archive.channel_summary_of_days(snapjobs.summarize_days(archived, f"{run_dir(spark, 'archive_days')}/days"))
+
+
 def extraction_log(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'extraction_log')}/log"
     return snapjobs.append_extraction_log(_archived(spark, base_dir), path).select(

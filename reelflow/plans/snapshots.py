@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.operators.archive import (
-    JSON_OPTIONS, daily_snapshot, extraction_log, land_raw_snapshots, log_retention, snapshot_archive_rows,
+    JSON_OPTIONS, daily_snapshot, day_summaries, extraction_log, land_raw_snapshots, log_retention, snapshot_archive_rows,
 )
 from reelflow.operators.fetch import (
     build_snapshots, fetch_status, matched_details, playlist_first_n, resolve_uploads_playlist,
@@ -75,6 +75,17 @@ def write_daily_snapshot(archived: DataFrame, path: str) -> DataFrame:
     return read_back(rows, path)
 
 
+def summarize_days(archived: DataFrame, path: str) -> DataFrame:
+    """Store the summaries of the save days in `archived`, and return those of all days stored so far.
+
+    `archived` holds whole days, such as yesterday's.  Other days are neither read nor written, and doing a day again
+    replaces its summaries.
+    """
+    rows = day_summaries(archived)
+    overwrite_partitions(rows, path, ["save_day"])
+    return read_back(rows, path)
+
+
 def ingest_channel_snapshots(snapshots: DataFrame, core: DataFrame, out_dir: str, now,
                              save_files: bool = True, save_to_db: bool = True) -> DataFrame:
     """Service ingest: fan snapshots out to the archive, raw landing, core and metrics history.

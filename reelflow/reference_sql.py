@@ -52,6 +52,7 @@ ORACLE_SQL: dict[str, str] = {
     "freshness_check": qs.FRESHNESS_CHECK_SQL,
     "snapshot_statistics": ar.SNAPSHOT_STATISTICS_SQL,
     "channel_summary": ar.CHANNEL_SUMMARY_SQL,
+    "summarize_archive_days": ar.CHANNEL_SUMMARY_SQL,
     "extraction_log": ar.EXTRACTION_LOG_SQL,
     "archive_stats": ar.ARCHIVE_STATS_SQL,
     "daily_extraction_counts": ar.DAILY_EXTRACTION_COUNTS_SQL,

@@ -9,12 +9,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.operators import merges, quality
+from reelflow.operators import archive, merges, quality
 from reelflow.operators.sequence import running_totals
 from reelflow.plans import layers, snapshots as snapjobs
 from reelflow.schemas import HISTORY_COLUMNS, STAGING_COLUMNS
 from reelflow.sources import sinks
-from reelflow.sources.snapshots import saved_object
+from reelflow.sources.snapshots import archived_snapshots, saved_object
 from reelflow.sources.tables import read_table
 from reelflow.streaming import jobs
 from tests.test_streaming import rows
@@ -160,3 +160,19 @@ def test_running_totals_of_a_large_group_spread_over_tasks(spark):
             assert got[group, at] == total
     stretches = events.repartitionByRange(8, "day", "at").where("day = 'busy'").select(F.spark_partition_id()).distinct().count()
     assert len(got) == len(found) and stretches == 8
+
+
+def test_a_new_day_of_summaries_leaves_the_others_and_totals_are_whole(spark, sf01, tmp_path):
+    archived = archived_snapshots(read_table(spark, sf01, "snapshots"), {"total_views": archive.total_views_of(F.col("videos"))}).cache()
+    path, last = str(tmp_path / "days"), archived.agg(F.max("save_day")).first()[0]
+    snapjobs.summarize_days(archived.where(F.col("save_day") < last), path)
+    before = written(path)
+    for _ in range(2):  # the day is done again
+        days = snapjobs.summarize_days(archived.where(F.col("save_day") == last), path)
+        after = written(path)
+        assert before.items() <= after.items() and {os.path.basename(os.path.dirname(f)) for f in after.keys() - before.keys()} == {f"save_day={last}"}
+    for whole, added in ((archive.channel_summary(archived), archive.channel_summary_of_days(days)),
+                         (archive.archive_stats(archived), archive.archive_stats_of_days(days)),
+                         (archive.daily_extraction_counts(archived), archive.daily_counts_of_days(days))):
+        assert rows(whole, whole.columns) == rows(added, whole.columns)
+    archived.unpersist()
