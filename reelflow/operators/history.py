@@ -249,7 +249,7 @@ def version_summary(history: DataFrame) -> DataFrame:
         F.max("valid_from").alias("last_valid_from"),
         F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
         F.countDistinct("content_type").alias("content_types"),
-        (F.count_distinct(F.col("title")) - 1).alias("title_changes"),
+        F.greatest(F.count_distinct(F.col("title")) - 1, F.lit(0)).alias("title_changes"),
     )
 
 
