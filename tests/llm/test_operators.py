@@ -145,6 +145,33 @@ def test_every_version_of_a_passage_is_shared(spark):
     assert not [i for i in range(0, 400, 2) if (max(order[i:i + 2]), min(order[i:i + 2])) not in pairs]
 
 
+def test_unequal_versions_of_a_passage_are_all_linked(spark):
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    short, long, texts = words(50), words(100), []
+    for i in range(81):
+        once, often = list(short), list(long)
+        if i:
+            at = 10 + i // 6 * 2  # no two versions lack the same word
+            once[at: at + 1] = words(1) if i % 3 else words(2) if i % 2 else []
+        for at in rng.sample(range(100), 3):
+            often[at] = words(1)[0]
+        texts += [" ".join(words(30) + version + words(30)) for version in (once, often)]
+    order = rng.sample(range(len(texts)), len(texts))
+    found = passages.shared_passages(spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    paired = {i: {i} for i in order}
+    for r in found:
+        paired[r["doc"]].add(r["other"])
+        paired[r["other"]].add(r["doc"])
+    terms = {order[i]: passages.shingles(t) for i, t in enumerate(texts)}
+    links = [(a, b) for a in terms for b in terms if b < a and (there := passages.alike(terms[a], terms[b])) and passages.alike(terms[b], terms[a][slice(*there[0])])]
+    # Equal passages are linked through the first document that has them.
+    assert len(links) > 1000 and not [(a, b) for a, b in links if not any(paired[x] & paired[b] for x in paired[a])]
+    assert all((r["doc"], r["other"]) in set(links) for r in found)
+    # Only the first text has the short passage unchanged, so nothing else links its versions.
+    assert {b for a, b in links if a == order[0]} | {a for a, b in links if b == order[0]} == paired[order[0]] - {order[0]}
+
+
 def test_every_place_of_a_shared_passage_is_named(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     once, twice = f"{words('a', 40)} {words('p', 60)}", f"{words('p', 60)} {words('b', 400)} {words('p', 60)}"
