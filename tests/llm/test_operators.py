@@ -180,6 +180,18 @@ def test_every_place_of_a_shared_passage_is_named(spark):
         assert len(found) == 2 and [abs(r[side] - at) < 10 for r, at in zip(sorted(found, key=lambda r: r[side]), (0, 460), strict=True)] == [True, True]
 
 
+def test_texts_that_share_nothing_are_not_moved(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(2000)]
+    texts[7] += " " + " ".join(texts[5].split()[100:180])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    written = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
+    before = written()
+    assert [tuple(r) for r in passages.shared_passages(rows).collect()] == [(7, 5, 295, 380, 95, 185)]  # nearly equal ends belong to it
+    assert sum(os.path.getsize(f) for f in written() - before if os.path.exists(f)) < sum(map(len, texts))
+
+
 def test_fingerprints(docs, spark):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     texts = made_up_texts()
