@@ -337,6 +337,17 @@ def test_main_text_keeps_copied_articles_and_headings(spark):
                    4: "One two three four five six seven eight nine", 5: "One two three four five six seven eight ten\n\nAnd more of it"}
 
 
+def test_main_text_of_marked_articles_is_compared_across_the_host(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    notice, shared = words("notice", 30), words("shared", 30)
+    own = [[f"Part {i}", words(f"own{i}x", 60), *([shared] if i % 2 else [])] for i in range(24)]
+    page = lambda blocks: "<nav>Menu</nav><article>" + "".join(f"<p>{b}" for b in blocks) + "</article>"
+    copied = ["Head", words("copied", 60)]
+    pages = [(i, f"http://a.example/{i}", page([*b, notice])) for i, b in enumerate(own)] + [(100 + i, f"http://b.example/{i}", page([*copied, f"Copy {i}"])) for i in range(24)]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n\n".join(b) for i, b in enumerate(own)} | {100 + i: "\n\n".join([*copied, f"Copy {i}"]) for i in range(24)}
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([*PAGES, (7, "http://c.example", PAGES[0][2]), (8, None, "short"), (9, None, "short")], "page_id long, url string, html string")
     chunks = warc.archive(pages).collect()
