@@ -168,8 +168,30 @@ def test_unequal_versions_of_a_passage_are_all_linked(spark):
     # Equal passages are linked through the first document that has them.
     assert len(links) > 1000 and not [(a, b) for a, b in links if not any(paired[x] & paired[b] for x in paired[a])]
     assert all((r["doc"], r["other"]) in set(links) for r in found)
-    # Only the first text has the short passage unchanged, so nothing else links its versions.
-    assert {b for a, b in links if a == order[0]} | {a for a, b in links if b == order[0]} == paired[order[0]] - {order[0]}
+    # Not every link has a row, but all are counted, and lead to the group.
+    top = {i: i for i in order}
+    for _ in order:
+        for a, b in links:
+            top[a] = top[b] = min(top[a], top[b])
+    counted = {r["doc"]: (r["group"], r["links"]) for r in found} | {r["other"]: (r["group"], r["other_links"]) for r in found}
+    assert counted == {i: (top[i], n) for i in order if (n := sum(i in link for link in links))}
+
+
+def test_rows_of_shared_passages_grow_with_the_documents(spark, monkeypatch):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, texts = words(120), []
+    for i in range(150):
+        version = list(passage)
+        version[rng.randrange(120)] = f"changed{i}"
+        texts.append(" ".join(words(30) + version + words(30)))
+    rows = spark.createDataFrame([*enumerate(texts), (150, texts[9])], "doc_id long, text string")
+    for block in (passages.BLOCK, 60):  # one block, and several that are compared with each other
+        monkeypatch.setattr(passages, "BLOCK", block)
+        found = passages.shared_passages(rows).collect()
+        assert {r["doc"] for r in found} == set(range(1, 151)) and len(found) < 10 * len(texts)
+        # All 150 versions are linked with each other; the copy has the links of its text.
+        assert {(r["group"], r["links"], r["other_links"]) for r in found} == {(0, 149, 149)}
 
 
 def test_every_place_of_a_shared_passage_is_named(spark):
@@ -188,7 +210,7 @@ def test_texts_that_share_nothing_are_not_moved(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     written = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
     before = written()
-    assert [tuple(r) for r in passages.shared_passages(rows).collect()] == [(7, 5, 295, 380, 95, 185)]  # nearly equal ends belong to it
+    assert [tuple(r) for r in passages.shared_passages(rows).collect()] == [(7, 5, 295, 380, 95, 185, 5, 1, 1)]  # nearly equal ends belong to it
     assert sum(os.path.getsize(f) for f in written() - before if os.path.exists(f)) < sum(map(len, texts))
 
 
