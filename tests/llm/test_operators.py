@@ -194,6 +194,21 @@ def test_rows_of_shared_passages_grow_with_the_documents(spark, monkeypatch):
         assert {(r["group"], r["links"], r["other_links"]) for r in found} == {(0, 149, 149)}
 
 
+def test_runs_of_one_word_meet_at_their_ends(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    places = lambda n: passages.meeting_places(passages.string_hashes(passages.word_hashes(("the " * n).encode()), passages.STRING_WORDS)[0])
+    assert len(places(5000)) == len(places(100)) < 30  # more would all be compared with those of every other text
+    tail, the = words(14), ["the"]
+    parts = [the * 400, the * 60, the * 60 + tail, the * 30 + words(1) + the * 5 + tail, the * 30 + words(1) + the * 30, the * 20]
+    texts = [" ".join(words(30) + part + words(30)) for part in parts]
+    terms = [passages.shingles(t) for t in texts]
+    links = {(a, b) for a in range(len(texts)) for b in range(a) if any(passages.passages_of(0, terms[a], 0, terms[b]))}
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    counted = {r["doc"]: r["links"] for r in found} | {r["other"]: r["other_links"] for r in found}
+    assert len(links) > 5 and counted == {i: n for i in range(len(texts)) if (n := sum(i in link for link in links))}
+
+
 def test_every_place_of_a_shared_passage_is_named(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     once, twice = f"{words('a', 40)} {words('p', 60)}", f"{words('p', 60)} {words('b', 400)} {words('p', 60)}"
